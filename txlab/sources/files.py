@@ -156,3 +156,19 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .csv(path)
     )
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores.
+
+    CPU-heavy row work (parsing, typing) on a table stored as one large
+    row group would otherwise run in a single task.  Inputs that already
+    arrive in enough splits -- every large table -- are returned unchanged,
+    so no shuffle is added at scale.  The split count is read from the plan,
+    without running a job.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
