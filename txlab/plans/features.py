@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from txlab.operators.asof import point_in_time_join
 from txlab.operators.latest import newest_per_key
+from txlab.operators.on_demand import apply_on_demand
 from txlab.plans.catalog import EXAMPLE_CATALOG, driver_hourly_stats
 from txlab.plans.feature_log import log_features, read_log
 from txlab.plans.retrieval import features_as_of, historical_features, online_features, snapshot
@@ -272,6 +273,32 @@ def online_features_after_push(spark: SparkSession, folder: str) -> DataFrame:
     return _online(spark, folder, EXAMPLE_CATALOG.service_refs("driver_activity_v3"))
 
 
+# ---------------------------------------------------------------------------
+# User-supplied on-demand function
+
+
+def conversion_to_acceptance(frame):
+    """Example user function: ratio of conversion to acceptance rate and a trip band."""
+    import numpy as np
+    import pandas as pd
+
+    conv = frame["conv_rate"].astype("float64")
+    acc = frame["acc_rate"].astype("float64")
+    ratio = np.where(acc > 0, conv / acc.where(acc > 0, 1.0), np.nan)
+    trips = frame["avg_daily_trips"]
+    band = pd.cut(trips, bins=[-np.inf, 10, 30, np.inf], labels=["low", "mid", "high"]).astype("object")
+    band = band.where(trips.notna(), None)
+    return pd.DataFrame({"conv_to_acc": pd.Series(ratio).where(conv.notna() & acc.notna(), None), "trip_band": band})
+
+
+def on_demand_user_function(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly statistics as of each spine row, plus a user's pandas transformation of them."""
+    frame = as_of_hourly_stats(spark, folder)
+    return apply_on_demand(
+        frame, conversion_to_acceptance, FEATURES, "conv_to_acc DOUBLE, trip_band STRING"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Profiles of the history
 
