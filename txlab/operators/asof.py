@@ -145,36 +145,3 @@ def point_in_time_join(
         empty.append(F.lit(False).alias(matched_flag))
     unmatched = spine.where(~matchable).select(*empty)
     return matched.unionByName(unmatched)
-
-
-def brute_force_as_of(
-    spine: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[str],
-    ttl: timedelta | None = timedelta(days=1),
-    spine_ts: str = "event_timestamp",
-    history_ts: str = "event_timestamp",
-    created: str = "created",
-) -> DataFrame:
-    """The same result by a range join and ``max`` -- quadratic in matches per key.
-
-    Only for checking the windowed plan on small inputs.
-    """
-    rid = "__bf_id"
-    s = spine.withColumn(rid, F.monotonically_increasing_id())
-    h = history.select(
-        *[F.col(k).alias(f"__h_{k}") for k in keys],
-        F.struct(
-            F.col(history_ts).alias(_TS),
-            F.col(created).alias(_CREATED),
-            *[F.col(f) for f in features],
-        ).alias(_ROW),
-    )
-    cond = [F.col(k) == F.col(f"__h_{k}") for k in keys]
-    cond.append(F.col(f"{_ROW}.{_TS}") <= F.col(spine_ts))
-    if ttl is not None:
-        cond.append(F.col(f"{_ROW}.{_TS}") >= F.col(spine_ts) - F.lit(ttl))
-    best = s.join(h, reduce(lambda a, b: a & b, cond), "left").groupBy(rid).agg(F.max(_ROW).alias(_ROW))
-    return s.join(best, rid).select(*spine.columns, *[F.col(f"{_ROW}.{f}").alias(f) for f in features])
-

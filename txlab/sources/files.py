@@ -38,7 +38,7 @@ def read_lines(spark: SparkSession, path: str, line_numbers: bool = False) -> Da
     """
     if not line_numbers:
         return spark.read.text(path).select(_source_file().alias("file"), F.col("value"))
-    whole = spark.read.option("wholetext", True).text(path).select(
+    whole = spark.read.text(path, wholetext=True).select(
         _source_file().alias("file"), F.col("value").alias("text")
     )
     # A trailing line break ends the last line rather than starting a new one.

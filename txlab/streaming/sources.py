@@ -20,7 +20,7 @@ def line_stream(spark: SparkSession, folder: str, fmt: str = "text", max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if fmt == "parquet":
         return reader.schema(LINE_SCHEMA).parquet(folder)
-    whole = reader.option("wholetext", True).text(folder).select(
+    whole = reader.text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")
     )
     body = F.regexp_replace(F.col("text"), r"\r?\n$", "")
