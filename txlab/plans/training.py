@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -152,20 +153,30 @@ def cross_validate(
     depths: Sequence[int] = GRID_DEPTH,
     folds: int = FOLDS,
     seed: int = SEED,
+    parallelism: int = 4,
 ) -> list[tuple[int, int, float]]:
-    """Mean held-out exact AUC of every grid point over hashed folds."""
+    """Mean held-out exact AUC of every grid point over hashed folds.
+
+    The grid-point and fold fits are independent Spark jobs; up to
+    ``parallelism`` of them run at once over the cached training rows.
+    """
     data = train.withColumn("__fold", fold_of(KEY, folds, seed)).persist()
+    tasks = [(n, d, k) for n in trees for d in depths for k in range(folds)]
+
+    def held_out_auc(task):
+        n, d, k = task
+        model = classifier_pipeline(features, "rf", n, d, seed).fit(data.where(F.col("__fold") != k))
+        scored = score(model, data.where(F.col("__fold") == k))
+        return roc_auc(scored, "probability", LABEL).first()["auc"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        aucs = dict(zip(tasks, pool.map(held_out_auc, tasks)))
+    data.unpersist()
     results = []
     for n in trees:
         for d in depths:
-            aucs = []
-            for k in range(folds):
-                model = classifier_pipeline(features, "rf", n, d, seed).fit(data.where(F.col("__fold") != k))
-                scored = score(model, data.where(F.col("__fold") == k))
-                aucs.append(roc_auc(scored, "probability", LABEL).first()["auc"])
-            known = [a for a in aucs if a is not None]
+            known = [aucs[(n, d, k)] for k in range(folds) if aucs[(n, d, k)] is not None]
             results.append((n, d, sum(known) / len(known) if known else None))
-    data.unpersist()
     return results
 
 
