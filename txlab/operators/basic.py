@@ -1,0 +1,89 @@
+"""Everyday table operators: projection, stacking, de-duplication, limits,
+required columns, value rules and lenient type coercion.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from txlab.functions.derived import fill_missing as _fill
+from txlab.functions.parsing import finite_double, parse_datetime, whole_number
+
+
+def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Select and reorder columns."""
+    return df.select(*cols)
+
+
+def with_source_file(df: DataFrame, name: str = "file") -> DataFrame:
+    """Tag each row of a file-based DataFrame with the path of the file it came from."""
+    return df.withColumn(name, F.col("_metadata.file_path"))
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Stack tables by column name, keeping duplicates; missing columns become NULL."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def dedup_rows(df: DataFrame) -> DataFrame:
+    """Drop identical rows (after typing, so ``1`` and ``1.0`` are one value)."""
+    return df.distinct()
+
+
+def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
+    """One row per key.  With ``order_by`` the smallest row by those columns (then
+    the rest) is kept, which makes the choice independent of file order; without
+    it any row is kept."""
+    if not order_by:
+        return df.dropDuplicates(list(keys))
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    first = df.groupBy(*keys).agg(F.min(F.struct(*order_by, *rest)).alias("__first"))
+    return first.select(*[F.col(c) if c in keys else F.col(f"__first.`{c}`").alias(c) for c in df.columns])
+
+
+def first_k(df: DataFrame, order_by: Sequence[str | Column], k: int) -> DataFrame:
+    """The first ``k`` rows in ascending order (a top-k, not a full sort)."""
+    return df.orderBy(*order_by).limit(k)
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """Any ``n`` rows."""
+    return df.limit(n)
+
+
+def drop_missing(df: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Drop rows lacking any required value."""
+    return df.dropna(subset=list(required))
+
+
+def apply_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Keep rows passing every named rule; a rule on a missing value fails."""
+    ok = reduce(lambda a, b: a & b, [F.coalesce(r, F.lit(False)) for r in rules.values()], F.lit(True))
+    return df.where(ok)
+
+
+def coerce_timestamp(df: DataFrame, col: str) -> DataFrame:
+    """Parse ``col`` as a UTC timestamp; text that does not parse becomes NULL."""
+    return df.withColumn(col, parse_datetime(col))
+
+
+def coerce_numeric(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Parse text columns to the given numeric types; failures become NULL.
+
+    Integer types accept whole values written with a fraction or exponent
+    (``1.0``, ``1e3``); floating types accept finite decimal numbers.
+    """
+    out = {}
+    for name, dtype in types.items():
+        out[name] = finite_double(name).cast(dtype) if dtype in ("double", "float") else whole_number(name, dtype)
+    return df.withColumns(out)
+
+
+def fill_missing(df: DataFrame, cols: Sequence[str], value: float = 0) -> DataFrame:
+    """Replace NULL (and NaN) in numeric columns by ``value``."""
+    types = dict(df.dtypes)
+    return df.withColumns(_fill([(c, types[c]) for c in cols], value))

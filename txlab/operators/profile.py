@@ -59,6 +59,40 @@ def mean_outliers(df: DataFrame, col: str = "len", lo: float = OUTLIER_LOW, hi:
     return df.where((c > F.lit(hi) * mean) | (c < F.lit(lo) * mean))
 
 
+def validity_counts(df: DataFrame, col: str = "value", lo: int = SHORT_BELOW, hi: int = LONG_ABOVE) -> DataFrame:
+    """NULL, short (length < ``lo``) and long (length > ``hi``) values, in one pass."""
+    n = F.length(F.col(col))
+    return df.agg(
+        F.count_if(F.col(col).isNull()).alias("nulls"),
+        F.count_if(n < lo).alias("short"),
+        F.count_if(n > hi).alias("long"),
+    )
+
+
+def mean_length(df: DataFrame, col: str = "value") -> DataFrame:
+    """Mean length over all non-NULL values, repeats included."""
+    return df.agg(F.avg(F.length(F.col(col))).alias("mean_length"))
+
+
+def mean_length_by_file(df: DataFrame, col: str = "value", by: str = "file") -> DataFrame:
+    """Mean length per source file."""
+    return df.groupBy(by).agg(F.avg(F.length(F.col(col))).alias("avg_len"))
+
+
+def time_range(df: DataFrame, col: str = "event_timestamp") -> DataFrame:
+    """Earliest and latest value of a time column."""
+    return df.agg(F.min(col).alias("earliest"), F.max(col).alias("latest"))
+
+
+def stage_counts(**frames: DataFrame) -> DataFrame:
+    """Row count of each named frame, one ``(stage, rows)`` row per frame, in order."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in frames.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """NULLs (and floating NaNs) per column, as ``(column_name, nulls)`` rows."""
     types = dict(df.dtypes)

@@ -243,3 +243,34 @@ def _snapshot_all(history: DataFrame, g: _Group, end: datetime, start: datetime
         rows = rows.where(F.col(ts) >= F.lit(start))
     order = [ts] + ([g.created_field] if g.created_field else [])
     return newest_per_key(rows, list(g.entities), order)
+
+
+def lookup_latest(
+    requests: DataFrame,
+    snapshots: Mapping[str, DataFrame],
+    refs: Sequence[str],
+    catalog: Catalog = EXAMPLE_CATALOG,
+    at: datetime | None = None,
+) -> DataFrame:
+    """Add the newest features and derived features to request rows (a bulk join)."""
+    return online_features(requests, refs, snapshots, catalog, at=at)
+
+
+def feature_view(history: DataFrame, view: FeatureView) -> DataFrame:
+    """Project a history table onto the view's keys, timestamps and typed features."""
+    cols = [F.col(k) for k in view.entities] + [F.col(view.timestamp_field)]
+    if view.created_field:
+        cols.append(F.col(view.created_field))
+    cols += [F.col(name).cast(dtype).alias(name) for name, dtype in view.schema]
+    return history.select(*cols)
+
+
+def feature_service(
+    spine: DataFrame,
+    service: str,
+    sources: Mapping[str, DataFrame],
+    catalog: Catalog = EXAMPLE_CATALOG,
+    full_feature_names: bool = False,
+) -> DataFrame:
+    """Historical retrieval of every feature a named service bundles."""
+    return historical_features(spine, catalog.service_refs(service), sources, catalog, full_feature_names)

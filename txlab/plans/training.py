@@ -113,6 +113,38 @@ def classifier_pipeline(
     return Pipeline(stages=[assembler, scaler, model])
 
 
+def assemble_features(df: DataFrame, label: str = LABEL, exclude: Sequence[str] = (), handle_invalid: str = "error") -> DataFrame:
+    """Pack the numeric and boolean feature columns into a ``features`` vector."""
+    cols = feature_columns(df, label, exclude)
+    return VectorAssembler(inputCols=cols, outputCol="features", handleInvalid=handle_invalid).transform(df)
+
+
+def fit_classifier(train: DataFrame, model_type: str = "rf", seed: int = SEED, features: Sequence[str] | None = None) -> PipelineModel:
+    """Fit assembler -> scaler -> classifier (forest of 10 trees of depth 5, or logistic)."""
+    return classifier_pipeline(features or feature_columns(train), model_type, seed=seed).fit(train)
+
+
+def tune(train: DataFrame, features: Sequence[str] | None = None, seed: int = SEED, parallelism: int = 4):
+    """Cross-validate the forest grid, refit the best point on all of ``train``.
+
+    Returns the fitted model, the chosen ``(num_trees, max_depth)`` and every
+    point's mean AUC.
+    """
+    features = list(features or feature_columns(train))
+    results = cross_validate(train, features, seed=seed, parallelism=parallelism)
+    n, d = choose(results)
+    return classifier_pipeline(features, "rf", n, d, seed).fit(train), (n, d), results
+
+
+def save_model(model: PipelineModel, path: str) -> None:
+    """Overwrite the saved pipeline at ``path``."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    return PipelineModel.load(path)
+
+
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``probability`` (of class 1) and ``prediction`` (probability > 0.5)."""
     scored = model.transform(df)

@@ -138,6 +138,11 @@ def defect_counts(lines: DataFrame) -> DataFrame:
     return long.where(F.col("rows") > 0).select("reason", F.col("rows").cast("bigint"))
 
 
+def defect_summary(lines: DataFrame) -> DataFrame:
+    """What cleaning drops, counted by first cause (same as :func:`defect_counts`)."""
+    return defect_counts(lines)
+
+
 def stage_counts(lines: DataFrame) -> DataFrame:
     """Row counts after each cleaning stage: read, well_formed, distinct, complete, valid."""
     g = row_groups(lines)

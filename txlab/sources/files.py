@@ -49,17 +49,51 @@ def read_lines(spark: SparkSession, path: str, line_numbers: bool = False) -> Da
     ).select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
 
 
+def file_headers(spark: SparkSession, folder: str, glob: str = "*") -> dict[str, list[str]]:
+    """Files of ``folder`` matching ``glob``, grouped by their first line.
+
+    The first line of each file is found by a distributed scan: the split
+    that starts a file yields its lines in order, so the line with the
+    smallest row id of that split is the header.  Only one row per file
+    reaches the driver.
+    """
+    lines = (
+        spark.read.option("pathGlobFilter", glob)
+        .text(folder)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("rid"),
+            "value",
+        )
+        .where(F.col("start") == 0)
+    )
+    firsts = lines.groupBy("file").agg(F.min_by("value", "rid").alias("header")).collect()
+    groups: dict[str, list[str]] = {}
+    for row in sorted(firsts, key=lambda r: r["file"]):
+        groups.setdefault(row["header"], []).append(row["file"])
+    return groups
+
+
 def read_delimited(
     spark: SparkSession, folder: str, sep: str = "\t", glob: str = "*.txt"
 ) -> DataFrame:
-    """Stack delimited files with header lines, every column as text.
+    """Stack delimited files with header lines, every column as text, tagged with their file.
 
-    Files are picked by name pattern.  Files whose headers differ are read
-    one header group at a time and stacked by column name, missing columns
-    becoming NULL.
+    Files are picked by name pattern.  Files with the same header are read
+    together; groups with different headers are stacked by column name, a
+    column missing from a file becoming NULL.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("pathGlobFilter", glob)
-    return reader.csv(folder).withColumn("file", _source_file())
+    frames = [
+        spark.read.option("header", True).option("sep", sep).csv(paths).withColumn("file", _source_file())
+        for paths in file_headers(spark, folder, glob).values()
+    ]
+    if not frames:
+        raise FileNotFoundError(f"no files matching {glob!r} in {folder}")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
 
 
 def read_positional_csv(
