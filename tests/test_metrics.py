@@ -91,6 +91,7 @@ def test_absent_predicted_class_gives_precision_zero(spark):
 
 
 def _runs(spark, aucs, experiment="e"):
+    """Made-up training runs for the tests."""
     t0 = datetime(2025, 1, 1)
     rows = [(f"r{i}", experiment, f"n{i}", t0 + timedelta(hours=i), a, 0.9, 0.8, 1) for i, a in enumerate(aucs)]
     return spark.createDataFrame(

@@ -117,6 +117,7 @@ def test_clean_lines_stream_writes_each_line_once(spark, scratch):
 def test_transaction_stream_equals_batch(spark, scratch):
     from txlab.plans import transactions as tx
 
+    # Made-up transaction files for the test.
     header = ",".join(tx.FIELDS)
     good = "1,2025-02-01 00:00:00,10,20,5.5,0,0,0,0"
     files = {

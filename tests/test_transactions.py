@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import check_against_sql
 from txlab.plans import transactions as tx
 
+# Made-up transaction lines for the tests.
 HEADER = ",".join(tx.FIELDS)
 GOOD = "1,2025-02-01 00:00:00,10,20,5.5,0,0,0,0"
 
