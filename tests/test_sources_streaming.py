@@ -158,3 +158,27 @@ def test_basic_operators(spark):
     typed = basic.coerce_timestamp(basic.coerce_numeric(text, {"a": "bigint", "b": "double"}), "t").first()
     assert typed["a"] == 1 and typed["b"] == 2.5 and typed["t"].hour == 1
     assert basic.union_all(df.select("k"), df.select("s")).count() == 8
+
+
+def test_jobs_from_raw_folders(spark, scratch):
+    from txlab.plans import lines, transactions as tx
+
+    # Made-up raw transaction files for the test.
+    header = ",".join(tx.FIELDS)
+    good = "1,2025-02-01 00:00:00,10,20,5.5,0,0,0,0"
+    _write(f"{scratch}/raw/2025-02-01_000.txt", f"{header}\n{good}\n\nshort\n")
+    _write(f"{scratch}/raw/2025-02-02_000.txt", f"# {header}\n{good}\n2,2025-02-02 00:00:00,10,20,1.0,0,0,0,0\n")
+    counts = lines.clean_lines_from_folder(spark, f"{scratch}/raw", f"{scratch}/clean_lines")
+    assert counts["before"] == 7 and counts["after"] == 4
+    stages = {r["stage"]: r["rows"] for r in tx.clean_transactions_from_folder(spark, f"{scratch}/raw", f"{scratch}/clean_tx", f"{scratch}/q").collect()}
+    assert stages == {"read": 4, "well_formed": 3, "distinct": 2, "complete": 2, "valid": 2}
+    assert spark.read.parquet(f"{scratch}/clean_tx").count() == 2
+    assert sorted(r["reason"] for r in spark.read.parquet(f"{scratch}/q").collect()) == ["duplicate", "structure"]
+
+
+def test_command_line_sum(spark, scratch):
+    from txlab.__main__ import main
+
+    _write(f"{scratch}/in/a.csv", "1\n2\n")
+    assert main(["hourly-sum", "--input", f"{scratch}/in", "--output", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").first()["result"] == 3

@@ -21,7 +21,7 @@ from txlab.operators.profile import (
     quality_report,
     with_length,
 )
-from txlab.sources.files import table
+from txlab.sources.files import read_lines, table
 from txlab.sources.storage import fresh_dir
 
 
@@ -51,6 +51,16 @@ def clean_lines_job(lines: DataFrame, output: str) -> dict[str, int]:
     return {"before": before, "after": after}
 
 
+def clean_lines_from_folder(spark: SparkSession, raw: str, output: str) -> dict[str, int]:
+    """Read every text file of ``raw`` as lines tagged with their file, clean, write Parquet."""
+    return clean_lines_job(read_lines(spark, raw), output)
+
+
+def profile_folder(spark: SparkSession, raw: str) -> DataFrame:
+    """The one-row line profile of every text file of ``raw``."""
+    return quality_report(read_lines(spark, raw))
+
+
 def line_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of all raw lines as one row."""
     return quality_report(raw_lines(spark, folder))

@@ -339,18 +339,22 @@ def score_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def retrain(
     df: DataFrame,
-    earlier_runs: DataFrame,
+    earlier_runs: DataFrame | None,
     experiment: str,
     model_path: str,
     runs_path: str,
     run_name: str | None = None,
     register: bool = True,
+    model_type: str = "rf",
 ) -> DataFrame:
     """Scheduled retraining: split, check NULLs, tune, evaluate, save, log and promote.
 
-    Returns the run's summary row; the run itself is appended to the
-    Parquet runs table at ``runs_path`` and the model overwrites
-    ``model_path``.
+    The forest is tuned over the grid by cross-validation and refitted on all
+    training rows; the logistic model is fitted as is.  The model overwrites
+    ``model_path``; the run is appended to the Parquet runs table at
+    ``runs_path``; with ``register`` the run becomes champion when its AUC
+    beats every earlier registered run of the experiment.  Returns the run's
+    summary row.
     """
     spark = df.sparkSession
     features = feature_columns(df)
@@ -359,21 +363,26 @@ def retrain(
             log.warning("feature %s has %d NULL values; those rows are left out", r["column_name"], r["nulls"])
     train, test, _ = prepared(df, features)
     train = train.persist()
-    n, d = choose(cross_validate(train, features))
-    model = classifier_pipeline(features, "rf", n, d).fit(train)
+    if model_type == "rf":
+        n, d = choose(cross_validate(train, features))
+        model = classifier_pipeline(features, "rf", n, d).fit(train)
+    else:
+        n, d = None, None
+        model = classifier_pipeline(features, model_type).fit(train)
     n_train = train.count()
     train.unpersist()
-    model.write().overwrite().save(model_path)
+    save_model(model, model_path)
     quality = evaluate(score(model, test), "probability", "prediction", LABEL).first()
     finished = datetime.now(timezone.utc)
-    run_id = uuid.uuid4().hex
-    alias = alias_for(quality["auc"], earlier_runs, experiment).first()["alias"] if register else None
+    alias = None
+    if register:
+        alias = "champion" if earlier_runs is None else alias_for(quality["auc"], earlier_runs, experiment).first()["alias"]
     run = spark.createDataFrame(
         [
             (
-                run_id,
+                uuid.uuid4().hex,
                 experiment,
-                run_name or f"rf_{finished:%Y%m%d_%H%M}",
+                run_name or f"{model_type}_{finished:%Y%m%d_%H%M}",
                 finished,
                 quality["auc"],
                 quality["accuracy"],

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlab.functions.parsing import finite_double, parse_datetime, whole_number
-from txlab.sources.files import split_fields, spread, table
+from txlab.sources.files import read_lines, split_fields, spread, table
 from txlab.sources.storage import fresh_dir
 
 # Field names of a transaction line, in file order.
@@ -195,6 +195,16 @@ def clean_transactions_job(lines: DataFrame, output: str, quarantine_path: str |
     return stage_counts(lines)
 
 
+def clean_transactions_from_folder(
+    spark: SparkSession, raw: str, output: str, quarantine_path: str | None = None
+) -> DataFrame:
+    """Read the raw files of ``raw`` with line numbers, clean them and write Parquet.
+
+    Returns the stage counts (read, well_formed, distinct, complete, valid).
+    """
+    return clean_transactions_job(read_lines(spark, raw, line_numbers=True), output, quarantine_path)
+
+
 # ---------------------------------------------------------------------------
 # Named jobs over the tx_lines table
 
