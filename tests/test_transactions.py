@@ -85,6 +85,8 @@ def test_queries_match_sql(spark, sf001):
         tx.quarantine_bad_transactions: tx.QUARANTINE_SQL,
         tx.cleaning_stage_counts: tx.CLEANING_STAGE_COUNTS_SQL,
         tx.defects_by_file: tx.DEFECTS_BY_FILE_SQL,
+        tx.customer_transaction_profile: tx.CUSTOMER_TRANSACTION_PROFILE_SQL,
+        tx.daily_transaction_summary: tx.DAILY_TRANSACTION_SUMMARY_SQL,
     }
     for query, sql in cases.items():
         check_against_sql(query(spark, sf001), sf001, sql)

@@ -259,6 +259,37 @@ def defects_by_file(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_transaction_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer over clean transactions: count, fraud count, amounts and active span.
+
+    One grouped aggregate; a customer holding a large share of all rows
+    collapses to one partial row per task before the shuffle.
+    """
+    clean = clean_transactions(_lines(spark, folder))
+    return clean.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("tx_fraud") == 1).alias("frauds"),
+        F.sum("tx_amount").alias("total_amount"),
+        F.avg("tx_amount").alias("mean_amount"),
+        F.max("tx_amount").alias("max_amount"),
+        F.countDistinct("terminal_id").alias("terminals"),
+        F.min("tx_datetime").alias("first_seen"),
+        F.max("tx_datetime").alias("last_seen"),
+    )
+
+
+def daily_transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of the transaction time: clean transactions, frauds, fraud rate and amount."""
+    clean = clean_transactions(_lines(spark, folder))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("tx_datetime") / 86400).cast("int"))
+    return clean.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("tx_fraud") == 1).alias("frauds"),
+        (F.count_if(F.col("tx_fraud") == 1) / F.count(F.lit(1))).alias("fraud_rate"),
+        F.sum("tx_amount").alias("total_amount"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the transaction jobs.
 
@@ -354,3 +385,15 @@ UNION ALL SELECT 'well_formed', (SELECT count(*) FROM t WHERE structure_ok)
 UNION ALL SELECT 'distinct', (SELECT count(*) FROM d)
 UNION ALL SELECT 'complete', (SELECT count(*) FROM d WHERE {_REQ})
 UNION ALL SELECT 'valid', (SELECT count(*) FROM d WHERE {_REQ} AND {_RULES})"""
+CUSTOMER_TRANSACTION_PROFILE_SQL = f"""
+WITH c AS ({CLEAN_TRANSACTIONS_SQL})
+SELECT customer_id, count(*) AS transactions, count(*) FILTER (WHERE tx_fraud = 1) AS frauds,
+       sum(tx_amount) AS total_amount, avg(tx_amount) AS mean_amount, max(tx_amount) AS max_amount,
+       count(DISTINCT terminal_id) AS terminals, min(tx_datetime) AS first_seen, max(tx_datetime) AS last_seen
+FROM c GROUP BY customer_id"""
+DAILY_TRANSACTION_SUMMARY_SQL = f"""
+WITH c AS ({CLEAN_TRANSACTIONS_SQL})
+SELECT CAST(tx_datetime AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS transactions,
+       count(*) FILTER (WHERE tx_fraud = 1) AS frauds,
+       count(*) FILTER (WHERE tx_fraud = 1) / count(*) AS fraud_rate, sum(tx_amount) AS total_amount
+FROM c GROUP BY 1"""
