@@ -105,3 +105,33 @@ def test_unknown_model_type_is_an_error():
 
 def test_choice_breaks_ties_to_smaller_models():
     assert tr.choose([(20, 10, 0.9), (10, 10, 0.9), (10, 5, 0.8)]) == (10, 10)
+
+
+def test_logistic_quality(spark, sf001):
+    report = tr.fit_logistic_model(spark, sf001).first()
+    assert report["auc"] >= 0.95 and report["accuracy"] >= 0.95
+
+
+def test_tuning_laws(spark, sf001):
+    rows = tr.tune_forest(spark, sf001).collect()
+    assert sorted((r["num_trees"], r["max_depth"]) for r in rows) == [(10, 5), (10, 10), (20, 5), (20, 10)]
+    assert sum(r["chosen"] for r in rows) == 1
+    assert all(r["mean_auc"] >= 0.95 for r in rows)
+    best = max(rows, key=lambda r: (r["mean_auc"], -r["num_trees"], -r["max_depth"]))
+    assert best["chosen"]
+
+
+def test_retrain_logs_saves_and_promotes(spark, sf001, scratch):
+    card = tr._card(spark, sf001)
+    # Made-up earlier runs: one weak, one unbeatable, in different experiments.
+    earlier = spark.createDataFrame(
+        [("a" * 32, "fraud_detection", 0.5, 1), ("b" * 32, "other", 1.0, 1)],
+        "run_id STRING, experiment STRING, auc DOUBLE, registered INT",
+    )
+    out = tr.retrain(card, earlier, "fraud_detection", f"{scratch}/model", f"{scratch}/runs", model_type="lr").first()
+    assert out["alias"] == "champion" and out["auc"] >= 0.95
+    out2 = tr.retrain(card, earlier, "other", f"{scratch}/model", f"{scratch}/runs", model_type="lr").first()
+    assert out2["alias"] == "challenger"
+    runs = spark.read.parquet(f"{scratch}/runs")
+    assert runs.count() == 2 and set(r["experiment"] for r in runs.collect()) == {"fraud_detection", "other"}
+    assert PipelineModel.load(f"{scratch}/model") is not None
