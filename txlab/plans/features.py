@@ -234,7 +234,7 @@ def _requests(spark, folder) -> DataFrame:
     return table(spark, folder, "online_requests")
 
 
-def _online(spark, folder, refs, end=SPAN_END, at=None, fresh=False) -> DataFrame:
+def _online(spark, folder, refs, end=SPAN_END, at=None) -> DataFrame:
     sources = driver_sources(spark, folder)
     snaps = {name: materialize(df, end) for name, df in sources.items()}
     return online_features(_requests(spark, folder), refs, snaps, at=at)

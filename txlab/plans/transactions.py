@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txlab.functions.parsing import finite_double, parse_datetime, whole_number
 from txlab.sources.files import read_lines, split_fields, spread, table
-from txlab.sources.storage import fresh_dir
+from txlab.sources.storage import fresh_dir, shared_root
 
 # Field names of a transaction line, in file order.
 FIELDS = [
@@ -102,31 +102,43 @@ def _pre_reason() -> Column:
     return F.when(~F.col("structure_ok"), "structure").when(~has_required(), "missing")
 
 
-def row_groups(lines: DataFrame) -> DataFrame:
-    """Rows grouped by typed values, with their count, first cause so far and validity.
+def with_checks(lines: DataFrame) -> DataFrame:
+    """Typed rows plus the per-row cause so far, the rule verdict and the typed-row key."""
+    return typed_rows(lines).withColumns(
+        {"__pre": _pre_reason(), "__valid": passes_rules(), "__key": F.struct(*FIELDS)}
+    )
+
+
+def groups_of(checked: DataFrame) -> DataFrame:
+    """Checked rows grouped by typed values, with their count, first cause so far and validity.
 
     Every stage count and defect count follows from this table.  Grouping
     collapses repeated rows on each task before the shuffle; the cause and
     rule flags are aggregates, so later filters on them stay above the
     aggregate instead of re-evaluating the typing below it.
     """
-    typed = typed_rows(lines).withColumns({"__pre": _pre_reason(), "__valid": passes_rules()})
-    return typed.groupBy("structure_ok", *FIELDS).agg(
+    return checked.groupBy("structure_ok", *FIELDS).agg(
         F.count(F.lit(1)).alias("n"),
         F.max("__pre").alias("pre"),
         F.max("__valid").alias("valid"),
     )
 
 
+def row_groups(lines: DataFrame) -> DataFrame:
+    """:func:`groups_of` straight from raw lines."""
+    return groups_of(with_checks(lines))
+
+
+def clean_from_groups(g: DataFrame) -> DataFrame:
+    return g.where(F.col("pre").isNull() & F.col("valid")).select(*FIELDS)
+
+
 def clean_transactions(lines: DataFrame) -> DataFrame:
     """One row per distinct typed row that is complete and passes every rule."""
-    g = row_groups(lines)
-    return g.where(F.col("pre").isNull() & F.col("valid")).select(*FIELDS)
+    return clean_from_groups(row_groups(lines))
 
 
-def defect_counts(lines: DataFrame) -> DataFrame:
-    """Dropped rows per first cause; causes with no rows are left out."""
-    g = row_groups(lines)
+def defects_from_groups(g: DataFrame) -> DataFrame:
     kept = F.col("pre").isNull()
     counts = g.agg(
         F.sum(F.when(F.col("pre") == "structure", F.col("n"))).alias("structure"),
@@ -138,14 +150,17 @@ def defect_counts(lines: DataFrame) -> DataFrame:
     return long.where(F.col("rows") > 0).select("reason", F.col("rows").cast("bigint"))
 
 
+def defect_counts(lines: DataFrame) -> DataFrame:
+    """Dropped rows per first cause; causes with no rows are left out."""
+    return defects_from_groups(row_groups(lines))
+
+
 def defect_summary(lines: DataFrame) -> DataFrame:
     """What cleaning drops, counted by first cause (same as :func:`defect_counts`)."""
     return defect_counts(lines)
 
 
-def stage_counts(lines: DataFrame) -> DataFrame:
-    """Row counts after each cleaning stage: read, well_formed, distinct, complete, valid."""
-    g = row_groups(lines)
+def stages_from_groups(g: DataFrame) -> DataFrame:
     formed = F.col("structure_ok")
     counts = g.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("read"),
@@ -157,8 +172,13 @@ def stage_counts(lines: DataFrame) -> DataFrame:
     return counts.unpivot([], STAGES, "stage", "rows").select("stage", F.col("rows").cast("bigint"))
 
 
-def classify(lines: DataFrame) -> DataFrame:
-    """Every data row with its first cause of rejection, NULL when kept.
+def stage_counts(lines: DataFrame) -> DataFrame:
+    """Row counts after each cleaning stage: read, well_formed, distinct, complete, valid."""
+    return stages_from_groups(row_groups(lines))
+
+
+def classify_checked(checked: DataFrame) -> DataFrame:
+    """Every checked row with its first cause of rejection, NULL when kept.
 
     A duplicate is a complete row typed-identical to one with a smaller
     ``(file, line_no)``.  The first position of every group of identical
@@ -166,10 +186,7 @@ def classify(lines: DataFrame) -> DataFrame:
     large share of all rows stays one row on the aggregate side, and
     adaptive execution splits its partition on the other side.
     """
-    typed = typed_rows(lines).withColumns(
-        {"__pre": _pre_reason(), "__valid": passes_rules(), "__key": F.struct(*FIELDS)}
-    )
-    formed = typed.where(F.col("structure_ok"))
+    formed = checked.where(F.col("structure_ok"))
     first = formed.groupBy("__key").agg(F.min(F.struct("file", "line_no")).alias("__first"))
     reason = F.coalesce(
         F.col("__pre"),
@@ -177,9 +194,14 @@ def classify(lines: DataFrame) -> DataFrame:
         F.when(~F.col("__valid"), "rule"),
     )
     cols = ["file", "line_no", "value", *FIELDS]
-    checked = formed.join(first, on="__key", how="inner").select(*cols, reason.alias("reason"))
-    broken = typed.where(~F.col("structure_ok")).select(*cols, F.lit("structure").alias("reason"))
-    return checked.unionByName(broken)
+    kept = formed.join(first, on="__key", how="inner").select(*cols, reason.alias("reason"))
+    broken = checked.where(~F.col("structure_ok")).select(*cols, F.lit("structure").alias("reason"))
+    return kept.unionByName(broken)
+
+
+def classify(lines: DataFrame) -> DataFrame:
+    """Every data row with its first cause of rejection, NULL when kept."""
+    return classify_checked(with_checks(lines))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -188,11 +210,21 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def clean_transactions_job(lines: DataFrame, output: str, quarantine_path: str | None = None) -> DataFrame:
-    """Write clean rows to ``output`` (and rejects to ``quarantine_path``); return stage counts."""
-    clean_transactions(lines).write.mode("overwrite").parquet(output)
+    """Write clean rows to ``output`` (and rejects to ``quarantine_path``); return stage counts.
+
+    The raw lines are parsed and typed once: the checked rows are written to
+    the session's shared checkpoint folder, which also cuts the lineage, and
+    every output is derived from them.
+    """
+    spark = lines.sparkSession
+    shared_root(spark)
+    checked = with_checks(lines).checkpoint(eager=True)
+    groups = groups_of(checked)
+    clean_from_groups(groups).write.mode("overwrite").parquet(output)
     if quarantine_path:
-        quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
-    return stage_counts(lines)
+        rejected = classify_checked(checked).where(F.col("reason").isNotNull())
+        rejected.select("file", "line_no", "value", "reason").write.mode("overwrite").parquet(quarantine_path)
+    return spark.createDataFrame(stages_from_groups(groups).collect(), "stage STRING, rows BIGINT")
 
 
 def clean_transactions_from_folder(
