@@ -75,6 +75,7 @@ SQL_CASES = {
     "online_efficiency": fq.ONLINE_EFFICIENCY_SQL,
     "online_features_with_ttl": fq.ONLINE_WITH_TTL_SQL,
     "online_features_after_push": fq.ONLINE_FRESH_WITH_REQUEST_FEATURES_SQL,
+    "online_fresh_features_with_ttl": fq.ONLINE_FRESH_WITH_TTL_SQL,
     "feature_history_profile": fq.FEATURE_HISTORY_PROFILE_SQL,
     "feature_time_range": fq.FEATURE_TIME_RANGE_SQL,
 }

@@ -135,3 +135,11 @@ def test_retrain_logs_saves_and_promotes(spark, sf001, scratch):
     runs = spark.read.parquet(f"{scratch}/runs")
     assert runs.count() == 2 and set(r["experiment"] for r in runs.collect()) == {"fraud_detection", "other"}
     assert PipelineModel.load(f"{scratch}/model") is not None
+
+
+def test_score_drift_by_day_covers_every_test_row(spark, sf001):
+    drift = tr.score_drift_by_day(spark, sf001)
+    _, test, _ = tr.prepared(tr._card(spark, sf001))
+    rows = drift.collect()
+    assert sum(r["rows"] for r in rows) == test.count()
+    assert all(0.0 <= r["mean_probability"] <= 1.0 and 0.0 <= r["fraud_rate"] <= 1.0 for r in rows)

@@ -268,6 +268,17 @@ def online_features_with_ttl(spark: SparkSession, folder: str) -> DataFrame:
     return _online(spark, folder, HOURLY, end=TTL_LOOKUP_AT, at=TTL_LOOKUP_AT)
 
 
+def online_fresh_features_with_ttl(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve the fresh view (history plus pushes) as of a given instant, hiding values
+    older than the one-day time-to-live."""
+    refs = [
+        "driver_hourly_stats_fresh:conv_rate",
+        "driver_hourly_stats_fresh:acc_rate",
+        "driver_hourly_stats_fresh:avg_daily_trips",
+    ]
+    return _online(spark, folder, refs, end=TTL_LOOKUP_AT, at=TTL_LOOKUP_AT)
+
+
 def online_features_after_push(spark: SparkSession, folder: str) -> DataFrame:
     """Service v3 over the fresh view once every push has reached the online table."""
     return _online(spark, folder, EXAMPLE_CATALOG.service_refs("driver_activity_v3"))
@@ -427,6 +438,12 @@ ONLINE_WITH_TTL_SQL = _online_sql(
     end="2025-03-02 12:00:00+00",
     where="AND s.event_timestamp >= TIMESTAMPTZ '2025-03-01 12:00:00+00'",
 )
+ONLINE_FRESH_WITH_TTL_SQL = _online_sql(
+    f"{_REQ}, conv_rate, acc_rate, avg_daily_trips",
+    src=_FRESH,
+    end="2025-03-02 12:00:00+00",
+    where="AND s.event_timestamp >= TIMESTAMPTZ '2025-03-01 12:00:00+00'",
+)
 ONLINE_FRESH_WITH_REQUEST_FEATURES_SQL = _online_sql(f"{_REQ}, conv_rate, acc_rate, avg_daily_trips{_PLUS}", src=_FRESH)
 BATCH_SCORING_SQL = f"""
 WITH snap AS ({_NEWEST.format(src="driver_stats", end="2025-03-03 00:00:00+00")}

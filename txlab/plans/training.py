@@ -337,6 +337,20 @@ def score_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scores")
 
 
+def score_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily view of the default model on its test rows: rows, mean fraud probability,
+    predicted and actual fraud rates, by UTC day of the transaction time."""
+    train, test, features = prepared(_card(spark, folder))
+    scored = score(classifier_pipeline(features).fit(train), test)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    return scored.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("prediction").cast("double")).alias("predicted_rate"),
+        F.avg(F.col(LABEL).cast("double")).alias("fraud_rate"),
+    )
+
+
 def retrain(
     df: DataFrame,
     earlier_runs: DataFrame | None,
