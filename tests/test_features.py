@@ -76,6 +76,9 @@ SQL_CASES = {
     "online_features_with_ttl": fq.ONLINE_WITH_TTL_SQL,
     "online_features_after_push": fq.ONLINE_FRESH_WITH_REQUEST_FEATURES_SQL,
     "online_fresh_features_with_ttl": fq.ONLINE_FRESH_WITH_TTL_SQL,
+    "log_served_features": fq.LOG_SERVED_FEATURES_SQL,
+    "daily_materialize_replay": fq.DAILY_MATERIALIZE_REPLAY_SQL,
+    "on_demand_user_function": fq.ON_DEMAND_USER_FUNCTION_SQL,
     "feature_history_profile": fq.FEATURE_HISTORY_PROFILE_SQL,
     "feature_time_range": fq.FEATURE_TIME_RANGE_SQL,
 }

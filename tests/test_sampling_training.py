@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tests.conftest import check_against_sql
 from txlab.operators.sampling import holdout, sample_exact, shuffle_with_ids
 from txlab.plans import training as tr
 
@@ -143,3 +144,17 @@ def test_score_drift_by_day_covers_every_test_row(spark, sf001):
     rows = drift.collect()
     assert sum(r["rows"] for r in rows) == test.count()
     assert all(0.0 <= r["mean_probability"] <= 1.0 and 0.0 <= r["fraud_rate"] <= 1.0 for r in rows)
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (tr.export_transactions_csv, tr.EXPORT_TRANSACTIONS_CSV_SQL),
+        (tr.select_feature_columns, tr.SELECT_FEATURE_COLUMNS_SQL),
+        (tr.standardize_features, tr.STANDARDIZE_FEATURES_SQL),
+        (tr.null_profile, tr.NULL_PROFILE_SQL),
+        (tr.class_balance, tr.CLASS_BALANCE_SQL),
+    ],
+)
+def test_table_jobs_match_sql(spark, sf001, query, sql):
+    check_against_sql(query(spark, sf001), sf001, sql)

@@ -466,3 +466,23 @@ SELECT count(*) AS rows,
        min(event_timestamp) AS earliest_event, max(event_timestamp) AS latest_event,
        count(*) FILTER (WHERE created > event_timestamp + INTERVAL 1 DAY) AS late_rows
 FROM driver_stats"""
+LOG_SERVED_FEATURES_SQL = f"""
+WITH served AS ({HOURLY_CONV_RATE_WITH_REQUEST_FEATURES_SQL})
+SELECT *, 'driver_activity_v1' AS service_name, TIMESTAMPTZ '2025-03-03 00:00:00+00' AS served_at,
+       DATE '2025-03-03' AS log_date
+FROM served"""
+DAILY_MATERIALIZE_REPLAY_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-02-01', DATE '2025-03-03', INTERVAL 1 DAY) t(d)),
+rows AS (SELECT driver_id, CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS day FROM driver_stats
+         WHERE driver_id IS NOT NULL),
+firsts AS (SELECT driver_id, min(day) AS first_day FROM rows GROUP BY driver_id)
+SELECT days.day,
+       (SELECT count(*) FROM firsts WHERE first_day <= days.day) AS drivers,
+       (SELECT count(DISTINCT driver_id) FROM rows WHERE rows.day = days.day) AS changed
+FROM days"""
+ON_DEMAND_USER_FUNCTION_SQL = f"""
+WITH f AS ({AS_OF_HOURLY_STATS_SQL})
+SELECT *, CASE WHEN acc_rate > 0 THEN CAST(conv_rate AS DOUBLE) / CAST(acc_rate AS DOUBLE) END AS conv_to_acc,
+       CASE WHEN avg_daily_trips IS NULL THEN NULL WHEN avg_daily_trips <= 10 THEN 'low'
+            WHEN avg_daily_trips <= 30 THEN 'mid' ELSE 'high' END AS trip_band
+FROM f"""

@@ -429,3 +429,33 @@ def retrain_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
         model_path=f"{out}/model",
         runs_path=f"{out}/runs",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs whose result is fixed by the input.
+
+_FEATURES = [
+    "amount", "hour_of_day", "day_of_week", "distance_from_home", "distance_from_last_transaction",
+    "ratio_to_median_purchase_price", "repeat_retailer", "used_chip", "used_pin_number", "online_order",
+]
+_CARD_COLUMNS = ["transaction_id", "timestamp"] + _FEATURES + ["fraud"]
+EXPORT_TRANSACTIONS_CSV_SQL = "SELECT * FROM card_tx"
+SELECT_FEATURE_COLUMNS_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({i}, '{c}')" for i, c in enumerate(_FEATURES, start=1)
+) + ") t(position, column_name)"
+STANDARDIZE_FEATURES_SQL = "WITH s AS (SELECT " + ", ".join(
+    f"avg(CAST({c} AS DOUBLE)) AS m_{c}, stddev_samp(CAST({c} AS DOUBLE)) AS s_{c}" for c in _FEATURES
+) + " FROM card_tx) SELECT transaction_id, " + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN coalesce(s_{c}, 0) = 0 THEN 0.0 ELSE (CAST({c} AS DOUBLE) - m_{c}) / s_{c} END AS z_{c}"
+    for c in _FEATURES
+) + " FROM card_tx, s"
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c in ("amount", "distance_from_home", "distance_from_last_transaction", "ratio_to_median_purchase_price") else "")
+    + f") AS nulls FROM card_tx"
+    for c in _CARD_COLUMNS
+)
+CLASS_BALANCE_SQL = """
+SELECT count(*) AS rows, count(*) FILTER (WHERE fraud = 1) AS positives,
+       100.0 * count(*) FILTER (WHERE fraud = 1) / nullif(count(fraud), 0) AS percent_positive
+FROM card_tx"""
