@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,14 +25,21 @@ def _prepare(df: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFr
     )
 
 
-def _score_ranges(per_score: DataFrame, ranges: int) -> DataFrame:
-    """Tag each distinct score with a range index; ranges follow score order."""
-    if ranges <= 1:
-        return per_score.withColumn("__r", F.lit(0.0))
-    disc = QuantileDiscretizer(
-        numBuckets=ranges, inputCol="__s", outputCol="__r", relativeError=0.001, handleInvalid="keep"
+def _score_ranges(rows: DataFrame, ranges: int) -> DataFrame:
+    """Tag each row with a score range index; ranges follow score order.
+
+    Range edges are approximate quantiles of the score -- at most
+    ``ranges - 1`` numbers reach the driver -- so ranges hold similar row
+    counts.  NaN scores sort last, as in Spark's ordering.
+    """
+    edges = rows.approxQuantile("__s", [i / ranges for i in range(1, ranges)], 0.001) if ranges > 1 else []
+    splits = sorted({e for e in edges if e == e})
+    if not splits:
+        return rows.withColumn("__r", F.when(F.isnan("__s"), 1.0).otherwise(0.0))
+    bucketizer = Bucketizer(
+        splits=[float("-inf"), *splits, float("inf")], inputCol="__s", outputCol="__r", handleInvalid="keep"
     )
-    return disc.fit(per_score).transform(per_score)
+    return bucketizer.transform(rows)
 
 
 def _auc_from_blocks(blocks: DataFrame, by: Sequence[str], below: Column) -> DataFrame:
@@ -135,4 +142,9 @@ def evaluate(
         weighted_f1(data, prediction, label, keys),
     ):
         out = out.join(part, on=keys, how="left")
-    return out if by else out.drop("__all")
+    if by:
+        return out
+    # Without groups there is always one row, also for no input.
+    one = data.sparkSession.range(1).select(F.lit(1).alias("__all"))
+    whole = one.join(out, on="__all", how="left").drop("__all")
+    return whole.withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)))
