@@ -154,27 +154,38 @@ def line_profile(
     out_hi: float = OUTLIER_HIGH,
     approximate: bool = False,
     rsd: float = 0.01,
+    sketches: int = 64,
 ) -> DataFrame:
     """Quality profile of text lines, overall or per ``by`` group.
 
     Columns: ``by``..., total, nulls, short, long, distinct, mean_length,
     outliers.  Exact distinct counts group by the line itself (repeated
-    lines collapse on each task before the shuffle); with ``approximate``
-    they come from HyperLogLog sketches per length, which add exactly
-    because lines of different lengths differ.
+    lines collapse on each task before the shuffle).  With ``approximate``
+    the distinct count comes from HyperLogLog sketches instead, so there is
+    no shuffle by line: values are split into ``sketches`` hash groups that
+    share no value, each is sketched, and the estimates add up.  Their
+    independent errors average out (about ``rsd / sqrt(sketches)`` overall)
+    while memory stays at ``sketches`` small sketches per group and task.
     """
     by = list(by)
     length = F.length(F.col(col)).cast("int").alias("len")
+    null_as_value = F.max(F.col(col).isNull().cast("int"))
     if approximate:
-        hist = lines.groupBy(*by, length).agg(
-            F.count(F.lit(1)).alias("count"),
-            (F.approx_count_distinct(F.col(col), rsd) + F.max(F.col(col).isNull().cast("int"))).alias("distinct"),
-        )
-    else:
-        per_value = lines.groupBy(*by, F.col(col)).agg(F.count(F.lit(1)).alias("count"))
-        hist = per_value.groupBy(*by, F.length(F.col(col)).cast("int").alias("len")).agg(
-            F.sum("count").alias("count"), F.count(F.lit(1)).alias("distinct")
+        hist = lines.groupBy(*by, length).agg(F.count(F.lit(1)).alias("count"), F.lit(0).alias("distinct"))
+        report = _report_from_histogram(hist, by, lo, hi, out_lo, out_hi).drop("distinct")
+        part = F.pmod(F.xxhash64(F.col(col)), F.lit(sketches)).alias("__sketch")
+        parts = lines.groupBy(*by, part).agg(
+            F.approx_count_distinct(F.col(col), rsd).alias("__d"), null_as_value.alias("__null")
         )
+        estimate = F.coalesce(F.sum("__d"), F.lit(0)) + F.coalesce(F.max("__null"), F.lit(0))
+        if not by:
+            return report.withColumn("distinct", parts.agg(estimate).scalar())
+        per_group = parts.groupBy(*by).agg(estimate.alias("distinct"))
+        return report.join(per_group, on=by, how="left")
+    per_value = lines.groupBy(*by, F.col(col)).agg(F.count(F.lit(1)).alias("count"))
+    hist = per_value.groupBy(*by, F.length(F.col(col)).cast("int").alias("len")).agg(
+        F.sum("count").alias("count"), F.count(F.lit(1)).alias("distinct")
+    )
     return _report_from_histogram(hist, by, lo, hi, out_lo, out_hi)
 
 
