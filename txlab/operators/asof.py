@@ -23,7 +23,8 @@ Plan, chosen so that no key has to fit in one task:
    checked last.
 
 Any bucket width gives the same answer; it only moves work between the
-two windows.  Nothing is multiplied: each history row is shuffled once.
+two windows.  Nothing is multiplied: no history row is copied, each is
+shuffled once, and the per-bucket maxima travel as partial aggregates.
 """
 
 from __future__ import annotations
