@@ -104,61 +104,48 @@ def clean_transactions_stream(
 ) -> StreamingQuery:
     """Clean landing transaction files batch by batch, with global de-duplication.
 
-    Each batch writes accepted rows, rejected rows with their cause, the
-    typed rows it saw first and its per-cause counts under
-    ``output_root/{accepted,quarantine,seen,counts}/batch=<id>``, then the
-    running totals as a new version of ``output_root/totals``.  A row is a
-    duplicate when an identical typed row came in an earlier batch or
-    earlier in the same batch by ``(file, line_no)``.
+    The typed rows already seen live in Spark's streaming state: a
+    ``dropDuplicates`` branch over complete rows yields, per micro-batch,
+    the rows whose typed values arrive for the first time, whatever file
+    brings them.  It is unioned with the branch of all rows, so each batch
+    can tell firsts from copies with work proportional to the batch alone.
+
+    Each batch writes accepted rows, rejected rows with their cause and its
+    per-cause counts under ``output_root/{accepted,quarantine,counts}/batch=<id>``,
+    then the running totals as a new version of ``output_root/totals``.
     """
-    paths = {name: f"{output_root}/{name}" for name in ("accepted", "quarantine", "seen", "counts", "totals")}
+    paths = {name: f"{output_root}/{name}" for name in ("accepted", "quarantine", "counts", "totals")}
+    rows = lines.where((F.col("line_no") > 1) & (F.col("value") != ""))
+    typed = type_fields(parse_fields(rows)).withColumns({"__pre": _pre_reason(), "__valid": passes_rules()})
+    cols = ["file", "line_no", "value", "structure_ok", *FIELDS, "__pre", "__valid"]
+    every = typed.select(*cols, F.lit(False).alias("__first"))
+    firsts = typed.where(F.col("__pre").isNull()).dropDuplicates(FIELDS).select(*cols, F.lit(True).alias("__first"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where((F.col("line_no") > 1) & (F.col("value") != "")).persist()
-        typed = type_fields(parse_fields(rows)).withColumns(
-            {"__pre": _pre_reason(), "__valid": passes_rules(), "__key": F.struct(*FIELDS)}
-        )
-        formed = typed.where(F.col("structure_ok"))
-        first = formed.groupBy("__key").agg(F.min(F.struct("file", "line_no")).alias("__first"))
-        seen = read_batches(spark, paths["seen"], TYPED_SCHEMA, before=batch_id).select(
-            F.struct(*FIELDS).alias("__key"), F.lit(True).alias("__seen")
-        )
-        is_first = (F.struct("file", "line_no") == F.col("__first")) & F.col("__seen").isNull()
+        batch = batch.persist()
+        first = batch.where(F.col("__first")).select("file", "line_no", F.lit(True).alias("__is_first"))
         reason = F.coalesce(
             F.col("__pre"),
-            F.when(~is_first, "duplicate"),
+            F.when(F.col("__is_first").isNull(), "duplicate"),
             F.when(~F.col("__valid"), "rule"),
         )
         checked = (
-            formed.join(first, on="__key", how="inner")
-            .join(seen, on="__key", how="left")
-            .select("file", "line_no", "value", *FIELDS, reason.alias("reason"), is_first.alias("__new"))
-            .unionByName(
-                typed.where(~F.col("structure_ok")).select(
-                    "file", "line_no", "value", *FIELDS, F.lit("structure").alias("reason"), F.lit(False).alias("__new")
-                )
-            )
+            batch.where(~F.col("__first"))
+            .join(first, on=["file", "line_no"], how="left")
+            .select("file", "line_no", "value", *FIELDS, reason.alias("reason"))
             .persist()
         )
         write_batch(checked.where(F.col("reason").isNull()).select(*FIELDS), paths["accepted"], batch_id)
-        write_batch(
-            checked.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason"),
-            paths["quarantine"],
-            batch_id,
-        )
-        write_batch(checked.where(F.col("__new")).select(*FIELDS), paths["seen"], batch_id)
-        write_batch(
-            checked.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows")),
-            paths["counts"],
-            batch_id,
-        )
+        rejected = checked.where(F.col("reason").isNotNull())
+        write_batch(rejected.select("file", "line_no", "value", "reason"), paths["quarantine"], batch_id)
+        write_batch(rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")), paths["counts"], batch_id)
         totals = read_batches(spark, paths["counts"], COUNT_SCHEMA, before=batch_id + 1)
         write_version(totals.groupBy("reason").agg(F.sum("rows").alias("rows")).coalesce(1), paths["totals"], batch_id + 1)
         checked.unpersist()
-        rows.unpersist()
+        batch.unpersist()
 
-    return _start(lines.writeStream.foreachBatch(process), checkpoint, available_now)
+    return _start(every.unionByName(firsts).writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def defect_totals(spark, output_root: str) -> DataFrame:
