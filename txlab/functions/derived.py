@@ -21,6 +21,11 @@ def _zero_if_missing(c: Column | str) -> Column:
     return F.coalesce(F.nanvl(v, F.lit(0.0)), F.lit(0.0))
 
 
+def _ln1p(x: Column) -> Column:
+    """ln(1 + x), written as stated; NULL when 1 + x is not positive."""
+    return F.log(F.lit(1.0) + x)
+
+
 def plus(feature: Column | str, request_value: Column | str) -> Column:
     """feature + request value in double; NULL if either is NULL."""
     return _d(feature) + _d(request_value)
@@ -49,7 +54,7 @@ def performance_metrics(
     combined = F.lit(0.6) * _d(conv_rate) + F.lit(0.4) * _d(acc_rate)
     return {
         "combined_rating": combined,
-        "performance_score": combined * F.log1p(_d(avg_daily_trips)),
+        "performance_score": combined * _ln1p(_d(avg_daily_trips)),
     }
 
 
@@ -63,7 +68,7 @@ def efficiency_metrics(
     quality = F.lit(0.7) * _zero_if_missing(conv_rate) + F.lit(0.3) * _zero_if_missing(acc_rate)
     return {
         "quality_index": quality,
-        "efficiency_score": quality * F.log1p(_zero_if_missing(avg_daily_trips)),
+        "efficiency_score": quality * _ln1p(_zero_if_missing(avg_daily_trips)),
     }
 
 
