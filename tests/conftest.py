@@ -48,6 +48,12 @@ def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request, data_root) -> str:
+    """Each folder the reference-SQL comparisons run over: regular and odd tables."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -85,8 +85,8 @@ SQL_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(SQL_CASES))
-def test_queries_match_sql(spark, sf001, name):
-    check_against_sql(getattr(fq, name)(spark, sf001), sf001, SQL_CASES[name])
+def test_queries_match_sql(spark, tables, name):
+    check_against_sql(getattr(fq, name)(spark, tables), tables, SQL_CASES[name])
 
 
 def test_served_rows_are_logged_once(spark, sf001):

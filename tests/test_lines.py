@@ -49,7 +49,7 @@ def test_outliers_are_strict(spark):
     assert report["mean_length"] == 10.0 and report["outliers"] == 0
 
 
-def test_queries_match_sql(spark, sf001):
+def test_queries_match_sql(spark, tables):
     cases = {
         lines.line_quality_report: lines.LINE_QUALITY_REPORT_SQL,
         lines.quality_report_by_file: lines.QUALITY_REPORT_BY_FILE_SQL,
@@ -61,7 +61,7 @@ def test_queries_match_sql(spark, sf001):
         lines.duplicate_lines_across_files: lines.DUPLICATE_LINES_SQL,
     }
     for query, sql in cases.items():
-        check_against_sql(query(spark, sf001), sf001, sql)
+        check_against_sql(query(spark, tables), tables, sql)
 
 
 def test_approximate_distinct_is_close(spark, sf001):

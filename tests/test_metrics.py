@@ -133,6 +133,6 @@ def test_record_run_appends(spark, scratch):
     assert a["auc"] == e["auc"] and a["f1"] == e["f1"]
 
 
-def test_run_queries_match_sql(spark, sf001):
-    check_against_sql(run_jobs.promotion_history(spark, sf001), sf001, run_jobs.PROMOTION_HISTORY_SQL)
-    check_against_sql(run_jobs.current_aliases(spark, sf001), sf001, run_jobs.CURRENT_ALIASES_SQL)
+def test_run_queries_match_sql(spark, tables):
+    check_against_sql(run_jobs.promotion_history(spark, tables), tables, run_jobs.PROMOTION_HISTORY_SQL)
+    check_against_sql(run_jobs.current_aliases(spark, tables), tables, run_jobs.CURRENT_ALIASES_SQL)

@@ -156,5 +156,5 @@ def test_score_drift_by_day_covers_every_test_row(spark, sf001):
         (tr.class_balance, tr.CLASS_BALANCE_SQL),
     ],
 )
-def test_table_jobs_match_sql(spark, sf001, query, sql):
-    check_against_sql(query(spark, sf001), sf001, sql)
+def test_table_jobs_match_sql(spark, tables, query, sql):
+    check_against_sql(query(spark, tables), tables, sql)

@@ -76,7 +76,7 @@ def test_rerun_on_output_changes_nothing(spark, sf001):
     assert again.exceptAll(clean).count() == 0 and clean.exceptAll(again).count() == 0
 
 
-def test_queries_match_sql(spark, sf001):
+def test_queries_match_sql(spark, tables):
     cases = {
         tx.parse_transaction_fields: tx.PARSE_TRANSACTION_FIELDS_SQL,
         tx.type_transaction_fields: tx.TYPE_TRANSACTION_FIELDS_SQL,
@@ -89,4 +89,4 @@ def test_queries_match_sql(spark, sf001):
         tx.daily_transaction_summary: tx.DAILY_TRANSACTION_SUMMARY_SQL,
     }
     for query, sql in cases.items():
-        check_against_sql(query(spark, sf001), sf001, sql)
+        check_against_sql(query(spark, tables), tables, sql)
