@@ -182,3 +182,18 @@ def test_command_line_sum(spark, scratch):
     _write(f"{scratch}/in/a.csv", "1\n2\n")
     assert main(["hourly-sum", "--input", f"{scratch}/in", "--output", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").first()["result"] == 3
+
+
+def test_command_line_materialize_and_features(spark, scratch, sf001):
+    from txlab.__main__ import main
+    from txlab.plans import features as fq
+
+    history, online = f"{sf001}/driver_stats.parquet", f"{scratch}/online"
+    assert main(["materialize", "--history", history, "--online", online, "--end", "2025-02-16T00:00:00"]) == 0
+    assert main(["materialize", "--history", history, "--online", online, "--end", "2025-03-03T00:00:00",
+                 "--start", "2025-02-16T00:00:00"]) == 0
+    assert read_latest(spark, online).exceptAll(fq.materialize_snapshot(spark, sf001)).count() == 0
+    out = f"{scratch}/served"
+    assert main(["features", "--spine", f"{sf001}/driver_spine.parquet", "--history", history,
+                 "--service", "driver_activity_v2", "--output", out]) == 0
+    assert spark.read.parquet(out).exceptAll(fq.driver_activity_v2(spark, sf001)).count() == 0

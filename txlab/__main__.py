@@ -6,6 +6,11 @@ Jobs:
 * ``clean-lines --input RAW --output OUT``      clean raw lines to Parquet
 * ``clean-transactions --input RAW --output OUT [--quarantine Q]``
 * ``hourly-sum --input CSV_FOLDER --output OUT``
+* ``materialize --history PATH --online ROOT --end TIME [--start TIME]``
+  write the next online-table version (merging into the last one when
+  ``--start`` is given)
+* ``features --spine PATH --history PATH [--pushes PATH] --service NAME --output OUT``
+  historical retrieval of a feature service
 * ``retrain --input CSV --output MODEL --runs RUNS [--model-type rf|lr]
   [--experiment-name NAME] [--auto-register] [--run-name NAME]``
 
@@ -36,6 +41,18 @@ def _parser() -> argparse.ArgumentParser:
     a = sub.add_parser("hourly-sum")
     a.add_argument("--input", required=True)
     a.add_argument("--output", required=True)
+    a = sub.add_parser("materialize")
+    a.add_argument("--history", required=True, help="Parquet feature history")
+    a.add_argument("--online", required=True, help="root folder of the versioned online table")
+    a.add_argument("--end", required=True, help="ISO time, UTC unless it carries an offset")
+    a.add_argument("--start", help="ISO time of the previous materialization")
+    a = sub.add_parser("features")
+    a.add_argument("--spine", required=True)
+    a.add_argument("--history", required=True)
+    a.add_argument("--pushes", help="pushed events, for the fresh view")
+    a.add_argument("--service", required=True)
+    a.add_argument("--output", required=True)
+    a.add_argument("--full-feature-names", action="store_true")
     a = sub.add_parser("retrain")
     a.add_argument("--input", required=True, help="labelled CSV with a header")
     a.add_argument("--output", required=True, help="where the model is saved")
@@ -47,6 +64,13 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _instant(text: str):
+    from datetime import datetime, timezone
+
+    t = datetime.fromisoformat(text)
+    return t if t.tzinfo else t.replace(tzinfo=timezone.utc)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"txlab-{args.job}").getOrCreate()
@@ -66,6 +90,28 @@ def main(argv: list[str] | None = None) -> int:
         from txlab.plans.hourly import sum_job
 
         sum_job(spark, args.input, args.output)
+    elif args.job == "materialize":
+        from txlab.plans.features import materialize, merge_snapshot
+        from txlab.sources.versions import read_latest, write_version
+
+        history = spark.read.parquet(args.history)
+        end = _instant(args.end)
+        if args.start:
+            snap = merge_snapshot(read_latest(spark, args.online), history, _instant(args.start), end)
+        else:
+            snap = materialize(history, end)
+        print("version", write_version(snap, args.online))
+    elif args.job == "features":
+        from txlab.plans.retrieval import feature_service
+
+        history = spark.read.parquet(args.history)
+        sources = {"driver_stats": history, "driver_stats_fresh": history}
+        if args.pushes:
+            sources["driver_stats_fresh"] = history.unionByName(spark.read.parquet(args.pushes))
+        served = feature_service(
+            spark.read.parquet(args.spine), args.service, sources, full_feature_names=args.full_feature_names
+        )
+        served.write.mode("overwrite").parquet(args.output)
     elif args.job == "retrain":
         from txlab.plans import training
         from txlab.sources.files import read_inferred_csv

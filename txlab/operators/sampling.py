@@ -41,8 +41,14 @@ def split_side(key: str, weights: Sequence[float] = (0.8, 0.2), names: Sequence[
     return side.otherwise(names[-1]) if side is not None else F.lit(names[-1])
 
 
-def split(df: DataFrame, key: str, weights: Sequence[float] = (0.8, 0.2), seed: int = 42) -> list[DataFrame]:
-    """Disjoint parts of about the given shares; together they are the input."""
+def split(df: DataFrame, key: str | None, weights: Sequence[float] = (0.8, 0.2), seed: int = 42) -> list[DataFrame]:
+    """Disjoint parts of about the given shares; together they are the input.
+
+    With a key the parts depend only on the key and the seed; without one
+    Spark's ``randomSplit`` is used, whose parts also depend on partitioning.
+    """
+    if key is None:
+        return df.randomSplit(list(weights), seed)
     names = [f"part{i}" for i in range(len(weights))]
     tagged = df.withColumn("__side", split_side(key, weights, names, seed))
     return [tagged.where(F.col("__side") == n).drop("__side") for n in names]
