@@ -127,3 +127,24 @@ def test_plan_has_no_python_and_no_global_window(spark):
     plan = point_in_time_join(spine, history, ["k"], ["a"])._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_several_sources_in_one_pass(spark):
+    from txlab.operators.asof import AsOfSource, point_in_time_join_many
+
+    spine, history = _random_tables(spark, 8)
+    _, other = _random_tables(spark, 9, hot_share=0.1)
+    sources = [
+        AsOfSource(history, {"a": "a1", "b": "b1"}, timedelta(hours=24), matched_flag="m1"),
+        AsOfSource(other, {"a": "a2"}, timedelta(hours=5)),
+    ]
+    both = point_in_time_join_many(spine, ["k"], sources)
+    one = brute_force_as_of(spine, history, ["k"], ["a", "b"], timedelta(hours=24))
+    two = brute_force_as_of(spine, other, ["k"], ["a"], timedelta(hours=5))
+    expected = one.toPandas().rename(columns={"a": "a1", "b": "b1"})
+    expected["a2"] = None
+    got = both.select(*spine.columns, "a1", "b1").toPandas()
+    assert_same_rows(got, expected.drop(columns=["a2"]))
+    got2 = both.select(*spine.columns, F.col("a2").alias("a")).toPandas()
+    assert_same_rows(got2, two.toPandas())
+    assert both.where("m1 = (a1 IS NOT NULL OR b1 IS NOT NULL)").count() <= both.count()

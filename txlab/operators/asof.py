@@ -30,6 +30,7 @@ shuffled once, and the per-bucket maxima travel as partial aggregates.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
@@ -53,6 +54,22 @@ def default_bucket(ttl: timedelta | None) -> timedelta:
     return ttl / 4 if ttl else timedelta(days=1)
 
 
+@dataclass(eq=False)
+class AsOfSource:
+    """One history table of a multi-source as-of join.
+
+    ``features`` maps history columns to output names; ``matched_flag``
+    names an optional boolean output saying whether a row was found.
+    """
+
+    history: DataFrame
+    features: Mapping[str, str]
+    ttl: timedelta | None = timedelta(days=1)
+    timestamp: str = "event_timestamp"
+    created: str | None = "created"
+    matched_flag: str | None = None
+
+
 def point_in_time_join(
     spine: DataFrame,
     history: DataFrame,
@@ -72,28 +89,53 @@ def point_in_time_join(
     (and, if ``matched_flag`` is given, a boolean column saying whether a
     history row was found).  ``ttl=None`` removes the lower time bound.
     """
-    keys = list(keys)
     fmap = dict(features) if isinstance(features, Mapping) else {f: f for f in features}
-    clash = set(fmap.values()) & set(spine.columns)
+    source = AsOfSource(history, fmap, ttl, history_ts, created, matched_flag)
+    return point_in_time_join_many(spine, keys, [source], spine_ts, bucket)
+
+
+def point_in_time_join_many(
+    spine: DataFrame,
+    keys: Sequence[str],
+    sources: Sequence[AsOfSource],
+    spine_ts: str = "event_timestamp",
+    bucket: timedelta | None = None,
+) -> DataFrame:
+    """As-of join of several history tables with the same keys in one pass.
+
+    Every source keeps its own winning row and time-to-live; they share the
+    shuffle of the spine, the bucketed window and the carry-in step.  The
+    bucket width defaults to the smallest of the sources' defaults.
+    """
+    keys = list(keys)
+    outputs = [dst for s in sources for dst in s.features.values()]
+    outputs += [s.matched_flag for s in sources if s.matched_flag]
+    clash = (set(outputs) & set(spine.columns)) | {o for o in outputs if outputs.count(o) > 1}
     if clash:
-        raise ValueError(f"feature names already in the spine: {sorted(clash)}")
-    width = bucket or default_bucket(ttl)
+        raise ValueError(f"output names clash with the spine or each other: {sorted(clash)}")
+    width = bucket or min(default_bucket(s.ttl) for s in sources)
     width_us = width // timedelta(microseconds=1)
     if width_us <= 0:
         raise ValueError("bucket width must be positive")
 
     key_types = {f.name: f.dataType for f in spine.schema.fields if f.name in keys}
-    payload = [F.col(history_ts).alias(_TS)]
-    payload.append((F.col(created) if created else F.lit(None).cast("timestamp")).alias(_CREATED))
-    payload += [F.col(src) for src in fmap]
-    hist = history.where(_all_not_null([*keys, history_ts])).select(
-        *[F.col(k).cast(key_types[k]).alias(k) for k in keys],
-        F.col(history_ts).alias(_T),
-        _bucket_of(history_ts, width_us).alias(_B),
-        F.lit(0).alias(_SIDE),
-        F.struct(*payload).alias(_ROW),
-    )
-    row_type = hist.schema[_ROW].dataType
+    rows = [f"{_ROW}{i}" for i in range(len(sources))]
+    hists = []
+    for s, row in zip(sources, rows):
+        payload = [F.col(s.timestamp).alias(_TS)]
+        payload.append((F.col(s.created) if s.created else F.lit(None).cast("timestamp")).alias(_CREATED))
+        payload += [F.col(src) for src in s.features]
+        hists.append(
+            s.history.where(_all_not_null([*keys, s.timestamp])).select(
+                *[F.col(k).cast(key_types[k]).alias(k) for k in keys],
+                F.col(s.timestamp).alias(_T),
+                _bucket_of(s.timestamp, width_us).alias(_B),
+                F.lit(0).alias(_SIDE),
+                F.struct(*payload).alias(row),
+            )
+        )
+    row_types = {row: h.schema[row].dataType for row, h in zip(rows, hists)}
+    history = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), hists)
 
     matchable = _all_not_null([*keys, spine_ts])
     left = spine.where(matchable).withColumns(
@@ -101,48 +143,51 @@ def point_in_time_join(
             _T: F.col(spine_ts),
             _B: _bucket_of(spine_ts, width_us),
             _SIDE: F.lit(1),
-            _ROW: F.lit(None).cast(row_type),
+            **{row: F.lit(None).cast(t) for row, t in row_types.items()},
         }
     )
     part = [*keys, _B]
 
-    # 1. Newest match inside the spine row's own bucket.
-    union = left.unionByName(hist, allowMissingColumns=True)
-    carry = Window.partitionBy(*part).orderBy(_T, _SIDE, _ROW).rowsBetween(
+    # 1. Newest match of every source inside the spine row's own bucket.  A
+    # source's rows sort by their own payload; other sources' rows hold NULL
+    # there and sort first, so they never hide a match.
+    union = left.unionByName(history, allowMissingColumns=True)
+    carry = Window.partitionBy(*part).orderBy(_T, _SIDE, *rows).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     inside = (
-        union.withColumn(_IN, F.last(_ROW, ignorenulls=True).over(carry))
+        union.withColumns({f"{_IN}{i}": F.last(row, ignorenulls=True).over(carry) for i, row in enumerate(rows)})
         .where(F.col(_SIDE) == 1)
-        .drop(_ROW, _SIDE, _T)
+        .drop(*rows, _SIDE, _T)
     )
 
-    # 2. Newest history row before the spine row's bucket.
-    per_bucket = hist.groupBy(*part).agg(F.max(_ROW).alias(_ROW)).withColumn(_SIDE, F.lit(1))
-    wanted = left.select(*part).distinct().withColumns({_SIDE: F.lit(0), _ROW: F.lit(None).cast(row_type)})
+    # 2. Newest history row of every source before the spine row's bucket.
+    per_bucket = history.groupBy(*part).agg(*[F.max(row).alias(row) for row in rows]).withColumn(_SIDE, F.lit(1))
+    wanted = left.select(*part).distinct().withColumns(
+        {_SIDE: F.lit(0), **{row: F.lit(None).cast(t) for row, t in row_types.items()}}
+    )
     before = Window.partitionBy(*keys).orderBy(_B, _SIDE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = (
         wanted.unionByName(per_bucket)
-        .withColumn(_CARRY, F.last(_ROW, ignorenulls=True).over(before))
+        .withColumns({f"{_CARRY}{i}": F.last(row, ignorenulls=True).over(before) for i, row in enumerate(rows)})
         .where(F.col(_SIDE) == 0)
-        .select(*part, _CARRY)
+        .select(*part, *[f"{_CARRY}{i}" for i in range(len(rows))])
     )
 
-    # 3. Pick, then apply the time-to-live.
+    # 3. Pick per source, then apply its time-to-live.
     joined = inside.join(earlier, on=part, how="left")
-    winner = F.coalesce(F.col(_IN), F.col(_CARRY))
-    if ttl is not None:
-        winner = F.when(winner[_TS] >= F.col(spine_ts) - F.lit(ttl), winner)
     cols = [F.col(c) for c in spine.columns]
-    cols += [winner[src].alias(dst) for src, dst in fmap.items()]
-    if matched_flag:
-        cols.append(winner.isNotNull().alias(matched_flag))
-    matched = joined.select(*cols)
-
-    hist_types = {f.name: f.dataType for f in history.schema.fields}
     empty = [F.col(c) for c in spine.columns]
-    empty += [F.lit(None).cast(hist_types[src]).alias(dst) for src, dst in fmap.items()]
-    if matched_flag:
-        empty.append(F.lit(False).alias(matched_flag))
+    for i, s in enumerate(sources):
+        winner = F.coalesce(F.col(f"{_IN}{i}"), F.col(f"{_CARRY}{i}"))
+        if s.ttl is not None:
+            winner = F.when(winner[_TS] >= F.col(spine_ts) - F.lit(s.ttl), winner)
+        types = {f.name: f.dataType for f in s.history.schema.fields}
+        cols += [winner[src].alias(dst) for src, dst in s.features.items()]
+        empty += [F.lit(None).cast(types[src]).alias(dst) for src, dst in s.features.items()]
+        if s.matched_flag:
+            cols.append(winner.isNotNull().alias(s.matched_flag))
+            empty.append(F.lit(False).alias(s.matched_flag))
+    matched = joined.select(*cols)
     unmatched = spine.where(~matchable).select(*empty)
     return matched.unionByName(unmatched)

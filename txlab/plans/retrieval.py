@@ -1,9 +1,9 @@
 """Feature retrieval: resolve ``view:feature`` names into one Catalyst plan.
 
-Historical retrieval runs one as-of join per distinct history source (views
-that share a source, keys and time-to-live share one join and therefore one
-winning row), then adds on-demand features as column expressions and
-projects the requested names.  Online retrieval and batch scoring use the
+Historical retrieval runs one as-of pass per set of entity keys: every
+distinct history source (views sharing a source, keys and time-to-live share
+one winning row) joins in that same pass.  On-demand features are then added
+as column expressions and the requested names projected.  Online retrieval and batch scoring use the
 newest row per key instead: a left equi-join against a snapshot.
 """
 
@@ -16,7 +16,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txlab.operators.asof import point_in_time_join
+from txlab.operators.asof import AsOfSource, point_in_time_join_many
 from txlab.operators.latest import newest_per_key
 from txlab.plans.catalog import EXAMPLE_CATALOG, Catalog, FeatureView
 
@@ -125,19 +125,14 @@ def historical_features(
     if missing:
         raise ValueError(f"spine lacks request columns {missing}")
     out = spine
+    by_keys: dict[tuple[str, ...], list[AsOfSource]] = {}
     for i, (g, feats) in enumerate(res.groups.items()):
-        history = sources[g.source]
-        out = point_in_time_join(
-            out,
-            history,
-            keys=list(g.entities),
-            features={f: _internal(i, f) for f in feats},
-            ttl=g.ttl,
-            spine_ts=spine_ts,
-            history_ts=g.timestamp_field,
-            created=g.created_field,
-            bucket=bucket,
+        source = AsOfSource(
+            sources[g.source], {f: _internal(i, f) for f in feats}, g.ttl, g.timestamp_field, g.created_field
         )
+        by_keys.setdefault(g.entities, []).append(source)
+    for entities, group in by_keys.items():
+        out = point_in_time_join_many(out, list(entities), group, spine_ts=spine_ts, bucket=bucket)
     return _finish(out, spine.columns, res, catalog)
 
 
