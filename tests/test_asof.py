@@ -147,4 +147,4 @@ def test_several_sources_in_one_pass(spark):
     assert_same_rows(got, expected.drop(columns=["a2"]))
     got2 = both.select(*spine.columns, F.col("a2").alias("a")).toPandas()
     assert_same_rows(got2, two.toPandas())
-    assert both.where("m1 = (a1 IS NOT NULL OR b1 IS NOT NULL)").count() <= both.count()
+    assert both.where("NOT m1 AND (a1 IS NOT NULL OR b1 IS NOT NULL)").count() == 0
