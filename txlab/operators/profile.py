@@ -121,15 +121,18 @@ def class_balance(df: DataFrame, label: str = "fraud") -> DataFrame:
 def _report_from_histogram(hist: DataFrame, by: Sequence[str], lo: int, hi: int, out_lo: float, out_hi: float) -> DataFrame:
     """Finish a line profile from ``(by..., len, count, distinct)`` rows.
 
-    The mean is a window over the histogram of each group, which holds one
-    row per distinct length only.
+    The mean comes from the histogram itself, which holds one row per
+    distinct length only: a window per group, or a scalar subquery for the
+    whole input.
     """
-    whole = Window.partitionBy(*by) if by else Window.partitionBy()
     n = F.col("count")
-    mean = F.try_divide(
-        F.sum(F.when(F.col("len").isNotNull(), F.col("len") * n)).over(whole).cast("double"),
-        F.sum(F.when(F.col("len").isNotNull(), n)).over(whole).cast("double"),
-    )
+    weighted = F.when(F.col("len").isNotNull(), F.col("len") * n)
+    counted = F.when(F.col("len").isNotNull(), n)
+    if by:
+        whole = Window.partitionBy(*by)
+        mean = F.try_divide(F.sum(weighted).over(whole).cast("double"), F.sum(counted).over(whole).cast("double"))
+    else:
+        mean = hist.agg(F.try_divide(F.sum(weighted).cast("double"), F.sum(counted).cast("double"))).scalar()
     h = hist.withColumn("mean_length", mean)
     out = (F.col("len") > F.lit(out_hi) * F.col("mean_length")) | (F.col("len") < F.lit(out_lo) * F.col("mean_length"))
     aggs = [
