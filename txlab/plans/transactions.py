@@ -97,7 +97,7 @@ def typed_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def _pre_reason() -> Column:
+def row_cause() -> Column:
     """Causes decided by the row alone: structure, then missing."""
     return F.when(~F.col("structure_ok"), "structure").when(~has_required(), "missing")
 
@@ -105,7 +105,7 @@ def _pre_reason() -> Column:
 def with_checks(lines: DataFrame) -> DataFrame:
     """Typed rows plus the per-row cause so far, the rule verdict and the typed-row key."""
     return typed_rows(lines).withColumns(
-        {"__pre": _pre_reason(), "__valid": passes_rules(), "__key": F.struct(*FIELDS)}
+        {"__pre": row_cause(), "__valid": passes_rules(), "__key": F.struct(*FIELDS)}
     )
 
 

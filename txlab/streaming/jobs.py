@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txlab.operators.latest import newest_per_key
 from txlab.operators.profile import length_between
 from txlab.plans.hourly import column_sum, field_values
-from txlab.plans.transactions import FIELDS, REASONS, _pre_reason, passes_rules, type_fields, parse_fields
+from txlab.plans.transactions import FIELDS, REASONS, parse_fields, passes_rules, row_cause, type_fields
 from txlab.sources.versions import read_latest, version_path, write_version
 from txlab.streaming.batches import read_batches, write_batch
 
@@ -25,7 +25,6 @@ TYPED_SCHEMA = (
     "transaction_id BIGINT, tx_datetime TIMESTAMP, customer_id BIGINT, terminal_id BIGINT, tx_amount DOUBLE,"
     " tx_time_seconds BIGINT, tx_time_days INT, tx_fraud INT, tx_fraud_scenario INT"
 )
-QUARANTINE_SCHEMA = "file STRING, line_no INT, value STRING, reason STRING"
 COUNT_SCHEMA = "reason STRING, rows BIGINT"
 
 
@@ -116,7 +115,7 @@ def clean_transactions_stream(
     """
     paths = {name: f"{output_root}/{name}" for name in ("accepted", "quarantine", "counts", "totals")}
     rows = lines.where((F.col("line_no") > 1) & (F.col("value") != ""))
-    typed = type_fields(parse_fields(rows)).withColumns({"__pre": _pre_reason(), "__valid": passes_rules()})
+    typed = type_fields(parse_fields(rows)).withColumns({"__pre": row_cause(), "__valid": passes_rules()})
     cols = ["file", "line_no", "value", "structure_ok", *FIELDS, "__pre", "__valid"]
     every = typed.select(*cols, F.lit(False).alias("__first"))
     firsts = typed.where(F.col("__pre").isNull()).dropDuplicates(FIELDS).select(*cols, F.lit(True).alias("__first"))
