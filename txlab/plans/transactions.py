@@ -76,17 +76,21 @@ def parse_fields(rows: DataFrame) -> DataFrame:
 
 
 def type_fields(parsed: DataFrame) -> DataFrame:
-    """Typed columns for well-formed rows (NULL for the others); text fields are replaced."""
-    ok = F.col("structure_ok")
+    """Typed columns in place of the text fields.
+
+    Rows with the wrong number of fields are typed as far as their fields
+    go; every later step treats them by ``structure_ok`` alone.  (Wrapping
+    each parser in a test of ``structure_ok`` would triple the generated
+    code per row for no change in any result.)
+    """
     typed = {}
     for name in FIELDS:
         if name == "tx_datetime":
-            v = parse_datetime(name)
+            typed[name] = parse_datetime(name)
         elif name == "tx_amount":
-            v = finite_double(name)
+            typed[name] = finite_double(name)
         else:
-            v = whole_number(name, INTEGER_TYPES[name])
-        typed[name] = F.when(ok, v)
+            typed[name] = whole_number(name, INTEGER_TYPES[name])
     return parsed.withColumns(typed)
 
 
@@ -181,20 +185,25 @@ def classify_checked(checked: DataFrame) -> DataFrame:
     """Every checked row with its first cause of rejection, NULL when kept.
 
     A duplicate is a complete row typed-identical to one with a smaller
-    ``(file, line_no)``.  The first position of every group of identical
-    rows is an aggregate joined back on the typed values; a group holding a
-    large share of all rows stays one row on the aggregate side, and
-    adaptive execution splits its partition on the other side.
+    ``(file, line_no)``.  Each group of identical rows is reduced to its
+    first position by a partial-then-final aggregate (a group holding a
+    third of all rows is one row after it), and those positions are joined
+    back on ``(file, line_no)``, which is unique per line, so neither side of
+    the join has a hot key.
     """
     formed = checked.where(F.col("structure_ok"))
-    first = formed.groupBy("__key").agg(F.min(F.struct("file", "line_no")).alias("__first"))
+    firsts = (
+        formed.groupBy("__key")
+        .agg(F.min(F.struct("file", "line_no")).alias("__first"))
+        .select(F.col("__first.file").alias("file"), F.col("__first.line_no").alias("line_no"), F.lit(True).alias("__is_first"))
+    )
     reason = F.coalesce(
         F.col("__pre"),
-        F.when(F.struct("file", "line_no") != F.col("__first"), "duplicate"),
+        F.when(F.col("__is_first").isNull(), "duplicate"),
         F.when(~F.col("__valid"), "rule"),
     )
     cols = ["file", "line_no", "value", *FIELDS]
-    kept = formed.join(first, on="__key", how="inner").select(*cols, reason.alias("reason"))
+    kept = formed.join(firsts, on=["file", "line_no"], how="left").select(*cols, reason.alias("reason"))
     broken = checked.where(~F.col("structure_ok")).select(*cols, F.lit("structure").alias("reason"))
     return kept.unionByName(broken)
 
@@ -217,8 +226,7 @@ def clean_transactions_job(lines: DataFrame, output: str, quarantine_path: str |
     every output is derived from them.
     """
     spark = lines.sparkSession
-    shared_root(spark)
-    checked = with_checks(lines).checkpoint(eager=True)
+    checked = checked_once(lines)
     groups = groups_of(checked)
     clean_from_groups(groups).write.mode("overwrite").parquet(output)
     if quarantine_path:
@@ -269,10 +277,21 @@ def transaction_defects(spark: SparkSession, folder: str) -> DataFrame:
     return defect_counts(_lines(spark, folder))
 
 
+def checked_once(lines: DataFrame) -> DataFrame:
+    """Checked rows, typed once and written to the shared checkpoint folder.
+
+    Row-level classification reads them twice (groups and rows); the
+    checkpoint saves parsing every line twice and cuts the lineage.
+    """
+    shared_root(lines.sparkSession)
+    return with_checks(lines).checkpoint(eager=True)
+
+
 def quarantine_bad_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Write every rejected row with its cause to a fresh quarantine table and return it."""
     output = fresh_dir(spark, "quarantine")
-    quarantine(_lines(spark, folder)).write.mode("overwrite").parquet(output)
+    rejected = classify_checked(checked_once(_lines(spark, folder))).where(F.col("reason").isNotNull())
+    rejected.select("file", "line_no", "value", "reason").write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
@@ -284,7 +303,7 @@ def cleaning_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 def defects_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Dropped rows per file and cause."""
     return (
-        classify(_lines(spark, folder))
+        classify_checked(checked_once(_lines(spark, folder)))
         .where(F.col("reason").isNotNull())
         .groupBy("file", "reason")
         .agg(F.count(F.lit(1)).alias("rows"))
