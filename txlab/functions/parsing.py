@@ -31,15 +31,15 @@ def whole_number(c: Column | str, dtype: str = "bigint") -> Column:
     the whole-number test.
     """
     s = _text(c)
-    d = F.when(s.rlike(NUMBER), s.try_cast("decimal(38,18)"))
-    return F.when(d == F.floor(d), d.try_cast(dtype))
+    d = s.try_cast("decimal(38,18)")
+    return F.when(s.rlike(NUMBER) & (d == F.floor(d)), d.try_cast(dtype))
 
 
 def finite_double(c: Column | str) -> Column:
     """Parse a decimal number to a finite double; anything else is NULL."""
     s = _text(c)
-    v = F.when(s.rlike(NUMBER), s.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    v = s.try_cast("double")
+    return F.when(s.rlike(NUMBER) & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
 def parse_datetime(c: Column | str) -> Column:
@@ -49,8 +49,8 @@ def parse_datetime(c: Column | str) -> Column:
     impossible dates such as 30 February and bare dates give NULL.
     """
     s = _text(c)
-    parts = [F.regexp_extract(s, DATETIME, i).try_cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
+    pieces = F.split(s, "[- :]")
+    year, month, day, hour, minute, second = [pieces.getItem(i).try_cast("int") for i in range(6)]
     ok = s.rlike(DATETIME) & (second < 60)
     return F.when(
         ok, F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"))
