@@ -201,8 +201,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     so no shuffle is added at scale.  The split count is read from the plan,
     without running a job.
     """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the plan as it is
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)
