@@ -122,17 +122,16 @@ def _report_from_histogram(hist: DataFrame, by: Sequence[str], lo: int, hi: int,
     """Finish a line profile from ``(by..., len, count, distinct)`` rows.
 
     The mean comes from the histogram itself, which holds one row per
-    distinct length only: a window per group, or a scalar subquery for the
-    whole input.
+    distinct length only, through a window per group (or over the whole
+    histogram).
     """
     n = F.col("count")
     weighted = F.when(F.col("len").isNotNull(), F.col("len") * n)
     counted = F.when(F.col("len").isNotNull(), n)
-    if by:
-        whole = Window.partitionBy(*by)
-        mean = F.try_divide(F.sum(weighted).over(whole).cast("double"), F.sum(counted).over(whole).cast("double"))
-    else:
-        mean = hist.agg(F.try_divide(F.sum(weighted).cast("double"), F.sum(counted).cast("double"))).scalar()
+    # One histogram row per distinct length: even without groups this window
+    # holds a bounded number of rows, and it avoids a separate job for the mean.
+    whole = Window.partitionBy(*by)
+    mean = F.try_divide(F.sum(weighted).over(whole).cast("double"), F.sum(counted).over(whole).cast("double"))
     h = hist.withColumn("mean_length", mean)
     out = (F.col("len") > F.lit(out_hi) * F.col("mean_length")) | (F.col("len") < F.lit(out_lo) * F.col("mean_length"))
     aggs = [
