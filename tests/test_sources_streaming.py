@@ -197,3 +197,19 @@ def test_command_line_materialize_and_features(spark, scratch, sf001):
     assert main(["features", "--spine", f"{sf001}/driver_spine.parquet", "--history", history,
                  "--service", "driver_activity_v2", "--output", out]) == 0
     assert spark.read.parquet(out).exceptAll(fq.driver_activity_v2(spark, sf001)).count() == 0
+
+
+def test_command_line_retrain(spark, scratch, sf001):
+    from pyspark.ml import PipelineModel
+
+    from txlab.__main__ import main
+    from txlab.sources.files import table, write_csv
+
+    write_csv(table(spark, sf001, "card_tx"), f"{scratch}/train_csv")
+    args = ["retrain", "--input", f"{scratch}/train_csv", "--output", f"{scratch}/model", "--runs", f"{scratch}/runs",
+            "--model-type", "lr", "--experiment-name", "fraud_detection", "--auto-register", "--run-name", "nightly"]
+    assert main(args) == 0
+    assert main(args) == 0
+    runs = spark.read.parquet(f"{scratch}/runs").orderBy("finished_at").collect()
+    assert [r["run_name"] for r in runs] == ["nightly", "nightly"] and all(r["registered"] == 1 for r in runs)
+    assert runs[0]["auc"] >= 0.95 and PipelineModel.load(f"{scratch}/model") is not None
