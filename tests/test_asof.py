@@ -148,3 +148,12 @@ def test_several_sources_in_one_pass(spark):
     got2 = both.select(*spine.columns, F.col("a2").alias("a")).toPandas()
     assert_same_rows(got2, two.toPandas())
     assert both.where("NOT m1 AND (a1 IS NOT NULL OR b1 IS NOT NULL)").count() == 0
+
+
+def test_composite_keys_match_brute_force(spark):
+    spine, history = _random_tables(spark, 10)
+    spine2 = spine.withColumn("k2", (F.col("x") % 2).cast("bigint"))
+    history2 = history.withColumn("k2", (F.coalesce(F.col("b"), F.lit(0)) % 2).cast("bigint"))
+    fast = point_in_time_join(spine2, history2, ["k", "k2"], ["a", "b"], ttl=timedelta(hours=30))
+    slow = brute_force_as_of(spine2, history2, ["k", "k2"], ["a", "b"], timedelta(hours=30))
+    assert_same_rows(fast.toPandas(), slow.toPandas())
