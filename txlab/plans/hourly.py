@@ -28,9 +28,10 @@ def column_sum(df: DataFrame, col: str = "field") -> DataFrame:
 
 
 def read_field_files(spark: SparkSession, source: str) -> DataFrame:
-    """Every file of ``source`` as one text column, comment lines skipped."""
+    """Every file of ``source`` (sub-folders included) as one text column, comment lines skipped."""
     return (
         spark.read.schema("value STRING")
+        .option("recursiveFileLookup", True)
         .option("header", False)
         .option("sep", "\u0001")
         .option("quote", "")

@@ -31,14 +31,16 @@ def read_lines(spark: SparkSession, path: str, line_numbers: bool = False) -> Da
     """Read text files (a file, folder or glob) as one row per line.
 
     Columns ``file`` (the file's path) and ``value`` (the line without its
-    line break; a blank line is ``""``).  With ``line_numbers=True`` a 1-based
+    line break; a blank line is ``""``).  Sub-folders (daily folders, say)
+    are read too.  With ``line_numbers=True`` a 1-based
     ``line_no`` is added; that reads each file as one record, so it suits many
     moderate files rather than a few huge ones.  Without it, large files are
     split across tasks.
     """
+    reader = spark.read.option("recursiveFileLookup", True)
     if not line_numbers:
-        return spark.read.text(path).select(_source_file().alias("file"), F.col("value"))
-    whole = spark.read.text(path, wholetext=True).select(
+        return reader.text(path).select(_source_file().alias("file"), F.col("value"))
+    whole = reader.text(path, wholetext=True).select(
         _source_file().alias("file"), F.col("value").alias("text")
     )
     # A trailing line break ends the last line rather than starting a new one.
