@@ -50,7 +50,7 @@ def odd(data_root) -> str:
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def tables(request, data_root) -> str:
-    """Each folder the reference-SQL comparisons run over: regular and odd tables."""
+    """Each folder the expected-result SQL comparisons run over: regular and odd tables."""
     return os.path.join(data_root, request.param)
 
 

@@ -342,7 +342,7 @@ def feature_time_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their own names) stating what
+# Expected-result SQL (DuckDB, tables as views under their own names) stating what
 # the retrieval jobs return; the tests compare the jobs with it.
 
 

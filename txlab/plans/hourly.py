@@ -56,7 +56,7 @@ def hourly_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _DIGITS = "translate(f, '٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹', '01234567890123456789')"
-# Reference SQL (DuckDB); covers ASCII and Arabic-Indic digits.
+# Expected-result SQL (DuckDB) for the sum job; covers ASCII and Arabic-Indic digits.
 HOURLY_SUM_SQL = f"""
 WITH l AS (SELECT split_part(value, ',', 1) AS f FROM hourly_lines
            WHERE value IS NOT NULL AND value <> '' AND NOT starts_with(value, '#'))

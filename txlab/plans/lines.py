@@ -128,7 +128,7 @@ def duplicate_lines_across_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the line jobs.
+# Expected-result SQL (DuckDB) for the line jobs, used by the tests.
 
 LINE_QUALITY_REPORT_SQL = """
 WITH l AS (SELECT value, length(value) AS len FROM tx_lines),

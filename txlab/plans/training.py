@@ -432,7 +432,7 @@ def retrain_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs whose result is fixed by the input.
+# Expected-result SQL (DuckDB) for the jobs whose result is fixed by the input.
 
 _FEATURES = [
     "amount", "hour_of_day", "day_of_week", "distance_from_home", "distance_from_last_transaction",
