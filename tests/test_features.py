@@ -81,6 +81,7 @@ SQL_CASES = {
     "on_demand_user_function": fq.ON_DEMAND_USER_FUNCTION_SQL,
     "feature_history_profile": fq.FEATURE_HISTORY_PROFILE_SQL,
     "feature_time_range": fq.FEATURE_TIME_RANGE_SQL,
+    "feature_freshness": fq.FEATURE_FRESHNESS_SQL,
 }
 
 

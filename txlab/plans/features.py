@@ -331,6 +331,19 @@ def feature_history_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feature_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver at the end of the span: newest event time, its age in seconds and
+    whether the online value would have expired under the one-day time-to-live."""
+    snap = materialize(table(spark, folder, "driver_stats"), SPAN_END)
+    age = F.unix_micros(F.lit(SPAN_END).cast("timestamp")) - F.unix_micros("event_timestamp")
+    return snap.select(
+        "driver_id",
+        F.col("event_timestamp").alias("newest_event"),
+        (age / 1_000_000).alias("age_seconds"),
+        (age > int(driver_hourly_stats.ttl.total_seconds()) * 1_000_000).alias("expired"),
+    )
+
+
 def feature_time_range(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest and latest event time of the history, its row count and newest write."""
     return table(spark, folder, "driver_stats").agg(
@@ -486,3 +499,9 @@ SELECT *, CASE WHEN acc_rate > 0 THEN CAST(conv_rate AS DOUBLE) / CAST(acc_rate
        CASE WHEN avg_daily_trips IS NULL THEN NULL WHEN avg_daily_trips <= 10 THEN 'low'
             WHEN avg_daily_trips <= 30 THEN 'mid' ELSE 'high' END AS trip_band
 FROM f"""
+FEATURE_FRESHNESS_SQL = f"""
+WITH snap AS ({SNAPSHOT_AT_SPAN_END_SQL})
+SELECT driver_id, event_timestamp AS newest_event,
+       (epoch_us(TIMESTAMPTZ '2025-03-03 00:00:00+00') - epoch_us(event_timestamp)) / 1000000 AS age_seconds,
+       epoch_us(TIMESTAMPTZ '2025-03-03 00:00:00+00') - epoch_us(event_timestamp) > 86400000000 AS expired
+FROM snap"""
