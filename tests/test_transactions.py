@@ -86,6 +86,7 @@ def test_queries_match_sql(spark, tables):
         tx.cleaning_stage_counts: tx.CLEANING_STAGE_COUNTS_SQL,
         tx.defects_by_file: tx.DEFECTS_BY_FILE_SQL,
         tx.customer_transaction_profile: tx.CUSTOMER_TRANSACTION_PROFILE_SQL,
+        tx.terminal_defect_rate: tx.TERMINAL_DEFECT_RATE_SQL,
         tx.daily_transaction_summary: tx.DAILY_TRANSACTION_SUMMARY_SQL,
     }
     for query, sql in cases.items():

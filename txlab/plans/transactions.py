@@ -310,6 +310,22 @@ def defects_by_file(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def terminal_defect_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per terminal of the raw feed: rows, rows kept and rows rejected by first cause.
+
+    Rows with the wrong number of fields have no terminal (NULL).  One
+    grouped aggregate over the classified rows; a busy terminal collapses on
+    each task before the shuffle.
+    """
+    classified = classify_checked(checked_once(_lines(spark, folder)))
+    terminal = F.when(F.coalesce(F.col("reason"), F.lit("")) != "structure", F.col("terminal_id"))
+    return classified.groupBy(terminal.alias("terminal_id")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("reason").isNull()).alias("kept"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS],
+    )
+
+
 def customer_transaction_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer over clean transactions: count, fraud count, amounts and active span.
 
@@ -415,9 +431,10 @@ CLASSIFIED_ROWS_SQL = f"""
 WITH t AS ({TYPED_ROWS_SQL}),
 k AS (SELECT *, row_number() OVER (PARTITION BY {_COLS} ORDER BY file, line_no) AS copy FROM t
       WHERE structure_ok AND {_REQ})
-SELECT file, line_no, value, 'structure' AS reason FROM t WHERE NOT structure_ok
-UNION ALL SELECT file, line_no, value, 'missing' FROM t WHERE structure_ok AND NOT ({_REQ})
-UNION ALL SELECT file, line_no, value, CASE WHEN copy > 1 THEN 'duplicate' WHEN NOT ({_RULES}) THEN 'rule' END
+SELECT file, line_no, value, 'structure' AS reason, NULL AS terminal_id FROM t WHERE NOT structure_ok
+UNION ALL SELECT file, line_no, value, 'missing', terminal_id FROM t WHERE structure_ok AND NOT ({_REQ})
+UNION ALL SELECT file, line_no, value, CASE WHEN copy > 1 THEN 'duplicate' WHEN NOT ({_RULES}) THEN 'rule' END,
+       terminal_id
 FROM k"""
 TRANSACTION_DEFECTS_SQL = f"""
 WITH c AS ({CLASSIFIED_ROWS_SQL})
@@ -448,3 +465,9 @@ SELECT CAST(tx_datetime AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS transact
        count(*) FILTER (WHERE tx_fraud = 1) AS frauds,
        count(*) FILTER (WHERE tx_fraud = 1) / count(*) AS fraud_rate, sum(tx_amount) AS total_amount
 FROM c GROUP BY 1"""
+TERMINAL_DEFECT_RATE_SQL = f"""
+WITH c AS ({CLASSIFIED_ROWS_SQL})
+SELECT CAST(terminal_id AS BIGINT) AS terminal_id, count(*) AS rows, count(*) FILTER (WHERE reason IS NULL) AS kept,
+       count(*) FILTER (WHERE reason = 'structure') AS structure, count(*) FILTER (WHERE reason = 'missing') AS missing,
+       count(*) FILTER (WHERE reason = 'duplicate') AS duplicate, count(*) FILTER (WHERE reason = 'rule') AS rule
+FROM c GROUP BY 1"""
