@@ -1,0 +1 @@
+"""Column expressions: lenient parsing of text fields and derived features."""
