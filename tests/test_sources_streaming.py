@@ -213,3 +213,11 @@ def test_command_line_retrain(spark, scratch, sf001):
     runs = spark.read.parquet(f"{scratch}/runs").orderBy("finished_at").collect()
     assert [r["run_name"] for r in runs] == ["nightly", "nightly"] and all(r["registered"] == 1 for r in runs)
     assert runs[0]["auc"] >= 0.95 and PipelineModel.load(f"{scratch}/model") is not None
+
+
+def test_typed_csv_skips_comments_and_nulls_bad_values(spark, scratch):
+    from txlab.sources.files import read_typed_csv
+
+    _write(f"{scratch}/typed/a.csv", "#field,other\n1,x\n2\nabc,y\n3000000000,z\n")
+    rows = [tuple(r) for r in read_typed_csv(spark, f"{scratch}/typed", "field INT, other STRING").collect()]
+    assert len(rows) == 4 and set(rows) == {(1, "x"), (2, None), (None, "y"), (None, "z")}
