@@ -158,3 +158,15 @@ def test_score_drift_by_day_covers_every_test_row(spark, sf001):
 )
 def test_table_jobs_match_sql(spark, tables, query, sql):
     check_against_sql(query(spark, tables), tables, sql)
+
+
+def test_positions_are_gap_free_with_repeated_keys(spark):
+    from txlab.operators.sampling import with_positions
+
+    # made-up rows: repeated keys, a NULL key and identical rows
+    rows = [("a", 1), ("a", 2), ("a", 2), ("b", 1), (None, 3), (None, 3)]
+    df = spark.createDataFrame(rows, "k STRING, v INT")
+    first = sorted(r["position"] for r in with_positions(df, "k").collect())
+    assert first == list(range(len(rows)))
+    again = with_positions(df.repartition(3), "k").select("k", "v", "position")
+    assert with_positions(df, "k").select("k", "v", "position").exceptAll(again).count() == 0
