@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 
 from txlab.llm.shingles import WordHashes, shingle_set
 from txlab.llm.text import fold
-from txlab.sources import table
+from txlab.sources import fresh_dir, table
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 PUNCTUATION = b"\"'`(),;:#*$%&|<>[]{}-_"
@@ -29,21 +29,24 @@ def sentence_words(sentence: str) -> set[bytes]:
 
 @dataclass
 class SentenceModel:
-    """A sentence is offensive with probability sigmoid(bias + the weights of its words)."""
+    """A sentence is offensive with probability sigmoid(bias + the weights of its words' features)."""
 
     bias: float
-    weights: dict[int, float]  # by hashed word
+    weights: dict[int, float]
 
 
-def feature(word: bytes) -> int:
-    return xxhash.xxh32_intdigest(word) % FEATURES
+def features(word: bytes) -> list[int]:
+    """A word's hashed features: itself and how it begins, as insults come in many forms."""
+    parts = [word + b" ", *(word[:k] for k in range(4, min(len(word), 8) + 1))]
+    return [xxhash.xxh32_intdigest(part) % FEATURES for part in parts]
 
 
 def labelled_bags(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` labelled documents as bags of sentences: label, key, words, sentence.
+    """Up to ``most`` labelled documents as bags of sentences.
 
-    ``words`` are hashed words and ``sentence`` the number of the sentence each stands in.
-    The choice is by a hash of doc_id.  ``key`` is alike for most near copies of a text.
+    Returns label, n_sentences, words (hashed features) and sentence (the number of the
+    sentence that each stands in).  The choice is by a hash of doc_id.  Of near copies
+    mostly one is returned, lest one label count many times.
     """
     chosen = (
         labels.where("label is not null and doc_id is not null")
@@ -52,46 +55,64 @@ def labelled_bags(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         .orderBy(F.xxhash64("doc_id"))
         .limit(most)
     )
-    schema = "label int, key binary, words array<int>, sentence array<int>"
+    names = ["label", "key", "n_sentences", "words", "sentence"]
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            keys, words, places = [], [], []
-            for text in batch.column("text").to_pylist():
-                shingles, digest = shingle_set(text, hashes)
-                keys.append(shingles[:1].tobytes() or digest)
-                found = [(feature(w), k) for k, s in enumerate(SENTENCE.findall(text or "")) for w in sentence_words(s)]
-                words.append([w for w, _ in found]), places.append([k for _, k in found])
-            arrays = [batch.column("label").cast(pa.int32()), pa.array(keys, pa.binary())]
-            arrays += [pa.array(x, pa.list_(pa.int32())) for x in (words, places)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["label", "key", "words", "sentence"])
+            for label, text in zip(batch.column("label").to_pylist(), batch.column("text")):
+                shingles, digest = shingle_set(text.as_py(), hashes)
+                sentences = SENTENCE.findall(text.as_py() or "")
+                found = [(f, k) for k, s in enumerate(sentences) for w in sentence_words(s) for f in features(w)]
+                lists = [pa.array([[x[i] for x in found]], pa.list_(pa.int32())) for i in (0, 1)]
+                row = [pa.array([label], pa.int32()), pa.array([shingles[:1].tobytes() or digest], pa.binary())]
+                yield pa.RecordBatch.from_arrays([*row, pa.array([len(sentences)], pa.int32()), *lists], names=names)
 
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text").mapInArrow(bags, schema)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
+    found = texts.mapInArrow(bags, "label int, key binary, n_sentences int, words array<int>, sentence array<int>")
+    return found.dropDuplicates(["key"]).drop("key")
 
 
-def fit_sentences(bags: pa.Table, steps: int = 200, least_docs: int = 10, l1: float = 3e-4) -> SentenceModel:
-    """Fit sentence probabilities so that their noisy-or matches the document labels.
+def telling_features(bags: DataFrame, least_docs: int = 10, deviations: float = 4.0) -> np.ndarray:
+    """Features that toxic documents have at least twice as often as documents in general, beyond chance."""
+    rate = bags.agg(F.avg("label")).first()[0] or 0.0
+    n, toxic = F.count("*"), F.sum("label")
+    beyond = toxic - n * rate > deviations * F.sqrt(n * rate * (1 - rate))
+    counts = bags.select("label", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    rows = counts.agg(((n >= least_docs) & beyond & (toxic >= 2 * n * rate)).alias("telling")).where("telling")
+    return np.sort(rows.select("word").toArrow()["word"].to_numpy())  # at most FEATURES numbers
+
+
+def fit_sentences(bags: DataFrame, steps: int = 200, l1: float = 3e-4) -> SentenceModel:
+    """Fit sentence probabilities so that their noisy-or matches the labels of ``labelled_bags``.
 
     A document is toxic unless each of its sentences is harmless: p = 1 - prod(1 - p_s).
-    Of near copies one counts, lest one label weigh as many.  Words in fewer than
-    ``least_docs`` of the remaining documents have no weight.
+    Only telling features get a weight, so little of the bags reaches the driver.
     """
-    _, first = np.unique(np.array(bags["key"].to_pylist(), object).astype("S16"), return_index=True)
-    bags = bags.take(pa.array(np.sort(first))) if len(bags) else bags
-    label = bags["label"].to_numpy()
+    path = fresh_dir(bags.sparkSession, "bags")
+    bags.write.parquet(path)
+    bags = bags.sparkSession.read.schema(bags.schema).parquet(path)
+    known, names = telling_features(bags), bags.columns
+
+    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, places = [], []
+            for word, place in zip(batch.column("words"), batch.column("sentence")):
+                kept = np.isin(word.values.to_numpy(), known)
+                words.append(word.values.to_numpy()[kept]), places.append(place.values.to_numpy()[kept])
+            lists = [pa.array(x, pa.list_(pa.int32())) for x in (words, places)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], names=names)
+
+    rows = bags.mapInArrow(telling, bags.schema).toArrow().combine_chunks()
+    label = rows["label"].to_numpy()
     if not label.any() or label.all():  # nothing to tell apart
         return SentenceModel(20.0 if len(label) and label.all() else -20.0, {})
-    sizes = bags["words"].combine_chunks().value_lengths().to_numpy()
-    word = bags["words"].combine_chunks().flatten().to_numpy()
-    place = bags["sentence"].combine_chunks().flatten().to_numpy().astype(np.int64)
-    owner = np.repeat(np.arange(len(label)), sizes)
-    in_docs = np.bincount(np.unique(owner * FEATURES + word) % FEATURES, minlength=FEATURES)
-    known = np.flatnonzero(in_docs >= least_docs)
-    sentences, sentence = np.unique(owner * (place.max() + 1) + place, return_inverse=True)
-    doc = sentences // (place.max() + 1)
-    used = in_docs[word] >= least_docs
-    word, sentence = np.searchsorted(known, word[used]), sentence[used]
+    sentences = rows["n_sentences"].to_numpy().astype(np.int64)
+    doc = np.repeat(np.arange(len(label)), sentences)
+    lists = rows["words"].combine_chunks()
+    word = np.searchsorted(known, lists.flatten().to_numpy())
+    first = np.repeat(np.cumsum(sentences) - sentences, lists.value_lengths().to_numpy())
+    sentence = first + rows["sentence"].combine_chunks().flatten().to_numpy()
 
     theta = np.zeros(len(known) + 1)
     theta[-1] = -6.0  # at first even a long document is probably harmless
@@ -119,7 +140,7 @@ class WordWeights(dict):
     def __missing__(self, word: bytes) -> float:
         if len(self) >= self.most:
             self.clear()
-        self[word] = weight = self.model.weights.get(feature(word), 0.0)
+        self[word] = weight = sum(self.model.weights.get(f, 0.0) for f in features(word))
         return weight
 
 
@@ -161,7 +182,7 @@ def document_toxicity(spark: SparkSession, folder: str, most_labelled: int = 10_
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     held_out = fold(F.col("doc_id"), 5) == 0
     taught = labels.where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    model = fit_sentences(labelled_bags(docs, taught, most_labelled).toArrow())
+    model = fit_sentences(labelled_bags(docs, taught, most_labelled))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"
     )
