@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,28 +17,45 @@ from tokenizers import Tokenizer
 
 from txlab.sources import fresh_dir, table
 
+STOP = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s)")
+
 
 class WordIds(dict):
-    """Token ids of words as packed little-endian 32-bit numbers, remembered for words met often.
+    """Token ids of words as packed little-endian 32-bit numbers, remembered between texts.
 
-    For tokenizers that drop white space and never merge across it, so that a text's ids
-    are those of its words.
+    For tokenizers that ignore case, drop white space and merge neither across it nor across
+    the end of a word's letters, so that a text's ids are those of its words.  New words are
+    encoded together, as a call costs more than a word.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 500_000, longest: int = 64):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.most, self.longest = most, longest
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= self.longest:
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def of_text(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+    def __init__(self, tokenizer_json: str, most: int = 500_000):
+        self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
+
+    def of_texts(self, texts: list[str | None]) -> list[bytes]:
+        texts = [self._words((text or "").encode()) for text in texts]
+        words = set().union(*texts)
+        if len(self) + len(words) > self.most:
+            self.clear()
+        new = [word for word in words if word not in self]
+        for at in range(0, len(new), 10_000):
+            self._learn(new[at : at + 10_000])
+        return [b"".join(map(self.__getitem__, text)) for text in texts]
+
+    @staticmethod
+    def _words(text: bytes) -> list[bytes]:
+        """Words that recur as often as can be: lower-cased, a full stop or comma at the end by itself."""
+        if b"<|" not in text:  # else it may hold a special token, which is one in lower case only
+            text = text.lower()
+        return STOP.sub(rb" \1", text).split()
+
+    def _learn(self, new: list[bytes]) -> None:
+        words = [word.decode() for word in new]
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ends = np.cumsum([len(word) + 1 for word in words])
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+        cuts = [0, *(4 * np.searchsorted(starts, ends)).tolist()]
+        ids = np.array(found.ids, "<u4").tobytes()
+        self.update(zip(new, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: int) -> DataFrame:
@@ -62,10 +80,10 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: int)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, task, seen = WordIds(tokenizer_json), TaskContext.get().partitionId(), [0] * (length + 1)
-        for batch in batches:
+        for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
             row, piece, start, size, ids, rank = [], [], [], [], [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                whole = ids_of.of_text(text) + end
+            for i, whole in enumerate(ids_of.of_texts(batch.column("text").to_pylist())):
+                whole += end
                 for k, at in enumerate(range(0, len(whole), 4 * length)):
                     part = whole[at : at + 4 * length]
                     n = len(part) // 4
