@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,12 +35,17 @@ class WordIds(dict):
     def of_texts(self, texts: list[str | None]) -> list[bytes]:
         texts = [self._words((text or "").encode()) for text in texts]
         words = set().union(*texts)
-        if len(self) + len(words) > self.most:
-            self.clear()
+        if len(self) > self.most:  # the words met first are mostly the frequent ones
+            for word in list(self)[self.most // 2 :]:
+                del self[word]
         new = [word for word in words if word not in self]
         for at in range(0, len(new), 10_000):
             self._learn(new[at : at + 10_000])
-        return [b"".join(map(self.__getitem__, text)) for text in texts]
+        ids = [b"".join(map(self.__getitem__, text)) for text in texts]
+        for word in new:
+            if len(word) > 64:
+                del self[word]
+        return ids
 
     @staticmethod
     def _words(text: bytes) -> list[bytes]:
@@ -58,6 +64,12 @@ class WordIds(dict):
         self.update(zip(new, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """One memory of words per worker process, so that its later tasks start with it."""
+    return WordIds(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: int) -> DataFrame:
     """``docs(doc_id, text)`` as pieces of at most ``length`` tokens; a document's ids end with ``end_id``.
 
@@ -79,7 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: int)
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, task, seen = WordIds(tokenizer_json), TaskContext.get().partitionId(), [0] * (length + 1)
+        ids_of, task, seen = word_ids(tokenizer_json), TaskContext.get().partitionId(), [0] * (length + 1)
         for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
             row, piece, start, size, ids, rank = [], [], [], [], [], []
             for i, whole in enumerate(ids_of.of_texts(batch.column("text").to_pylist())):
