@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlab.llm.text import words
+from txlab.llm.text import computed_once, words
 from txlab.sources import fresh_dir, table
 
 SYMBOLS = "#*$%&|<>"
@@ -57,7 +57,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"),
     )
-    return out.withColumn("m", measures).drop("_words", "_lines", "_windows", "_sorted", "_at")
+    return computed_once(out.withColumn("m", measures).drop("_words", "_lines", "_windows", "_sorted", "_at"))
 
 
 def rule_failures(m: Column, min_words: int = 50, max_repeat_pct: int = 50) -> dict[str, Column]:
@@ -107,20 +107,19 @@ def host_verdicts(docs: DataFrame, strict_rate: float = 0.5) -> DataFrame:
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The beta distribution whose mean and variance match the hosts' failure rates.
 
-    Binomial noise is taken off the variance.  Between one and 10,000 imagined documents
+    Hosts weigh by their documents, and binomial noise is taken off the variance.  Between one and 10,000 imagined documents
     back the prior, also where hosts don't differ or there is only one.
     """
     rate = F.col("n_failed") / F.col("n_docs")
     row = hosts.agg(
         (F.sum("n_failed") / F.sum("n_docs")).alias("mean"),
-        F.avg(rate * rate).alias("square"),
-        F.avg(rate).alias("rate"),
-        F.avg(1 / F.col("n_docs")).alias("noise"),
+        (F.sum(F.col("n_docs") * rate * rate) / F.sum("n_docs")).alias("square"),
+        (F.count("*") / F.sum("n_docs")).alias("noise"),
     ).first()
     if row["mean"] is None:
         return 1.0, 1.0
     mean = min(max(row["mean"], 1e-6), 1 - 1e-6)
-    between = row["square"] - row["rate"] ** 2 - mean * (1 - mean) * row["noise"]
+    between = row["square"] - mean**2 - mean * (1 - mean) * row["noise"]
     weight = min(max(mean * (1 - mean) / between - 1, 1.0), 1e4) if between > 0 else 1e4
     return mean * weight, (1 - mean) * weight
 

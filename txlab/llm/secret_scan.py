@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlab.llm.text import computed_once
 from txlab.sources import table
 
 #: What is reported wherever it stands: pattern, the group whose length counts, its least length.
@@ -82,7 +83,8 @@ def _linked(docs: DataFrame, scope: int) -> DataFrame:
     weak_rank = len(STRONG)
     several = F.size(F.array_distinct(F.transform("parts", lambda p: p["rank"]))) > 1
     rows = (
-        parts.where(several & F.exists("parts", lambda p: p["rank"] >= weak_rank))
+        computed_once(parts)
+        .where(several & F.exists("parts", lambda p: p["rank"] >= weak_rank))
         .select("id", "digest", F.explode("parts").alias("p"))
         .select("id", "digest", "p.*")
         .distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A run of ASCII white space, as a Java regular expression.
@@ -14,6 +14,15 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACE), "")
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """``rows`` with costly columns that later filters read but don't repeat.
+
+    Spark moves a filter below the columns it reads by writing out their expressions there,
+    once for each use.  It doesn't move one past a number that it can't compute twice.
+    """
+    return rows.withColumn("_once", F.monotonically_increasing_id()).where("_once >= 0").drop("_once")
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A stable fold number of a document: CRC-32 of its id written as text; NULL ids count as empty."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
