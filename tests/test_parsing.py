@@ -6,7 +6,8 @@ from datetime import datetime
 
 import pytest
 
-from txlab.functions.parsing import finite_double, parse_datetime, strict_int32, whole_number
+from txlab.functions.parsing import finite_double, parse_datetime, whole_number
+from txlab.plans.hourly import field_values
 
 
 def _one(spark, expr, value, schema="s STRING"):
@@ -16,7 +17,8 @@ def _one(spark, expr, value, schema="s STRING"):
 @pytest.mark.parametrize(
     "text, expected",
     [("1", 1), (" 1 ", 1), ("1.0", 1), ("1e3", 1000), ("+7", 7), ("-0012", -12), ("1.50e1", 15),
-     ("1.5", None), ("NaN", None), ("inf", None), ("1d", None), ("", None), ("x", None), ("1e-2", None),
+     ("1.5", None), ("NaN", None), ("inf", None), ("1d", None), ("", None), ("x", None), ("1e-2", None), ("1e-30", None),
+     ("1.0000000000000000001", None), ("0\r", None), ("0e-5", 0), ("120e-1", 12), ("120e-2", None), ("0.5e1", 5), (".0", 0),
      ("9223372036854775807", 9223372036854775807), ("9223372036854775808", None)],
 )
 def test_whole_number(spark, text, expected):
@@ -56,5 +58,6 @@ def test_parse_datetime(spark, text, expected):
     [("7", 7), (" 7 ", None), ("7.0", None), ("x", None), ("1d", None), ("3000000000", None), ("-12", -12),
      ("+5", 5), ("١٢", 12), ("n/a", None), ("2147483647", 2147483647)],
 )
-def test_strict_int32(spark, text, expected):
-    assert _one(spark, strict_int32, text) == expected
+def test_integer_field_of_csv_lines(spark, text, expected):
+    lines = spark.createDataFrame([(text + ",x",)], "value STRING")
+    assert field_values(lines).first()["field"] == expected

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.conftest import check_against_sql
+from txlab.operators.promotion import promotion_history
+from txlab.plans.registry import model_registry, read_registry, register_runs
+from txlab.plans.runs import RUN_SCHEMA
 from txlab.operators.sampling import holdout, sample_exact, shuffle_with_ids
 from txlab.plans import training as tr
 
@@ -125,17 +130,40 @@ def test_tuning_laws(spark, sf001):
 def test_retrain_logs_saves_and_promotes(spark, sf001, scratch):
     card = tr._card(spark, sf001)
     # Made-up earlier runs: one weak, one unbeatable, in different experiments.
-    earlier = spark.createDataFrame(
-        [("a" * 32, "fraud_detection", 0.5, 1), ("b" * 32, "other", 1.0, 1)],
-        "run_id STRING, experiment STRING, auc DOUBLE, registered INT",
-    )
-    out = tr.retrain(card, earlier, "fraud_detection", f"{scratch}/model", f"{scratch}/runs", model_type="lr").first()
+    when = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    earlier = [("a" * 32, "fraud_detection", "weak", when, 9, 0.5, 0.5, 0.5, None, None, "x", 1),
+               ("b" * 32, "other", "perfect", when, 9, 1.0, 1.0, 1.0, None, None, "y", 1)]
+    runs, registry = f"{scratch}/runs", f"{scratch}/registry"
+    spark.createDataFrame(earlier, RUN_SCHEMA).write.parquet(runs)
+    register_runs(spark.read.parquet(runs), f"{registry}/versions")
+    out = tr.retrain(card, "fraud_detection", f"{scratch}/model", runs, registry, model_type="lr").first()
     assert out["alias"] == "champion" and out["auc"] >= 0.95
-    out2 = tr.retrain(card, earlier, "other", f"{scratch}/model", f"{scratch}/runs", model_type="lr").first()
-    assert out2["alias"] == "challenger"
-    runs = spark.read.parquet(f"{scratch}/runs")
-    assert runs.count() == 2 and set(r["experiment"] for r in runs.collect()) == {"fraud_detection", "other"}
+    assert tr.retrain(card, "other", f"{scratch}/model", runs, registry, model_type="lr").first()["alias"] == "challenger"
+    assert tr.retrain(card, "fraud_detection", f"{scratch}/model", runs, model_type="lr").first()["alias"] is None
+    logged = spark.read.parquet(runs)
+    assert logged.count() == 5 and logged.where("registered = 1").count() == 4
+    # A replay over the runs table tells the same story as the stored registry.
+    replay = promotion_history(logged).select("model_name", "version", "run_id", "alias")
+    stored = spark.read.parquet(f"{registry}/versions/version=000003").select("model_name", "version", "run_id", "took")
+    assert sorted(map(tuple, replay.collect())) == sorted(map(tuple, stored.collect()))
     assert PipelineModel.load(f"{scratch}/model") is not None
+    champion = tr.load_champion(spark, registry, "fraud_detection")
+    assert tr.score(champion, tr.prepared(card)[1]).count() == out["test_rows"]
+
+
+def test_registry_continues_from_its_stored_versions(spark, tables, scratch):
+    by_day = model_registry(spark, tables)
+    register_runs(spark.read.parquet(f"{tables}/model_runs.parquet"), f"{scratch}/once")
+    assert sorted(map(str, by_day.collect())) == sorted(map(str, read_registry(spark, f"{scratch}/once").collect()))
+    register_runs(spark.read.parquet(f"{tables}/model_runs.parquet"), f"{scratch}/once")
+    assert sorted(map(str, by_day.collect())) == sorted(map(str, read_registry(spark, f"{scratch}/once").collect()))
+
+
+def test_calibration_deciles(spark, sf001):
+    rows = tr.score_calibration(spark, sf001).orderBy("decile").collect()
+    assert sum(r["rows"] for r in rows) == tr.fit_forest_default(spark, sf001).first()["test_rows"]
+    means = [r["mean_probability"] for r in rows]
+    assert means == sorted(set(means)) and rows[-1]["decile"] <= 10
 
 
 def test_score_drift_by_day_covers_every_test_row(spark, sf001):

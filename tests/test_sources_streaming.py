@@ -8,7 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from txlab.plans import hourly
-from txlab.sources.files import read_lines, read_positional_csv
+from txlab.sources.files import read_lines, read_positional_csv, stack_by_header
+from txlab.sources.versions import write_version
 from txlab.sources.versions import latest_version, read_latest, write_version
 from txlab.streaming import jobs
 from txlab.streaming.sources import field_file_stream, line_stream
@@ -93,14 +94,51 @@ def test_push_online_keeps_newest_whatever_the_order(spark, scratch):
     assert abs(got[2] - 0.5) < 1e-6
 
 
-def test_push_offline_appends_each_event_once(spark, scratch):
-    land, hist, ckpt = f"{scratch}/land", f"{scratch}/hist", f"{scratch}/ckpt"
-    spark.createDataFrame([(1, _t(1), _t(1), 0.1, 0.1, 1)], PUSH).write.parquet(f"{land}/a")
-    jobs.push_offline(spark.readStream.schema(PUSH).parquet(f"{land}/*"), hist, ckpt).awaitTermination()
-    jobs.push_offline(spark.readStream.schema(PUSH).parquet(f"{land}/*"), hist, ckpt).awaitTermination()
-    spark.createDataFrame([(1, _t(1), _t(1), 0.1, 0.1, 1)], PUSH).write.parquet(f"{land}/b")
-    jobs.push_offline(spark.readStream.schema(PUSH).parquet(f"{land}/*"), hist, ckpt).awaitTermination()
-    assert spark.read.parquet(hist).count() == 2
+def test_pushes_leave_the_existing_history_readable(spark, scratch):
+    land, hist, ckpt, online = f"{scratch}/land", f"{scratch}/hist", f"{scratch}/ckpt", f"{scratch}/online"
+    old = spark.createDataFrame([(i, _t(1), _t(1), 0.5, 0.5, i) for i in range(50)], PUSH)
+    old.write.parquet(hist)
+    spark.createDataFrame([(1, _t(2), _t(2), 0.1, 0.1, 1)], PUSH).write.parquet(f"{land}/a")
+    events = lambda: spark.readStream.schema(PUSH).parquet(f"{land}/*")
+    jobs.push_offline(events(), hist, ckpt).awaitTermination()
+    jobs.push_offline(events(), hist, ckpt).awaitTermination()  # a restart without news
+    spark.createDataFrame([(1, _t(2), _t(2), 0.1, 0.1, 1)], PUSH).write.parquet(f"{land}/b")
+    jobs.push_offline(events(), hist, ckpt).awaitTermination()
+    assert jobs.read_history(spark, hist).count() == 52
+    assert spark.read.parquet(hist).count() == 50  # a reader that doesn't know of pushes loses nothing
+
+    # The same events to both stores; running every batch again from the start changes nothing.
+    write_version(old, online, 1)
+    for checkpoint in (f"{scratch}/both", f"{scratch}/again"):
+        jobs.push_to_both(events(), online, f"{scratch}/hist2", checkpoint).awaitTermination()
+        assert jobs.read_history(spark, f"{scratch}/hist2").count() == 2
+        newest = {r["driver_id"]: r["avg_daily_trips"] for r in jobs.latest_online(spark, online).collect()}
+        assert len(newest) == 50 and newest[1] == 1
+
+
+def test_line_numbers_in_a_file_of_many_splits(spark, scratch):
+    text = "".join(f"line {i}" + ("\r\n", "\n", "\r")[i % 3] for i in range(1, 5001))
+    _write(f"{scratch}/many/sub/a.txt", text)
+    _write(f"{scratch}/many/b.txt", "only\n\nlast")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        rows = read_lines(spark, f"{scratch}/many", line_numbers=True).collect()
+        plain = read_lines(spark, f"{scratch}/many").count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == plain == 5003
+    assert all(r["value"] == f"line {r['line_no']}" for r in rows if r["file"].endswith("a.txt"))
+    assert {(r["line_no"], r["value"]) for r in rows if r["file"].endswith("b.txt")} == {(1, "only"), (2, ""), (3, "last")}
+
+
+def test_files_are_stacked_by_their_own_headers(spark):
+    lines = [("a", 1, " \t"), ("a", 2, "id\tnote\tid"), ("a", 4, '1\t "x" #\t9'), ("a", 3, ""), ("a", 5, "2"),
+             ("b", 1, "note\tother\tid"), ("b", 2, "y\tz\t3\textra"), ("b", 3, "\t\t4"), ("c", 1, "id")]
+    rows = stack_by_header(spark.createDataFrame(lines, "file STRING, line_no INT, value STRING"), ["id", "note", "gone"])
+    assert sorted(map(tuple, rows.collect()), key=str) == [
+        ("a", "1", ' "x" #', None), ("a", "2", None, None), ("b", "3", "y", None), ("b", "4", None, None)
+    ]
 
 
 def test_clean_lines_stream_writes_each_line_once(spark, scratch):

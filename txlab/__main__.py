@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--model-type", default="rf", choices=["rf", "lr"])
     a.add_argument("--experiment-name", default="fraud_detection")
     a.add_argument("--auto-register", action="store_true")
+    a.add_argument("--registry", help="model registry folder (default: the runs table's path with -registry)")
     a.add_argument("--run-name")
     return p
 
@@ -115,18 +116,15 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "retrain":
         from txlab.plans import training
         from txlab.sources.files import read_inferred_csv
-        from txlab.sources.storage import path_exists
 
-        df = read_inferred_csv(spark, args.input)
-        earlier = spark.read.parquet(args.runs) if path_exists(spark, args.runs) else None
+        registry = args.registry or f"{args.runs.rstrip('/')}-registry"
         training.retrain(
-            df,
-            earlier,
+            read_inferred_csv(spark, args.input),
             args.experiment_name,
             model_path=args.output,
             runs_path=args.runs,
             run_name=args.run_name,
-            register=args.auto_register,
+            registry=registry if args.auto_register else None,
             model_type=args.model_type,
         ).show(truncate=False)
     return 0

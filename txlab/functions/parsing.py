@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed decimal number with optional fraction and exponent.
-NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # year-month-day hour:minute:second, one or two digits for all but the year.
-DATETIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+DATETIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _text(c: Column | str) -> Column:
@@ -25,14 +25,18 @@ def whole_number(c: Column | str, dtype: str = "bigint") -> Column:
     """Parse a whole number written in decimal notation.
 
     ``1``, `` 1 ``, ``1.0``, ``+1``, ``1e3`` and ``1.5e1`` are accepted;
-    ``1.5``, ``NaN``, ``inf``, ``1d``, ``x``, empty text and values outside
-    ``dtype`` give NULL.  The text is read as an exact decimal with 18
-    fraction digits, so only fractions finer than 1e-18 are rounded before
-    the whole-number test.
+    ``1.5``, ``1e-30``, ``NaN``, ``inf``, ``1d``, ``x``, empty text and values
+    outside ``dtype`` give NULL.  Whether a value is whole is read off its digits,
+    so nothing is rounded first.
     """
     s = _text(c)
-    d = s.try_cast("decimal(38,18)")
-    return F.when(s.rlike(NUMBER) & (d == F.floor(d)), d.try_cast(dtype))
+    exponent = F.coalesce(F.nullif(F.regexp_extract(s, r"[eE]([+-]?[0-9]+)\z", 1), F.lit("")), F.lit("0")).try_cast("int")
+    fraction = F.regexp_extract(s, r"\.([0-9]*?)0*(?:[eE]|\z)", 1)
+    zeros = F.length(F.regexp_extract(s, r"(0*)(?:\.0*)?(?:[eE]|\z)", 1))
+    whole = F.when(fraction != "", exponent >= F.length(fraction)).otherwise(exponent >= -zeros)
+    zero = s.rlike(r"^[+-]?[0.]+(?:[eE]|\z)")
+    other = F.when(s.rlike(NUMBER) & (zero | whole), s.try_cast("decimal(38,18)").try_cast(dtype))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast(dtype)).otherwise(other)
 
 
 def finite_double(c: Column | str) -> Column:
@@ -55,15 +59,3 @@ def parse_datetime(c: Column | str) -> Column:
     return F.when(
         ok, F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"))
     )
-
-
-def strict_int32(c: Column | str) -> Column:
-    """An optional sign followed by decimal digits (any script), as a 32-bit int.
-
-    No spaces, fractions or exponents; out-of-range values are NULL.
-    """
-    s = F.col(c) if isinstance(c, str) else c
-    # Java's Integer.parseInt reads digits of every script and checks the range.
-    parsed = F.call_function("try_reflect", F.lit("java.lang.Integer"), F.lit("parseInt"), s)
-    return F.when(s.rlike(r"^[+-]?\p{Nd}+$"), parsed).cast("int")
-

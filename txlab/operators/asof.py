@@ -2,7 +2,8 @@
 
 Each spine row ``(keys, t)`` receives the features of the newest history row
 with equal keys and an event time in ``[t - ttl, t]``.  "Newest" is the
-greatest ``(event time, created, features...)`` with NULL lowest.  All
+greatest ``(event time, created, other columns...)`` with NULL lowest, whichever
+features are asked for.  All
 features come from that one row; a NULL there is never filled from an older
 row.  Spine rows with a NULL key or time never match.  Every spine row comes
 out exactly once, repeats included, with its columns unchanged.
@@ -124,7 +125,7 @@ def point_in_time_join_many(
     for s, row in zip(sources, rows):
         payload = [F.col(s.timestamp).alias(_TS)]
         payload.append((F.col(s.created) if s.created else F.lit(None).cast("timestamp")).alias(_CREATED))
-        payload += [F.col(src) for src in s.features]
+        payload += [F.col(c) for c in s.history.columns if c not in {*keys, s.timestamp, s.created}]
         hists.append(
             s.history.where(_all_not_null([*keys, s.timestamp])).select(
                 *[F.col(k).cast(key_types[k]).alias(k) for k in keys],
@@ -181,9 +182,11 @@ def point_in_time_join_many(
     for i, s in enumerate(sources):
         winner = F.coalesce(F.col(f"{_IN}{i}"), F.col(f"{_CARRY}{i}"))
         if s.ttl is not None:
-            winner = F.when(winner[_TS] >= F.col(spine_ts) - F.lit(s.ttl), winner)
+            age = F.unix_micros(spine_ts) - F.unix_micros(winner[_TS])  # a day is 24 hours in any time zone
+            winner = F.when(age <= s.ttl // timedelta(microseconds=1), winner)
         types = {f.name: f.dataType for f in s.history.schema.fields}
-        cols += [winner[src].alias(dst) for src, dst in s.features.items()]
+        inner = {s.timestamp: _TS, s.created: _CREATED}
+        cols += [winner[inner.get(src, src)].alias(dst) for src, dst in s.features.items()]
         empty += [F.lit(None).cast(types[src]).alias(dst) for src, dst in s.features.items()]
         if s.matched_flag:
             cols.append(winner.isNotNull().alias(s.matched_flag))

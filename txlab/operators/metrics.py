@@ -55,6 +55,18 @@ def _auc_from_blocks(blocks: DataFrame, by: Sequence[str], below: Column) -> Dat
     return sums.select(*by, auc.alias("auc"))
 
 
+def rows_below(per_value: DataFrame, value: str, count: str, ranges: int = 256) -> DataFrame:
+    """Add ``below``: how many rows have a smaller value, from one row per distinct value with its count."""
+    rows = per_value.withColumn("__s", F.col(value).cast("double"))
+    tagged = _score_ranges(rows, ranges)
+    totals = tagged.groupBy("__r").agg(F.sum(count).alias("__n"))  # at most ``ranges`` rows
+    before = Window.orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__r", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    inside = Window.partitionBy("__r").orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("__offset") + F.coalesce(F.sum(count).over(inside), F.lit(0))
+    return tagged.join(offsets, "__r").withColumn("below", below).drop("__r", "__s", "__offset")
+
+
 def roc_auc(df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = (), ranges: int = 256) -> DataFrame:
     """Exact area under the ROC curve, per ``by`` group.
 

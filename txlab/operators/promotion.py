@@ -49,13 +49,3 @@ def current_aliases(runs: DataFrame, metric: str = "auc") -> DataFrame:
         F.max_by(F.struct("version", "run_id", "finished_at", "auc", "accuracy", "f1"), F.col("version")).alias("__r")
     )
     return best.select("model_name", "alias", *[F.col(f"__r.{c}").alias(c) for c in ["version", "run_id", "finished_at", "auc", "accuracy", "f1"]])
-
-
-def alias_for(new_metric: float, earlier: DataFrame, experiment: str, metric: str = "auc") -> DataFrame:
-    """``champion`` if ``new_metric`` beats every earlier registered run of ``experiment``."""
-    best = registered_runs(earlier, metric).where(F.col("experiment") == experiment).agg(F.max(metric).alias("__best"))
-    return best.select(
-        F.when(F.col("__best").isNull() | (F.lit(new_metric) > F.col("__best")), "champion")
-        .otherwise("challenger")
-        .alias("alias")
-    )

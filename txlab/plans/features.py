@@ -317,7 +317,7 @@ def on_demand_user_function(spark: SparkSession, folder: str) -> DataFrame:
 def feature_history_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, repeated rows, drivers, missing values, time range and late rows of the history."""
     stats = table(spark, folder, "driver_stats").select(*HISTORY_COLUMNS)
-    late = F.col("created") > F.col("event_timestamp") + F.expr("INTERVAL 1 DAY")
+    late = F.unix_micros("created") - F.unix_micros("event_timestamp") > 86_400_000_000
     return stats.agg(
         F.count(F.lit(1)).alias("rows"),
         (F.count(F.lit(1)) - F.count_distinct(F.struct(*HISTORY_COLUMNS))).alias("duplicates"),

@@ -1,8 +1,8 @@
 """The hourly sum job: headerless one-field CSV files -> one-row Parquet total.
 
-A line's field is its text before the first comma.  It counts only as a
-plain 32-bit integer: an optional sign and decimal digits of any script, no
-spaces.  Comment lines (first character ``#``) and empty lines are skipped.
+The files are read with a fixed schema of one 32-bit integer column, so a line
+counts by its text before the first comma and only if that is a plain integer.
+Comment lines (first character ``#``) and empty lines are skipped.
 """
 
 from __future__ import annotations
@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlab.functions.parsing import strict_int32
-from txlab.sources.files import table
+from txlab.sources.files import read_typed_csv, table
 from txlab.sources.storage import fresh_dir
 
+FIELD_SCHEMA = "field INT"
+
 
 def field_values(lines: DataFrame, col: str = "value") -> DataFrame:
-    """``field`` of every data line (comments and empty lines skipped)."""
+    """``field`` of every data line of a table of lines, read as the files are."""
     v = F.col(col)
     data = lines.where(v.isNotNull() & (v != "") & ~v.startswith("#"))
-    return data.select(strict_int32(F.substring_index(v, ",", 1)).alias("field"))
+    return data.select(F.from_csv(v, F.lit(FIELD_SCHEMA), {"quote": ""}).field.alias("field"))
 
 
 def column_sum(df: DataFrame, col: str = "field") -> DataFrame:
@@ -27,24 +28,9 @@ def column_sum(df: DataFrame, col: str = "field") -> DataFrame:
     return df.agg(F.sum(F.col(col).cast("bigint")).alias("result"))
 
 
-def read_field_files(spark: SparkSession, source: str) -> DataFrame:
-    """Every file of ``source`` (sub-folders included) as one text column, comment lines skipped."""
-    return (
-        spark.read.schema("value STRING")
-        .option("recursiveFileLookup", True)
-        .option("header", False)
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("comment", "#")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(source)
-    )
-
-
 def sum_job(spark: SparkSession, source: str, output: str) -> None:
     """Sum the field of every CSV file in ``source``; overwrite a one-row Parquet table."""
-    column_sum(field_values(read_field_files(spark, source))).coalesce(1).write.mode("overwrite").parquet(output)
+    column_sum(read_typed_csv(spark, source, FIELD_SCHEMA)).coalesce(1).write.mode("overwrite").parquet(output)
 
 
 def hourly_sum(spark: SparkSession, folder: str) -> DataFrame:

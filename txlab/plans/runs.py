@@ -19,6 +19,31 @@ from txlab.operators.promotion import promotion_history as history
 from txlab.sources.files import table
 
 RUN_COLUMNS = ["run_id", "experiment", "run_name", "finished_at", "rows", "auc", "accuracy", "f1"]
+RUN_SCHEMA = (
+    "run_id STRING, experiment STRING, run_name STRING, finished_at TIMESTAMP, rows BIGINT, auc DOUBLE, accuracy DOUBLE,"
+    " f1 DOUBLE, best_num_trees INT, best_max_depth INT, model_path STRING, registered INT"
+)
+
+
+def log_run(
+    quality: DataFrame,
+    experiment: str,
+    run_name: str,
+    runs_path: str,
+    num_trees: int | None = None,
+    max_depth: int | None = None,
+    model_path: str | None = None,
+    registered: bool = False,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Append a run with its parameters and its one-row ``quality`` to the runs table; returns the logged row."""
+    spark, run_id = quality.sparkSession, run_id or uuid.uuid4().hex
+    q = quality.first()
+    finished = datetime.now(timezone.utc)
+    row = (run_id, experiment, run_name, finished, q["rows"], q["auc"], q["accuracy"], q["f1"])
+    row += (num_trees, max_depth, model_path, int(registered))
+    spark.createDataFrame([row], RUN_SCHEMA).write.mode("append").parquet(runs_path)
+    return spark.read.schema(RUN_SCHEMA).parquet(runs_path).where(F.col("run_id") == run_id)
 
 
 def record_run(
@@ -29,24 +54,14 @@ def record_run(
     score: str = "score",
     prediction: str = "prediction",
     label: str = "label",
+    **parameters,
 ) -> DataFrame:
-    """Evaluate predictions, append the run to the runs table and return the logged row."""
-    run_id = uuid.uuid4().hex
-    finished = datetime.now(timezone.utc)
+    """Evaluate predictions, append the run to the runs table and return the logged row.
+
+    ``parameters`` are those of :func:`log_run`.
+    """
     quality = evaluate(predictions, score, prediction, label)
-    run = quality.select(
-        F.lit(run_id).alias("run_id"),
-        F.lit(experiment).alias("experiment"),
-        F.lit(run_name).alias("run_name"),
-        F.lit(finished).cast("timestamp").alias("finished_at"),
-        "rows",
-        "auc",
-        "accuracy",
-        "f1",
-    )
-    run.write.mode("append").parquet(runs_path)
-    spark = predictions.sparkSession
-    return spark.read.parquet(runs_path).where(F.col("run_id") == run_id).select(*RUN_COLUMNS)
+    return log_run(quality, experiment, run_name, runs_path, **parameters).select(*RUN_COLUMNS)
 
 
 def promotion_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txlab.operators.metrics import evaluate, roc_auc
+from txlab.operators.metrics import evaluate, roc_auc, rows_below
 from txlab.operators.profile import class_balance as balance, null_profile as nulls
-from txlab.operators.promotion import alias_for
 from txlab.operators.sampling import fold_of, sample_exact, shuffle_with_ids, split_side
+from txlab.plans.registry import champion_path, register_runs
+from txlab.plans.runs import log_run
 from txlab.sources.files import read_inferred_csv, table, write_csv
 from txlab.sources.storage import fresh_dir
+from txlab.sources.versions import read_latest
 
 LABEL = "fraud"
 KEY = "transaction_id"
@@ -353,22 +355,21 @@ def score_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def retrain(
     df: DataFrame,
-    earlier_runs: DataFrame | None,
     experiment: str,
     model_path: str,
     runs_path: str,
+    registry: str | None = None,
     run_name: str | None = None,
-    register: bool = True,
     model_type: str = "rf",
 ) -> DataFrame:
     """Scheduled retraining: split, check NULLs, tune, evaluate, save, log and promote.
 
     The forest is tuned over the grid by cross-validation and refitted on all
-    training rows; the logistic model is fitted as is.  The model overwrites
-    ``model_path``; the run is appended to the Parquet runs table at
-    ``runs_path``; with ``register`` the run becomes champion when its AUC
-    beats every earlier registered run of the experiment.  Returns the run's
-    summary row.
+    training rows; the logistic model is fitted as is.  The newest model always
+    overwrites ``model_path``; the run is appended to the Parquet runs table at
+    ``runs_path``.  With a ``registry`` the run becomes its model's next version, with
+    a model folder of its own there, and champion when its AUC beats every earlier
+    version's.  Returns the run's summary row.
     """
     spark = df.sparkSession
     features = feature_columns(df)
@@ -386,48 +387,61 @@ def retrain(
     n_train = train.count()
     train.unpersist()
     save_model(model, model_path)
-    quality = evaluate(score(model, test), "probability", "prediction", LABEL).first()
-    finished = datetime.now(timezone.utc)
+    run_id = uuid.uuid4().hex
+    kept = f"{registry}/models/{run_id}" if registry else model_path
+    if registry:
+        save_model(model, kept)
+    quality = evaluate(score(model, test), "probability", "prediction", LABEL)
+    name = run_name or f"{model_type}_{datetime.now(timezone.utc):%Y%m%d_%H%M}"
+    run = log_run(quality, experiment, name, runs_path, n, d, kept, registry is not None, run_id)
     alias = None
-    if register:
-        alias = "champion" if earlier_runs is None else alias_for(quality["auc"], earlier_runs, experiment).first()["alias"]
-    run = spark.createDataFrame(
-        [
-            (
-                uuid.uuid4().hex,
-                experiment,
-                run_name or f"{model_type}_{finished:%Y%m%d_%H%M}",
-                finished,
-                quality["auc"],
-                quality["accuracy"],
-                quality["f1"],
-                n,
-                d,
-                model_path,
-                1 if register else 0,
-            )
-        ],
-        "run_id STRING, experiment STRING, run_name STRING, finished_at TIMESTAMP, auc DOUBLE, accuracy DOUBLE,"
-        " f1 DOUBLE, best_num_trees INT, best_max_depth INT, model_path STRING, registered INT",
-    )
-    run.write.mode("append").parquet(runs_path)
-    summary = [(experiment, n_train, quality["rows"], n, d, quality["auc"], quality["accuracy"], quality["f1"], alias)]
-    return spark.createDataFrame(
-        summary,
-        "experiment STRING, train_rows BIGINT, test_rows BIGINT, best_num_trees INT, best_max_depth INT,"
-        " auc DOUBLE, accuracy DOUBLE, f1 DOUBLE, alias STRING",
+    if registry:
+        register_runs(run, f"{registry}/versions")
+        alias = read_latest(spark, f"{registry}/versions").where(F.col("run_id") == run_id).first()["took"]
+    return run.select(
+        "experiment",
+        F.lit(n_train).cast("bigint").alias("train_rows"),
+        F.col("rows").alias("test_rows"),
+        "best_num_trees",
+        "best_max_depth",
+        "auc",
+        "accuracy",
+        "f1",
+        F.lit(alias).cast("string").alias("alias"),
     )
 
 
+def load_champion(spark: SparkSession, registry: str, experiment: str) -> PipelineModel | None:
+    """The current champion of an experiment that :func:`retrain` registers."""
+    path = champion_path(spark, f"{registry}/versions", f"{experiment}_model")
+    return load_model(path) if path else None
+
+
 def retrain_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Retrain the fraud_detection model over card_tx and promote it against model_runs."""
+    """Retrain the fraud_detection model over card_tx as the next version after the runs logged so far."""
     out = fresh_dir(spark, "retrain")
-    return retrain(
-        _card(spark, folder),
-        table(spark, folder, "model_runs"),
-        "fraud_detection",
-        model_path=f"{out}/model",
-        runs_path=f"{out}/runs",
+    register_runs(table(spark, folder, "model_runs"), f"{out}/registry/versions")
+    return retrain(_card(spark, folder), "fraud_detection", f"{out}/model", f"{out}/runs", f"{out}/registry")
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per probability decile of the default forest's test rows: rows, mean probability and fraud rate.
+
+    A row's decile follows from the share of test rows with a smaller probability, so
+    equal probabilities share one.
+    """
+    train, test, features = prepared(_card(spark, folder))
+    scored = score(classifier_pipeline(features).fit(train), test)
+    per_score = scored.groupBy("probability").agg(
+        F.count("*").alias("n"), F.count_if(F.col(LABEL) == 1).alias("fraud")
+    )
+    below = rows_below(per_score, "probability", "n")
+    total = scored.agg(F.count("*")).first()[0]
+    decile = (1 + F.floor(10 * F.col("below") / total)).cast("int")
+    return below.groupBy(decile.alias("decile")).agg(
+        F.sum("n").alias("rows"),
+        (F.sum(F.col("probability") * F.col("n")) / F.sum("n")).alias("mean_probability"),
+        (F.sum("fraud") / F.sum("n")).alias("fraud_rate"),
     )
 
 

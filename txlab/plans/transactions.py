@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlab.functions.parsing import finite_double, parse_datetime, whole_number
-from txlab.sources.files import read_lines, split_fields, spread, table
+from txlab.sources.files import read_lines, split_fields, table
 from txlab.sources.storage import fresh_dir, shared_root
 
 # Field names of a transaction line, in file order.
@@ -66,7 +66,7 @@ def has_required() -> Column:
 
 def transaction_rows(lines: DataFrame) -> DataFrame:
     """Data rows of the raw files: every line but each file's first and the empty ones."""
-    return spread(lines.where((F.col("line_no") > 1) & (F.col("value") != "")))
+    return lines.where((F.col("line_no") > 1) & (F.col("value") != ""))
 
 
 def parse_fields(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,25 +30,42 @@ def _source_file() -> Column:
 def read_lines(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
     """Read text files (a file, folder or glob) as one row per line.
 
-    Columns ``file`` (the file's path) and ``value`` (the line without its
-    line break; a blank line is ``""``).  Sub-folders (daily folders, say)
-    are read too.  With ``line_numbers=True`` a 1-based
-    ``line_no`` is added; that reads each file as one record, so it suits many
-    moderate files rather than a few huge ones.  Without it, large files are
-    split across tasks.
+    Columns ``file`` (the file's path) and ``value`` (the line without its line break; a
+    blank line is ``""``).  Sub-folders (daily folders, say) are read too, and large files
+    are split across tasks.  With ``line_numbers=True`` a 1-based ``line_no`` is added:
+    lines are numbered inside each split, and a small table of the splits' line counts
+    tells how many lines stand before them.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
     if not line_numbers:
-        return reader.text(path).select(_source_file().alias("file"), F.col("value"))
-    whole = reader.text(path, wholetext=True).select(
-        _source_file().alias("file"), F.col("value").alias("text")
+        return lines.select(_source_file().alias("file"), "value")
+    numbered = lines.select(
+        _source_file().alias("file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_at"),
+        "value",
     )
-    # A trailing line break ends the last line rather than starting a new one.
-    body = F.regexp_replace(F.col("text"), r"\r?\n$", "")
-    return whole.select(
-        "file",
-        F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "value"),
-    ).select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
+    splits = numbered.groupBy("file", "_split").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file", "_split", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    line_no = (F.col("_at") + F.col("_shift") + 1).cast("int").alias("line_no")
+    return numbered.join(splits, ["file", "_split"]).select("file", line_no, "value")
+
+
+def stack_by_header(lines: DataFrame, names: Sequence[str], sep: str = "\t") -> DataFrame:
+    """Turn ``lines(file, line_no, value)`` of delimited files into one table of text columns.
+
+    The first line of a file that isn't blank names its fields; a later line's field goes
+    to the column of that name, wherever it stands in the file.  Blank lines are skipped,
+    quotes are ordinary text, and an empty or absent field is NULL.
+    """
+    data = lines.where(~F.col("value").rlike(r"^[ \t]*\z"))
+    headers = data.groupBy("file").agg(F.min(F.struct("line_no", "value")).alias("_first"))
+    headers = headers.select("file", F.col("_first.line_no").alias("_top"), F.split("_first.value", sep_pattern(sep), -1).alias("_names"))
+    rows = data.join(headers, "file").where(F.col("line_no") > F.col("_top"))
+    fields = F.split("value", sep_pattern(sep), -1)
+    place = {n: F.array_position("_names", n).cast("int") for n in names}
+    return rows.select("file", *[F.nullif(F.when(place[n] > 0, F.get(fields, place[n] - 1)), F.lit("")).alias(n) for n in names])
 
 
 def file_headers(spark: SparkSession, folder: str, glob: str = "*") -> dict[str, list[str]]:
@@ -138,12 +155,14 @@ def sep_pattern(sep: str) -> str:
 def read_typed_csv(
     spark: SparkSession, path: str, schema: str | T.StructType, comment: str = "#"
 ) -> DataFrame:
-    """Read headerless CSV with a fixed schema; comment lines are skipped.
+    """Read headerless CSV with a fixed schema, sub-folders included; comment lines are skipped.
 
-    Values that do not parse become NULL (permissive mode).
+    Values that do not parse become NULL (permissive mode); quotes are ordinary text.
     """
     return (
         spark.read.schema(schema)
+        .option("recursiveFileLookup", True)
+        .option("quote", "")
         .option("header", False)
         .option("comment", comment)
         .option("mode", "PERMISSIVE")
@@ -192,20 +211,3 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .csv(path)
     )
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input read in fewer splits than the cluster has cores.
-
-    CPU-heavy row work (parsing, typing) on a table stored as one large
-    row group would otherwise run in a single task.  Inputs that already
-    arrive in enough splits -- every large table -- are returned unchanged,
-    so no shuffle is added at scale.  The split count is read from the plan,
-    without running a job.
-    """
-    try:
-        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): leave the plan as it is
-        return df
-    return df if have >= want else df.repartition(want)

@@ -15,12 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txlab.operators.latest import newest_per_key
 from txlab.operators.profile import length_between
-from txlab.plans.hourly import column_sum, field_values
+from txlab.plans.hourly import column_sum
 from txlab.plans.transactions import FIELDS, REASONS, parse_fields, passes_rules, row_cause, type_fields
 from txlab.sources.versions import read_latest, version_path, write_version
 from txlab.streaming.batches import read_batches, write_batch
 
 FEATURE_HISTORY_COLUMNS = ["driver_id", "event_timestamp", "created", "conv_rate", "acc_rate", "avg_daily_trips"]
+FEATURE_HISTORY_SCHEMA = (
+    "driver_id BIGINT, event_timestamp TIMESTAMP, created TIMESTAMP, conv_rate FLOAT, acc_rate FLOAT,"
+    " avg_daily_trips BIGINT"
+)
 TYPED_SCHEMA = (
     "transaction_id BIGINT, tx_datetime TIMESTAMP, customer_id BIGINT, terminal_id BIGINT, tx_amount DOUBLE,"
     " tx_time_seconds BIGINT, tx_time_days INT, tx_fraud INT, tx_fraud_scenario INT"
@@ -37,14 +41,14 @@ def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 def running_sum(
     fields: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the total of the integer field of headerless CSV lines.
+    """Keep the total of the integer ``field`` of landing CSV files.
 
     The running total is Spark's own aggregation state, checkpointed with
     each batch; after every batch the one-row total is written as a new
     version of the table at ``output`` (a replayed batch rewrites the same
     version).
     """
-    total = column_sum(field_values(fields))
+    total = column_sum(fields)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_version(batch.coalesce(1), output, batch_id + 1)
@@ -66,10 +70,36 @@ def clean_lines_stream(lines: DataFrame, output: str, checkpoint: str, available
     return _start(unique.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint, available_now)
 
 
+def _append_pushes(batch: DataFrame, history: str, batch_id: int) -> None:
+    """Put a batch in a folder of its own below the history, replacing what a failed attempt left there.
+
+    The folder's name isn't of the ``key=value`` kind, so files that lie in ``history`` stay
+    visible to any reader.
+    """
+    batch.select(*FEATURE_HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{history}/pushed/batch-{batch_id:09d}")
+
+
+def read_history(spark, history: str) -> DataFrame:
+    """The whole offline history: the files in ``history`` and every pushed batch."""
+    reader = spark.read.schema(FEATURE_HISTORY_SCHEMA).option("recursiveFileLookup", True)
+    return reader.parquet(history).select(*FEATURE_HISTORY_COLUMNS)
+
+
+def _merge_online(batch: DataFrame, online_root: str, batch_id: int) -> None:
+    """Batch ``b`` reads version ``b + 1`` and writes version ``b + 2``; version 1 is the starting snapshot."""
+    spark, target = batch.sparkSession, batch_id + 2
+    previous = spark.read.parquet(version_path(online_root, target - 1)).select(*FEATURE_HISTORY_COLUMNS)
+    rows = previous.unionByName(batch.select(*FEATURE_HISTORY_COLUMNS))
+    write_version(newest_per_key(rows, ["driver_id"], ["event_timestamp", "created"]), online_root, target)
+
+
 def push_offline(events: DataFrame, history: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append pushed events to the offline history exactly once (late events kept)."""
-    rows = events.select(*FEATURE_HISTORY_COLUMNS)
-    return _start(rows.writeStream.format("parquet").outputMode("append").option("path", history), checkpoint, available_now)
+    """Append pushed events to the offline history exactly once (late events kept).
+
+    ``history`` may hold files already; read everything with :func:`read_history`.
+    """
+    push = lambda batch, batch_id: _append_pushes(batch, history, batch_id)
+    return _start(events.writeStream.foreachBatch(push), checkpoint, available_now)
 
 
 def push_online(
@@ -77,20 +107,29 @@ def push_online(
 ) -> StreamingQuery:
     """Merge every batch of pushed events into the versioned online table.
 
-    Batch ``b`` reads version ``b + 1`` and writes version ``b + 2`` (version
-    1 is the starting snapshot), so a replayed batch finds its version
-    already complete and changes nothing.  The newest row per driver wins
-    whatever the arrival order.
+    A replayed batch finds its version already complete and changes nothing.  The newest
+    row per driver wins whatever the arrival order.
     """
+    push = lambda batch, batch_id: _merge_online(batch, online_root, batch_id)
+    return _start(events.writeStream.foreachBatch(push), checkpoint, available_now)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = batch_id + 2
-        previous = spark.read.parquet(version_path(online_root, target - 1)).select(*FEATURE_HISTORY_COLUMNS)
-        rows = previous.unionByName(batch.select(*FEATURE_HISTORY_COLUMNS))
-        write_version(newest_per_key(rows, ["driver_id"], ["event_timestamp", "created"]), online_root, target)
 
-    return _start(events.writeStream.foreachBatch(merge), checkpoint, available_now)
+def push_to_both(
+    events: DataFrame, online_root: str, history: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Bring every pushed event to the online table and the offline history.
+
+    A batch counts as done only after both writes, and each write can be repeated, so a
+    stop between them leaves nothing out of step after a restart.
+    """
+
+    def push(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        _append_pushes(batch, history, batch_id)
+        _merge_online(batch, online_root, batch_id)
+        batch.unpersist()
+
+    return _start(events.writeStream.foreachBatch(push), checkpoint, available_now)
 
 
 def latest_online(spark, online_root: str) -> DataFrame:

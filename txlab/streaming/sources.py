@@ -8,38 +8,34 @@ from pyspark.sql import functions as F
 LINE_SCHEMA = "file STRING, line_no INT, value STRING"
 
 
-def line_stream(spark: SparkSession, folder: str, fmt: str = "text", max_files: int | None = None) -> DataFrame:
-    """Lines of files landing in ``folder`` as a stream of ``(file, line_no, value)``.
-
-    ``fmt="text"`` reads raw text files, each file as one record split into
-    numbered lines (so a file must fit in a task); ``fmt="parquet"`` reads
-    files that already hold line rows.
+def line_stream(
+    spark: SparkSession, folder: str, fmt: str = "text", max_files: int | None = None, line_numbers: bool = True
+) -> DataFrame:
+    """Lines of files landing in ``folder`` and its sub-folders as a stream of ``(file, line_no, value)``.
+
+    ``fmt="parquet"`` reads files that already hold line rows.  ``fmt="text"`` reads raw
+    text files; with ``line_numbers`` each file is one record split into lines, so a file
+    must fit in a task.  Without, files of any size are read in splits and ``line_no`` is NULL.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if fmt == "parquet":
         return reader.schema(LINE_SCHEMA).parquet(folder)
-    whole = reader.text(folder, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")
-    )
-    body = F.regexp_replace(F.col("text"), r"\r?\n$", "")
-    return whole.select("file", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "value")).select(
+    file = F.col("_metadata.file_path").alias("file")
+    if not line_numbers:
+        return reader.text(folder).select(file, F.lit(None).cast("int").alias("line_no"), "value")
+    whole = reader.text(folder, wholetext=True).select(file, F.col("value").alias("text"))
+    # The line breaks that the split reader knows; the last ends a line rather than starting one.
+    body = F.regexp_replace(F.col("text"), r"(\r\n|\r|\n)\z", "")
+    return whole.select("file", F.posexplode(F.split(body, r"\r\n|\r|\n", -1)).alias("pos", "value")).select(
         "file", (F.col("pos") + 1).cast("int").alias("line_no"), "value"
     )
 
 
 def field_file_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Headerless one-field CSV files landing in ``folder``, comment lines skipped."""
-    reader = (
-        spark.readStream.schema("value STRING")
-        .option("header", False)
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("comment", "#")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+    """The integer ``field`` of headerless CSV files landing in ``folder``, comment lines skipped."""
+    reader = spark.readStream.schema("field INT").option("header", False).option("quote", "").option("comment", "#")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.csv(folder)
+    return reader.option("recursiveFileLookup", True).csv(folder)
