@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -18,19 +20,22 @@ from tokenizers import Tokenizer
 
 from txlab.sources import fresh_dir, table
 
+#: How byte-level vocabularies write bytes that aren't printable in Latin-1: as the characters from 256 on.
+BYTE_CHARS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 STOP = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s)")
 
 
 class WordIds(dict):
     """Token ids of words as packed little-endian 32-bit numbers, remembered between texts.
 
-    For tokenizers that ignore case, drop white space and merge neither across it nor across
+    For byte-level BPE tokenizers that ignore case, drop white space and merge neither across it nor across
     the end of a word's letters, so that a text's ids are those of its words.  New words are
     encoded together, as a call costs more than a word.
     """
 
     def __init__(self, tokenizer_json: str, most: int = 500_000):
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
+        self.merges = self.tokenizer.model
 
     def of_texts(self, texts: list[str | None]) -> list[bytes]:
         texts = [self._words((text or "").encode()) for text in texts]
@@ -55,13 +60,22 @@ class WordIds(dict):
         return STOP.sub(rb" \1", text).split()
 
     def _learn(self, new: list[bytes]) -> None:
-        words = [word.decode() for word in new]
+        mixed = []
+        for word in new:
+            text = word.decode()
+            if text.isalpha() and text.islower() and is_normalized("NFC", text):
+                # Nothing is left to normalise or split: ask the merges alone.
+                found = self.merges.tokenize(word.decode("latin-1").translate(BYTE_CHARS))
+                self[word] = array("I", [token.id for token in found]).tobytes()
+            else:
+                mixed.append(word)
+        words = [word.decode() for word in mixed]
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ends = np.cumsum([len(word) + 1 for word in words])
         starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
         cuts = [0, *(4 * np.searchsorted(starts, ends)).tolist()]
         ids = np.array(found.ids, "<u4").tobytes()
-        self.update(zip(new, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+        self.update(zip(mixed, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
 
 
 @lru_cache(maxsize=1)
