@@ -78,7 +78,8 @@ def markov_ratios(counts: DataFrame, order: int) -> DataFrame:
 def calibrated_threshold(scores: DataFrame, bins: int = 2000) -> float:
     """The score that best splits ``scores(label, score)`` into allow at or above it and block below.
 
-    Best is the highest mean of both sides' accuracy, read off a histogram over [-5, 5].
+    Best is the highest mean of both sides' accuracy, read off a histogram over [-5, 5]; the
+    threshold lies midway between the scores that it parts.
     Zero where either label is missing.
     """
     place = F.greatest(F.lit(0), F.least(F.lit(bins), F.floor((F.col("score") + 5) / 10 * bins)))
@@ -91,12 +92,12 @@ def calibrated_threshold(scores: DataFrame, bins: int = 2000) -> float:
     allow, block = sum(r["allow"] for r in rows), sum(r["block"] for r in rows)
     if not allow or not block:
         return 0.0
-    best, at, below_allow, below_block = 0.5, 0.0, 0, 0
+    best, at, below_allow, below_block, last = 0.5, 0.0, 0, 0, 0
     for r in rows:
         right = (1 - below_allow / allow + below_block / block) / 2
         if right > best:
-            best, at = right, r["bin"] / bins * 10 - 5
-        below_allow, below_block = below_allow + r["allow"], below_block + r["block"]
+            best, at = right, (last + r["bin"]) / 2 / bins * 10 - 5
+        below_allow, below_block, last = below_allow + r["allow"], below_block + r["block"], r["bin"] + 1
     return at
 
 
