@@ -157,3 +157,26 @@ def test_composite_keys_match_brute_force(spark):
     fast = point_in_time_join(spine2, history2, ["k", "k2"], ["a", "b"], ttl=timedelta(hours=30))
     slow = brute_force_as_of(spine2, history2, ["k", "k2"], ["a", "b"], timedelta(hours=30))
     assert_same_rows(fast.toPandas(), slow.toPandas())
+
+
+def test_ties_go_to_one_row_whichever_features_are_asked_for(spark):
+    t = datetime(2025, 3, 1, 12)
+    history = spark.createDataFrame([(1, t, t, 0.9, 5), (1, t, t, 0.5, 50)], "k INT, event_timestamp TIMESTAMP, created TIMESTAMP, a DOUBLE, b INT")
+    spine = spark.createDataFrame([(1, t)], "k INT, event_timestamp TIMESTAMP")
+    assert point_in_time_join(spine, history, ["k"], ["a", "b"]).first()["b"] == 5
+    assert point_in_time_join(spine, history, ["k"], ["b"]).first()["b"] == 5
+
+
+def test_a_day_is_24_hours_where_clocks_change(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")  # 30 March 2025 has 23 hours there
+    try:
+        rows = spark.sql("SELECT 1 AS k, TIMESTAMP '2025-03-29 12:00:00+00:00' AS event_timestamp, 7 AS a")
+        spine = spark.sql(
+            "SELECT 1 AS k, id, TIMESTAMP '2025-03-29 12:00:00+00:00' + make_dt_interval(0, 23, id) AS event_timestamp"
+            " FROM VALUES (30), (60), (61) AS t(id)"
+        )
+        found = point_in_time_join(spine, rows, ["k"], ["a"], created=None).collect()
+        assert {r["id"]: r["a"] for r in found} == {30: 7, 60: 7, 61: None}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -58,7 +58,7 @@ def test_time_bounds_reach_the_scan(spark, sf001):
 def test_only_needed_columns_are_read(spark, sf001):
     scans = _scans(_plan(fq.as_of_match_rate(spark, sf001)))
     schemas = [re.search(r"ReadSchema: (struct<[^>]*>)", s).group(1) for s in scans]
-    # the spine is read for its key and time only; the history for the fetched feature only
+    # the spine is read for its key and time only; the history also for what breaks ties
     assert "struct<driver_id:bigint,event_timestamp:timestamp>" in schemas
-    assert "struct<driver_id:bigint,event_timestamp:timestamp,created:timestamp,conv_rate:float>" in schemas
+    assert "struct<driver_id:bigint,event_timestamp:timestamp,created:timestamp,conv_rate:float,acc_rate:float,avg_daily_trips:bigint>" in schemas
     assert not any("label_driver_reported_satisfaction" in s or "acc_rate" in s for s in schemas)

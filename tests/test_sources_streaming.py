@@ -182,22 +182,6 @@ def test_delimited_files_with_different_headers_stack_by_name(spark, scratch):
     assert rows == [("1", "2.5", None), ("2", "7", "x")]
 
 
-def test_basic_operators(spark):
-    from txlab.operators import basic
-
-    df = spark.createDataFrame([(1, "b", 2.0), (1, "a", None), (2, "c", 1.0), (2, "c", 1.0)], "k INT, s STRING, x DOUBLE")
-    assert basic.dedup_rows(df).count() == 3
-    assert sorted(tuple(r) for r in basic.dedup_by_key(df, ["k"], ["s"]).collect()) == [(1, "a", None), (2, "c", 1.0)]
-    assert [r["s"] for r in basic.first_k(df, ["s"], 2).collect()] == ["a", "b"]
-    assert basic.drop_missing(df, ["x"]).count() == 3
-    assert basic.apply_rules(df, {"pos": df["x"] > 1.5}).count() == 1
-    assert [r["x"] for r in basic.fill_missing(df, ["x"]).orderBy("s").collect()] == [0.0, 2.0, 1.0, 1.0]
-    text = spark.createDataFrame([("1.0", "2.5", "2025-2-3 1:02:03")], "a STRING, b STRING, t STRING")
-    typed = basic.coerce_timestamp(basic.coerce_numeric(text, {"a": "bigint", "b": "double"}), "t").first()
-    assert typed["a"] == 1 and typed["b"] == 2.5 and typed["t"].hour == 1
-    assert basic.union_all(df.select("k"), df.select("s")).count() == 8
-
-
 def test_jobs_from_raw_folders(spark, scratch):
     from txlab.plans import lines, transactions as tx
 

@@ -33,7 +33,6 @@ class FeatureView:
     timestamp_field: str = "event_timestamp"
     created_field: str | None = "created"
     online: bool = True
-    tags: tuple[tuple[str, str], ...] = ()
 
     @property
     def features(self) -> list[str]:
@@ -121,7 +120,6 @@ driver_hourly_stats = FeatureView(
     entities=DRIVER_KEYS,
     schema=HOURLY_SCHEMA,
     ttl=ONE_DAY,
-    tags=(("team", "driver_performance"),),
 )
 driver_hourly_stats_fresh = FeatureView(
     name="driver_hourly_stats_fresh",
@@ -129,7 +127,6 @@ driver_hourly_stats_fresh = FeatureView(
     entities=DRIVER_KEYS,
     schema=HOURLY_SCHEMA,
     ttl=ONE_DAY,
-    tags=(("team", "driver_performance"),),
 )
 driver_quality_stats = FeatureView(
     name="driver_quality_stats",
@@ -137,7 +134,6 @@ driver_quality_stats = FeatureView(
     entities=DRIVER_KEYS,
     schema=(("conv_rate", "float"), ("acc_rate", "float")),
     ttl=ONE_DAY,
-    tags=(("category", "quality"),),
 )
 driver_activity_stats = FeatureView(
     name="driver_activity_stats",
@@ -145,7 +141,6 @@ driver_activity_stats = FeatureView(
     entities=DRIVER_KEYS,
     schema=(("avg_daily_trips", "bigint"),),
     ttl=ONE_DAY,
-    tags=(("category", "activity"),),
 )
 
 

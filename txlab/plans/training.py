@@ -115,12 +115,6 @@ def classifier_pipeline(
     return Pipeline(stages=[assembler, scaler, model])
 
 
-def assemble_features(df: DataFrame, label: str = LABEL, exclude: Sequence[str] = (), handle_invalid: str = "error") -> DataFrame:
-    """Pack the numeric and boolean feature columns into a ``features`` vector."""
-    cols = feature_columns(df, label, exclude)
-    return VectorAssembler(inputCols=cols, outputCol="features", handleInvalid=handle_invalid).transform(df)
-
-
 def fit_classifier(train: DataFrame, model_type: str = "rf", seed: int = SEED, features: Sequence[str] | None = None) -> PipelineModel:
     """Fit assembler -> scaler -> classifier (forest of 10 trees of depth 5, or logistic)."""
     return classifier_pipeline(features or feature_columns(train), model_type, seed=seed).fit(train)
@@ -167,7 +161,7 @@ def fit_and_report(df: DataFrame, model_type: str = "rf") -> DataFrame:
     """Fit on the train side, report train/test rows, holdout AUC and accuracy."""
     train, test, features = prepared(df)
     train = train.persist()
-    model = classifier_pipeline(features, model_type).fit(train)
+    model = fit_classifier(train, model_type, features=features)
     scored = score(model, test)
     quality = evaluate(scored, "probability", "prediction", LABEL)
     n_train = train.count()
@@ -320,9 +314,7 @@ def tune_forest(spark: SparkSession, folder: str) -> DataFrame:
     """3-fold cross-validation over the grid; the chosen point is refitted on all train rows."""
     train, _, features = prepared(_card(spark, folder))
     train = train.persist()
-    results = cross_validate(train, features)
-    n, d = choose(results)
-    classifier_pipeline(features, "rf", n, d).fit(train)
+    _, (n, d), results = tune(train, features)
     train.unpersist()
     rows = [(a, b, m, (a, b) == (n, d)) for a, b, m in results]
     return spark.createDataFrame(rows, "num_trees INT, max_depth INT, mean_auc DOUBLE, chosen BOOLEAN")
@@ -379,11 +371,10 @@ def retrain(
     train, test, _ = prepared(df, features)
     train = train.persist()
     if model_type == "rf":
-        n, d = choose(cross_validate(train, features))
-        model = classifier_pipeline(features, "rf", n, d).fit(train)
+        model, (n, d), _ = tune(train, features)
     else:
         n, d = None, None
-        model = classifier_pipeline(features, model_type).fit(train)
+        model = fit_classifier(train, model_type, features=features)
     n_train = train.count()
     train.unpersist()
     save_model(model, model_path)

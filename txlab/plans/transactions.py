@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txlab.functions.parsing import finite_double, parse_datetime, whole_number
 from txlab.sources.files import read_lines, split_fields, table
-from txlab.sources.storage import fresh_dir, shared_root
+from txlab.sources.storage import fresh_dir
 
 # Field names of a transaction line, in file order.
 FIELDS = [
@@ -159,11 +159,6 @@ def defect_counts(lines: DataFrame) -> DataFrame:
     return defects_from_groups(row_groups(lines))
 
 
-def defect_summary(lines: DataFrame) -> DataFrame:
-    """What cleaning drops, counted by first cause (same as :func:`defect_counts`)."""
-    return defect_counts(lines)
-
-
 def stages_from_groups(g: DataFrame) -> DataFrame:
     formed = F.col("structure_ok")
     counts = g.agg(
@@ -221,13 +216,13 @@ def quarantine(lines: DataFrame) -> DataFrame:
 def clean_transactions_job(lines: DataFrame, output: str, quarantine_path: str | None = None) -> DataFrame:
     """Write clean rows to ``output`` (and rejects to ``quarantine_path``); return stage counts.
 
-    The raw lines are parsed and typed once: the checked rows are written to
-    the session's shared checkpoint folder, which also cuts the lineage, and
-    every output is derived from them.
+    Rows are grouped by their typed values once, and that table, without the raw lines,
+    gives both the clean rows and the counts.  Only a quarantine needs every row again,
+    so only then are the typed rows written before they are grouped.
     """
     spark = lines.sparkSession
-    checked = checked_once(lines)
-    groups = groups_of(checked)
+    checked = checked_once(lines) if quarantine_path else with_checks(lines)
+    groups = _written(groups_of(checked), "transaction-groups")
     clean_from_groups(groups).write.mode("overwrite").parquet(output)
     if quarantine_path:
         rejected = classify_checked(checked).where(F.col("reason").isNotNull())
@@ -235,6 +230,13 @@ def clean_transactions_job(lines: DataFrame, output: str, quarantine_path: str |
     return spark.createDataFrame(stages_from_groups(groups).collect(), "stage STRING, rows BIGINT")
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the session's shared folder."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def clean_transactions_from_folder(
     spark: SparkSession, raw: str, output: str, quarantine_path: str | None = None
 ) -> DataFrame:
@@ -278,13 +280,8 @@ def transaction_defects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checked_once(lines: DataFrame) -> DataFrame:
-    """Checked rows, typed once and written to the shared checkpoint folder.
-
-    Row-level classification reads them twice (groups and rows); the
-    checkpoint saves parsing every line twice and cuts the lineage.
-    """
-    shared_root(lines.sparkSession)
-    return with_checks(lines).checkpoint(eager=True)
+    """Checked rows, typed once and written, for jobs that read them as groups and as rows."""
+    return _written(with_checks(lines).drop("__key"), "typed-rows").withColumn("__key", F.struct(*FIELDS))
 
 
 def quarantine_bad_transactions(spark: SparkSession, folder: str) -> DataFrame:
