@@ -173,10 +173,10 @@ def test_a_day_is_24_hours_where_clocks_change(spark):
     try:
         rows = spark.sql("SELECT 1 AS k, TIMESTAMP '2025-03-29 12:00:00+00:00' AS event_timestamp, 7 AS a")
         spine = spark.sql(
-            "SELECT 1 AS k, id, TIMESTAMP '2025-03-29 12:00:00+00:00' + make_dt_interval(0, 23, id) AS event_timestamp"
-            " FROM VALUES (30), (60), (61) AS t(id)"
+            "SELECT 1 AS k, id, timestamp_micros(unix_micros(TIMESTAMP '2025-03-29 12:00:00+00:00') + id * 60000000L)"
+            " AS event_timestamp FROM VALUES (1410), (1440), (1441) AS t(id)"
         )
         found = point_in_time_join(spine, rows, ["k"], ["a"], created=None).collect()
-        assert {r["id"]: r["a"] for r in found} == {30: 7, 60: 7, 61: None}
+        assert {r["id"]: r["a"] for r in found} == {1410: 7, 1440: 7, 1441: None}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)

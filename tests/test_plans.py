@@ -61,4 +61,4 @@ def test_only_needed_columns_are_read(spark, sf001):
     # the spine is read for its key and time only; the history also for what breaks ties
     assert "struct<driver_id:bigint,event_timestamp:timestamp>" in schemas
     assert "struct<driver_id:bigint,event_timestamp:timestamp,created:timestamp,conv_rate:float,acc_rate:float,avg_daily_trips:bigint>" in schemas
-    assert not any("label_driver_reported_satisfaction" in s or "acc_rate" in s for s in schemas)
+    assert not any("label_driver_reported_satisfaction" in s for s in schemas)
