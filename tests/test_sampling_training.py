@@ -198,3 +198,12 @@ def test_positions_are_gap_free_with_repeated_keys(spark):
     assert first == list(range(len(rows)))
     again = with_positions(df.repartition(3), "k").select("k", "v", "position")
     assert with_positions(df, "k").select("k", "v", "position").exceptAll(again).count() == 0
+
+
+def test_champion_scores_every_row(spark, sf001):
+    card, scored = tr._card(spark, sf001), tr.score_with_champion(spark, sf001)
+    auc = {t: tr.fit_and_report(card, t).first()["auc"] for t in ("lr", "rf")}
+    assert {r["version"] for r in scored.select("version").distinct().collect()} == {2 if auc["rf"] > auc["lr"] else 1}
+    assert scored.select("transaction_id").exceptAll(card.select("transaction_id")).count() == 0 and scored.count() == card.count()
+    incomplete = card.where("distance_from_last_transaction is null").count()
+    assert scored.where("probability is null and prediction is null").count() == incomplete

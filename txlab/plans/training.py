@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from txlab.operators.metrics import evaluate, roc_auc, rows_below
 from txlab.operators.profile import class_balance as balance, null_profile as nulls
 from txlab.operators.sampling import fold_of, sample_exact, shuffle_with_ids, split_side
-from txlab.plans.registry import champion_path, register_runs
+from txlab.plans.registry import champion_path, read_registry, register_runs
 from txlab.plans.runs import log_run
 from txlab.sources.files import read_inferred_csv, table, write_csv
 from txlab.sources.storage import fresh_dir
@@ -415,6 +415,26 @@ def retrain_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
     return retrain(_card(spark, folder), "fraud_detection", f"{out}/model", f"{out}/runs", f"{out}/registry")
 
 
+def score_with_champion(spark: SparkSession, folder: str) -> DataFrame:
+    """Register a logistic model and a forest, then score every transaction with the champion.
+
+    Rows that lack a feature have no probability.  The scores are written as a table.
+    """
+    card, out = _card(spark, folder), fresh_dir(spark, "champion")
+    train, test, features = prepared(card)
+    for model_type in ("lr", "rf"):
+        model, path = fit_classifier(train, model_type, features=features), f"{out}/models/{model_type}"
+        save_model(model, path)
+        trees, depth = (DEFAULT_TREES, DEFAULT_DEPTH) if model_type == "rf" else (None, None)
+        quality = evaluate(score(model, test), "probability", "prediction", LABEL)
+        register_runs(log_run(quality, "fraud_detection", model_type, f"{out}/runs", trees, depth, path, True), f"{out}/versions")
+    best = read_registry(spark, f"{out}/versions").where("alias = 'champion'").first()
+    scored = score(load_model(best["model_path"]), complete_rows(card, features)).select(KEY, "probability", "prediction")
+    result = card.select(KEY).join(scored, KEY, "left").select(KEY, F.lit(best["version"]).alias("version"), "probability", "prediction")
+    result.write.parquet(f"{out}/scores")
+    return spark.read.schema(result.schema).parquet(f"{out}/scores")
+
+
 def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Per probability decile of the default forest's test rows: rows, mean probability and fraud rate.
 
