@@ -188,15 +188,17 @@ def fit_katz(docs: DataFrame, order: int) -> KatzModel:
         total = F.when(F.col("covered") > 1 - 1e-9, F.col("sum_kept")).otherwise(
             F.when(F.col("sum_kept") < F.col("sum_n"), F.col("sum_n")).otherwise(F.col("sum_n") + 1)
         )
+        uncovered = F.greatest(1 - F.col("covered"), F.lit(1e-12))
         contexts = (
             grams.groupBy("context")
             .agg(F.sum("n").alias("sum_n"), F.sum("kept").alias("sum_kept"), F.sum("lower").alias("covered"))
-            .select("context", total.alias("total"), ((1 - F.col("sum_kept") / total) / F.greatest(1 - F.col("covered"), F.lit(1e-12))).alias("backoff"))
+            .select("context", total.alias("total"), ((1 - F.col("sum_kept") / total) / uncovered).alias("backoff"))
         )
         contexts.write.parquet(f"{path}/backoffs/order={k}")
         contexts = model.table(spark, "backoffs", k)
         contexts = F.broadcast(contexts) if k == 2 else contexts
-        grams.join(contexts, "context").select("gram", "n", (F.col("kept") / F.col("total")).alias("p")).write.parquet(f"{path}/grams/order={k}")
+        estimates = grams.join(contexts, "context").select("gram", "n", (F.col("kept") / F.col("total")).alias("p"))
+        estimates.write.parquet(f"{path}/grams/order={k}")
     return model
 
 
@@ -212,7 +214,8 @@ def score_texts(docs: DataFrame, model: KatzModel, common_share: float = 1e-6) -
     share a doc_id are scored together.
     """
     spark, lexicon, order = docs.sparkSession, model.lexicon, model.order
-    common = model.table(spark, "grams", order).where(F.col("n") >= max(1, common_share * lexicon.tokens)).orderBy("gram").toArrow()
+    often = F.col("n") >= max(1, common_share * lexicon.tokens)
+    common = model.table(spark, "grams", order).where(often).orderBy("gram").toArrow()
     common_gram, common_score = common["gram"].to_numpy(), np.log10(common["p"].to_numpy())
     scale = lexicon.tokens + 0.5 * (lexicon.distinct + 1)
     base_of = np.log10((lexicon.counts + 0.5) / scale)
@@ -253,7 +256,8 @@ def score_texts(docs: DataFrame, model: KatzModel, common_share: float = 1e-6) -
 
     names = ["doc_id", "n_tokens", "n_known", "base_score", "score", "words"]
     texts = docs.select("doc_id", "text")
-    known = texts.mapInArrow(sums, f"doc_id {doc_type}, n_tokens long, n_known long, base_score double, score double, words array<binary>")
+    sums_schema = "n_tokens long, n_known long, base_score double, score double, words array<binary>"
+    known = texts.mapInArrow(sums, f"doc_id {doc_type}, {sums_schema}")
     path = fresh_dir(spark, "katz-sums")
     known.write.parquet(path)
     known = spark.read.schema(known.schema).parquet(path)

@@ -82,7 +82,8 @@ def gram_counts(texts: DataFrame) -> DataFrame:
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, parts in held.items():
                 gram, n = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram)), pa.array(gram.view(np.int64)), pa.array(n)], schema=schema)
+                columns = [pa.array([lang] * len(gram), pa.string()), pa.array(gram.view(np.int64)), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
         for batch in batches:
             for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
@@ -115,12 +116,15 @@ def learn_languages(texts: DataFrame, least_share: float = 1e-4, of_top: float =
         return LanguageFilter.build([], np.empty(0, np.uint64), np.empty(0, np.uint64))
     spark = texts.sparkSession
     facts = spark.createDataFrame([(x, i, totals[x]) for i, x in enumerate(languages)], "lang string, bit int, total long")
-    share = counts.join(F.broadcast(facts), "lang").withColumn("share", F.col("n") / F.col("total")).where(F.col("share") >= least_share)
+    share = counts.join(F.broadcast(facts), "lang").withColumn("share", F.col("n") / F.col("total"))
+    one = F.lit(1).cast("long")
+    mask = F.aggregate("has", F.lit(0).cast("long"), lambda m, x: m.bitwiseOR(F.call_function("shiftleft", one, x.bit)))
     typical = (
-        share.groupBy("gram")
+        share.where(F.col("share") >= least_share)
+        .groupBy("gram")
         .agg(F.collect_list(F.struct("share", "bit")).alias("has"), F.max("share").alias("top"))
         .select("gram", F.filter("has", lambda x: x.share >= of_top * F.col("top")).alias("has"))
-        .select("gram", F.aggregate("has", F.lit(0).cast("long"), lambda m, x: m.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x.bit))).alias("mask"))
+        .select("gram", mask.alias("mask"))
         .toArrow()
     )
     return LanguageFilter.build(
@@ -159,7 +163,8 @@ def identify_languages(docs: DataFrame, known: LanguageFilter) -> DataFrame:
                 counts = np.maximum((counts - total * wrong) / (1 - wrong), 0)
                 best = int(counts.argmax())
                 langs.append(known.languages[best]), scores.append(float(counts[best] / max(counts.sum(), 1)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=schema.names)
+            columns = [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.select("doc_id", "text").mapInArrow(identify, schema)
 

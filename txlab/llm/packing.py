@@ -113,7 +113,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: int)
                 for k, at in enumerate(range(0, len(whole), 4 * length)):
                     part = whole[at : at + 4 * length]
                     n = len(part) // 4
-                    row.append(i), piece.append(k), start.append(at // 4), size.append(n), ids.append(part), rank.append(seen[n])
+                    row.append(i), piece.append(k), start.append(at // 4)
+                    size.append(n), ids.append(part), rank.append(seen[n])
                     seen[n] += 1
             columns = [
                 batch.column("doc_id").take(pa.array(row, pa.int64())),
@@ -203,7 +204,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     counts = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
     totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = best_fit_plan(totals, capacity).sort_values(["size", "first"])
-    starts = {size: (run["first"].to_numpy(), run[["per_bin", "bin", "offset"]].to_numpy()) for size, run in plan.groupby("size")}
+    runs = plan.groupby("size")
+    starts = {size: (run["first"].to_numpy(), run[["per_bin", "bin", "offset"]].to_numpy()) for size, run in runs}
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:

@@ -80,7 +80,8 @@ class PieceCoder:
         self.byte_ids = {int(source.id_to_piece(i)[3:5], 16): i for i in ids if source.is_byte(i)}
         byte_of = {i: bytes([b]) for b, i in self.byte_ids.items()}
         self.spelled = [byte_of.get(i) or pieces.get(i, "").replace(MARK, " ").encode() for i in ids]
-        self.unit = re.compile("(?s).+" if any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in pieces.values()) else f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n")
+        crossing = any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in pieces.values())
+        self.unit = re.compile("(?s).+" if crossing else f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n")
 
     def best_pieces(self, text: bytes) -> list[int]:
         """The best path through all pieces found at each place of a text (Viterbi)."""

@@ -171,8 +171,11 @@ def redact_secrets(docs: DataFrame, scope: int = 300, mask: str = "[secret]") ->
         spans, zero, step, lambda acc: F.concat(F.array_join(acc.out, ""), F.substring(text, acc.at + 1, rest))
     )
     out = scan_secrets(docs, scope).withColumn("clean", F.when(F.size(spans) > 0, masked).otherwise(text))
-    new = {"text": F.col("clean"), "n_chars": F.when(F.size(spans) > 0, F.char_length("clean").cast("long")).otherwise(F.col("row.n_chars")) if "n_chars" in docs.columns else None}
-    return out.select(*[new[c].alias(c) if new.get(c) is not None else F.col("row")[c].alias(c) for c in docs.columns])
+    new = {"text": F.col("clean")}
+    if "n_chars" in docs.columns:
+        length = F.char_length("clean").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.size(spans) > 0, length).otherwise(F.col("row.n_chars"))
+    return out.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
