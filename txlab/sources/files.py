@@ -47,7 +47,8 @@ def read_lines(spark: SparkSession, path: str, line_numbers: bool = False) -> Da
     )
     splits = numbered.groupBy("file", "_split").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("file", "_split", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    splits = splits.select("file", "_split", (before - F.col("_first")).alias("_shift"))
     line_no = (F.col("_at") + F.col("_shift") + 1).cast("int").alias("line_no")
     return numbered.join(splits, ["file", "_split"]).select("file", line_no, "value")
 
@@ -61,11 +62,13 @@ def stack_by_header(lines: DataFrame, names: Sequence[str], sep: str = "\t") ->
     """
     data = lines.where(~F.col("value").rlike(r"^[ \t]*\z"))
     headers = data.groupBy("file").agg(F.min(F.struct("line_no", "value")).alias("_first"))
-    headers = headers.select("file", F.col("_first.line_no").alias("_top"), F.split("_first.value", sep_pattern(sep), -1).alias("_names"))
+    names_of = F.split("_first.value", sep_pattern(sep), -1).alias("_names")
+    headers = headers.select("file", F.col("_first.line_no").alias("_top"), names_of)
     rows = data.join(headers, "file").where(F.col("line_no") > F.col("_top"))
     fields = F.split("value", sep_pattern(sep), -1)
     place = {n: F.array_position("_names", n).cast("int") for n in names}
-    return rows.select("file", *[F.nullif(F.when(place[n] > 0, F.get(fields, place[n] - 1)), F.lit("")).alias(n) for n in names])
+    found = {n: F.when(place[n] > 0, F.get(fields, place[n] - 1)) for n in names}
+    return rows.select("file", *[F.nullif(found[n], F.lit("")).alias(n) for n in names])
 
 
 def file_headers(spark: SparkSession, folder: str, glob: str = "*") -> dict[str, list[str]]:
