@@ -55,16 +55,15 @@ def drop_exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
     Rows that repeat both the text and the doc_id that stays are reduced to one.
     """
     content = F.regexp_replace(F.coalesce("text", F.lit("")), SPACE, " ")
+    named = lambda doc_id: F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("id")
     rows = docs.select(
-        F.struct("*").alias("row"), F.sha2(content, 256).alias("digest"), F.octet_length(content).alias("size")
+        F.struct("*").alias("row"), F.sha2(content, 256).alias("digest"), F.octet_length(content).alias("size"), named("doc_id")
     )
     groups = duplicate_groups(docs, salts)
-    stays = (
-        (F.col("digest") == F.col("text_sha256"))
-        & (F.col("size") == F.col("n_bytes"))
-        & F.col("row.doc_id").eqNullSafe(F.col("keep_id"))  # part of the key: spreads the copies of a text
-    )
-    return rows.join(groups, stays, "left_semi").dropDuplicates(["digest", "size"]).select("row.*")
+    stays = groups.select(F.col("text_sha256").alias("digest"), F.col("n_bytes").alias("size"), named("keep_id"))
+    # With the id in the key the copies of a text are spread, and the last step needs no other shuffle.
+    key = ["digest", "size", "id"]
+    return rows.join(stays, key, "left_semi").dropDuplicates(key).select("row.*")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
