@@ -232,7 +232,7 @@ def written_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) ->
     with open(tokenizer, encoding="utf-8") as file:  # sent along with the tasks
         pieces = token_pieces(docs, file.read(), length, end_id)
     path = fresh_dir(docs.sparkSession, "pieces")
-    pieces.write.parquet(path)
+    pieces.write.option("compression", "zstd").parquet(path)  # token ids pack well
     return docs.sparkSession.read.schema(pieces.schema).parquet(path)
 
 
