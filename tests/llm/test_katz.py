@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from txlab.llm.katz import BITS, FIRST, RARE, document_scores, fit_katz, score_texts
+from txlab.llm.katz import document_scores, fit_katz, grams_of, hashed, keys, score_texts
 
 WORDS = [f"w{i}" for i in range(12)]
 
@@ -21,29 +21,44 @@ def corpus(spark):
 def test_every_context_sums_to_one(spark, corpus, order):
     """Over every next word, estimates looked up by hand from the tables, longest gram first."""
     model = fit_katz(corpus, order)
-    grams = {k: {r.gram: r.p for r in model.table(spark, "grams", k).collect()} for k in range(1, order + 1)}
-    weights = {k: {r.context: r.backoff for r in model.table(spark, "backoffs", k).collect()} for k in range(2, order + 1)}
+    grams = {k: {r[:k]: r.gain for r in model.table(spark, "grams", k).select(*keys(k), "gain").collect()} for k in range(1, order + 1)}
+    weights = {
+        k: {r[:-1]: r.backoff for r in model.table(spark, "backoffs", k).select(*keys(k - 1), "backoff").collect()}
+        for k in range(2, order + 1)
+    }
 
-    def estimate(gram, k):
-        if gram in grams[k]:
-            return grams[k][gram]
-        return weights[k].get(gram >> BITS, 1.0) * estimate(gram & ((1 << BITS * (k - 1)) - 1), k - 1)
+    def estimate(gram):
+        if len(gram) == 1:
+            return grams[1].get(gram, model.unseen)
+        return grams[len(gram)].get(gram, 0.0) + weights[len(gram)].get(gram[:-1], 0.0) + estimate(gram[1:])
 
-    nexts = range(RARE, model.lexicon.vocabulary + FIRST)
-    for context in [*weights[order], (1 << BITS * (order - 1)) - 7]:  # and one never seen
-        assert sum(estimate((context << BITS) | w, order) for w in nexts) == pytest.approx(1)
+    unseen = hashed(b"nowhere")
+    for context in [*weights[order], (unseen,) * (order - 1)]:
+        assert sum(10 ** estimate((*context, *w)) for w in [*grams[1], (unseen,)]) == pytest.approx(1)
 
     texts = {1: "w0 w1 w0", 2: "", 3: "w11 nowhere w2 w0", 4: None}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = {r.doc_id: r for r in score_texts(docs, model).collect()}
-    for i, text in texts.items():
-        places, tokens = model.lexicon.places(text)
-        chain = sum(math.log10(estimate(g, order)) for g in model.lexicon.grams(places, order).tolist())
-        if "nowhere" in (text or ""):
-            chain = None
-        assert found[i].n_tokens == len(tokens)
-        assert chain is None or found[i].score == pytest.approx(chain, abs=2)
-    assert found[2].score == found[4].score
+    for common_share in (1e-6, 1.0):  # common grams held in the tasks, or all joined
+        found = {r.doc_id: r for r in score_texts(docs, model, common_share).collect()}
+        for i, text in texts.items():
+            numbers = model.lexicon.numbers(text)
+            chain = sum(estimate(g) for g in zip(*[c.tolist() for c in grams_of(numbers, order)]))
+            assert found[i].n_tokens == len(numbers)
+            assert found[i].score == pytest.approx(chain)
+        assert found[2].score == found[4].score
+
+
+def test_grams_of_infrequent_words_are_kept(spark):
+    """In a large corpus too, words below any share of it have grams of their own."""
+    texts = ["common " * 60_000] * 10 + ["scarce pair"] * 5 + ["single find"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    model = fit_katz(docs, 2)
+    n = {(r.w1, r.w2): r.n for r in model.table(spark, "grams", 2).collect()}
+    for text, times in (("scarce pair", 5), ("single find", 1)):
+        assert n[tuple(model.lexicon.numbers(text)[:2].tolist())] == times
+    pairs = spark.createDataFrame([(1, "scarce pair"), (2, "pair scarce")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(pairs, model).collect()}
+    assert score[1] > score[2] + 3
 
 
 def test_word_counts_and_held_out_gain(spark, tables):

@@ -1,7 +1,7 @@
 """A Katz backoff language model: counted, normalised and applied as tables.
 
-Frequent words are the model's vocabulary; all others are one class, inside which a word
-has its own discounted share.  A gram of up to three words fits in one 60-bit number.
+Every word of the training texts is in the vocabulary, and every gram is kept.  A gram is
+a row of word numbers: common words are numbered by rank, all others by a hash of the word.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from hashlib import md5
 from itertools import repeat
 
 import numpy as np
@@ -20,8 +22,8 @@ from txlab.llm.text import fold, lower_words
 from txlab.sources import fresh_dir, table
 
 END = b""  # ends every text; no word is empty
-BITS = 20  # of a word's number inside a gram
-START, RARE, FIRST = 0, 1, 2  # numbers of the start of a text, of rare words, and of the first frequent word
+START = 0  # number of the start of a text; common words have those above, all others negative ones
+BITS = 21  # of a common word's number
 TRUSTED = 5  # counts above this aren't discounted
 HELD = 1 << 22
 
@@ -69,85 +71,127 @@ def discounted(n: Column, trusted: list[float]) -> Column:
     return F.when(n <= TRUSTED, n * F.element_at(F.lit(trusted), (n + 1).cast("int"))).otherwise(n.cast("double"))
 
 
+def hashed(word: bytes) -> int:
+    """The number of a word that isn't common."""
+    return -1 - int(md5(word).hexdigest()[:15], 16)
+
+
+def hashed_column(word: Column) -> Column:
+    """What ``hashed`` gives, as a column."""
+    return -1 - F.conv(F.substring(F.md5(word), 1, 15), 16, 10).cast("long")
+
+
 @dataclass
 class Lexicon:
     """The words common enough to be known to every task: at most a million, whatever the corpus.
 
-    ``words`` maps each to its place in ``counts``, the end of a text first and then the most
-    frequent; the first ``vocabulary`` of them have numbers of their own in grams.
+    ``words`` maps each to its number, and ``counts`` has their occurrences by number.
     """
 
     words: dict[bytes, int]
     counts: np.ndarray
-    vocabulary: int
-    least: float  # occurrences of a word with a number of its own
+    least: float  # occurrences of a common word
     tokens: int
     distinct: int
 
     @classmethod
-    def of(cls, counts: DataFrame, known_share: float = 1e-6, gram_share: float = 1e-5) -> Lexicon:
+    def of(cls, counts: DataFrame, known_share: float = 1e-6) -> Lexicon:
         total = counts.agg(F.sum("n"), F.count("*")).first()
         tokens, distinct = total[0] or 0, total[1]
-        common = counts.where((F.col("n") >= max(2, known_share * tokens)) | (F.length("word") == 0))
-        rows = common.orderBy(F.desc(F.length("word") == 0), F.desc("n"), "word").toArrow()
-        n, least = rows["n"].to_numpy(), max(2, gram_share * tokens)
-        vocabulary = min(1, len(n)) + int((n[1:] >= least).sum())
-        return cls({w: i for i, w in enumerate(rows["word"].to_pylist())}, n, vocabulary, least, tokens, distinct)
-
-    def places(self, text: str | None) -> tuple[np.ndarray, list[bytes]]:
-        """Where each token of a text stands in the lexicon, -1 where it doesn't; and the tokens."""
+        least = max(2, known_share * tokens)
+        rows = counts.where(is_common(least)).orderBy(F.desc("n"), "word").toArrow()
+        numbers = {w: i for i, w in enumerate(rows["word"].to_pylist(), START + 1)}
+        return cls(numbers, np.append(0, rows["n"].to_numpy()).astype(np.int64), least, tokens, distinct)
+
+    def numbers(self, text: str | None) -> np.ndarray:
+        """The number of each token of a text, its end included."""
         tokens = [*lower_words(text), END]
-        return np.fromiter(map(self.words.get, tokens, repeat(-1)), np.int64, len(tokens)), tokens
-
-    def grams(self, places: np.ndarray, order: int) -> np.ndarray:
-        """The gram that ends at each token of a text."""
-        numbers = np.where((places >= 0) & (places < self.vocabulary), places + FIRST, RARE)
-        padded = np.concatenate([np.full(order - 1, START), numbers])
-        out = np.zeros(len(numbers), np.int64)
-        for i in range(order):
-            out = (out << BITS) | padded[i : i + len(numbers)]
+        out = np.fromiter(map(self.words.get, tokens, repeat(-1)), np.int64, len(tokens))
+        for i in np.flatnonzero(out < 0).tolist():
+            out[i] = hashed(tokens[i])
         return out
 
 
+def is_common(least: float) -> Column:
+    return (F.col("n") >= least) | (F.length("word") == 0)
+
+
+def keys(order: int, first: int = 1) -> list[str]:
+    """Columns of a gram's words."""
+    return [f"w{i}" for i in range(first, order + 1)]
+
+
+def grams_of(numbers: np.ndarray, order: int) -> list[np.ndarray]:
+    """The gram that ends at each token of a text, a column for each of its words."""
+    padded = np.concatenate([np.full(order - 1, START), numbers])
+    return [padded[i : i + len(numbers)] for i in range(order)]
+
+
+def packed(gram: list[np.ndarray]) -> np.ndarray:
+    """Grams of common words as one number each; -1 for all others."""
+    return np.where(np.min(gram, axis=0) < 0, -1, reduce(lambda a, b: (a << BITS) | b, gram))
+
+
 def count_grams(docs: DataFrame, lexicon: Lexicon, order: int) -> DataFrame:
-    """How often grams of ``order`` words occur in ``docs(text)``: gram, n."""
+    """How often grams of ``order`` words occur in ``docs(text)``: w1, w2, ..., n."""
+    names = keys(order)
+
+    def rows(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        grams = pa.table(grams_of_texts(held), names=names)
+        counts = grams.group_by(names, use_threads=False).aggregate([([], "count_all")])
+        yield from counts.select([*names, "count_all"]).rename_columns([*names, "n"]).to_batches(max_chunksize=100_000)
 
-    def rows(parts: list[np.ndarray]) -> pa.RecordBatch:
-        gram, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], names=["gram", "n"])
+    def grams_of_texts(held: list[np.ndarray]) -> list[np.ndarray]:
+        return [np.concatenate(column) for column in zip(*[grams_of(numbers, order) for numbers in held])]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for text in batch.column("text"):
-                held.append(lexicon.grams(lexicon.places(text.as_py())[0], order))
+                held.append(lexicon.numbers(text.as_py()))
                 size += len(held[-1])
                 if size > HELD:
-                    yield rows(held)
+                    yield from rows(held)
                     held, size = [], 0
         if held:
-            yield rows(held)
+            yield from rows(held)
 
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{c} long" for c in [*names, "n"])
+    return docs.select("text").mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def join_words(rows: DataFrame, words: DataFrame, on: str) -> DataFrame:
+    """Join rows with a table of words; common words are broadcast, so no task gets all rows of one."""
+    common = F.col(on) >= START
+    return (
+        rows.where(common)
+        .join(F.broadcast(words.where(common)), on)
+        .unionByName(rows.where(~common).join(words.where(~common), on))
+    )
 
 
 @dataclass
 class KatzModel:
-    """Tables of a fitted model, under ``path``: ``words``, and per order ``grams`` and ``backoffs``."""
+    """Tables of a fitted model, under ``path``, per order of gram.
+
+    ``grams`` has each gram's count ``n`` and ``gain``: log10 of its estimate over what
+    backing off would give, for a single word log10 of its share.  ``backoffs`` has log10 of
+    each context's weight.  ``steps`` has ``gain`` plus the gram's own weight as a context,
+    so a text's score is the sum of ``step`` over its grams of all orders.
+    """
 
     path: str
     order: int
     lexicon: Lexicon
-    rare_tokens: int
-    trusted_words: list[float]
-    unseen_share: float  # of a rare word, to be one that the training texts don't have
+    unseen: float  # log10 of the share of all words that the training texts don't have
 
     def table(self, spark: SparkSession, name: str, order: int) -> DataFrame:
         return spark.read.parquet(f"{self.path}/{name}/order={order}")
 
-    def rare_word(self, n: Column) -> Column:
-        """log10 of a rare word's share of the rare class, by its count; 0 for an unseen one."""
-        return F.log10(F.when(n > 0, discounted(n, self.trusted_words) / (self.rare_tokens + 1)).otherwise(self.unseen_share))
+    def steps(self, spark: SparkSession, order: int) -> DataFrame:
+        if order < self.order:
+            return self.table(spark, "steps", order)
+        return self.table(spark, "grams", order).withColumnRenamed("gain", "step")
 
 
 def fit_katz(docs: DataFrame, order: int) -> KatzModel:
@@ -162,43 +206,41 @@ def fit_katz(docs: DataFrame, order: int) -> KatzModel:
     count_words(docs).write.parquet(f"{path}/words")
     words = spark.read.schema("word binary, n long").parquet(f"{path}/words")
     lexicon = Lexicon.of(words)
-    rare = lexicon.tokens - int(lexicon.counts[: lexicon.vocabulary].sum())
-    trusted = discounts(words)
-    in_class = words.where((F.length("word") > 0) & (F.col("n") < lexicon.least))
-    seen = in_class.agg(F.sum(discounted(F.col("n"), trusted))).first()[0] or 0.0
-    model = KatzModel(path, order, lexicon, rare, trusted, 1 - seen / (rare + 1))
-
-    numbers = np.arange(RARE, lexicon.vocabulary + FIRST)
-    p = np.append(rare + 1, lexicon.counts[: lexicon.vocabulary]) / (lexicon.tokens + 1)
-    first = spark.createDataFrame(pa.table({"gram": numbers, "p": p}))
-    first.write.parquet(f"{path}/grams/order=1")
+    common = spark.createDataFrame(pa.table({"w1": np.arange(1, len(lexicon.counts)), "n": lexicon.counts[1:]}))
+    others = words.where(~is_common(lexicon.least)).select(hashed_column(F.col("word")).alias("w1"), "n")
+    p = discounted(F.col("n"), discounts(words)) / (lexicon.tokens + 1)
+    common.union(others).select("w1", "n", F.log10(p).alias("gain"), p.alias("p")).write.parquet(f"{path}/grams/order=1")
+    model = KatzModel(path, order, lexicon, 0.0)
+    seen = model.table(spark, "grams", 1).agg(F.sum("p")).first()[0] or 0.0
+    model.unseen = float(np.log10(max(1 - seen, 1 / (lexicon.tokens + 1))))
+
     for k in range(2, order + 1):
         counts_path = fresh_dir(spark, "katz-counts")
-        count_grams(docs, lexicon, k).write.parquet(counts_path)
-        counts = spark.read.schema("gram long, n long").parquet(counts_path)
-        lower = model.table(spark, "grams", k - 1).select(F.col("gram").alias("shorter"), F.col("p").alias("lower"))
-        grams = counts.select(
-            "gram",
-            F.shiftright("gram", BITS).alias("context"),
-            F.col("gram").bitwiseAND((1 << BITS * (k - 1)) - 1).alias("shorter"),
-            "n",
-            discounted(F.col("n"), discounts(counts)).alias("kept"),
-        ).join(F.broadcast(lower) if k == 2 else lower, "shorter")  # order 1 has at most 100,000 rows
-        # Where every word follows a context, or none is discounted, the usual total leaves too much or nothing.
-        total = F.when(F.col("covered") > 1 - 1e-9, F.col("sum_kept")).otherwise(
-            F.when(F.col("sum_kept") < F.col("sum_n"), F.col("sum_n")).otherwise(F.col("sum_n") + 1)
-        )
+        counts = count_grams(docs, lexicon, k)
+        counts.write.parquet(counts_path)
+        counts = spark.read.schema(counts.schema).parquet(counts_path)
+        shorter = [F.col(c).alias(name) for c, name in zip(keys(k - 1), keys(k, 2))]
+        lower = model.table(spark, "grams", k - 1).select(*shorter, F.col("p").alias("lower"))
+        grams = counts.withColumn("kept", discounted(F.col("n"), discounts(counts)))
+        grams = join_words(grams, lower, "w2") if k == 2 else grams.join(lower, keys(k, 2))
+        # Where no count is discounted, one more is imagined, to leave something for other words.
+        total = F.when(F.col("sum_kept") < F.col("sum_n"), F.col("sum_n")).otherwise(F.col("sum_n") + 1)
         uncovered = F.greatest(1 - F.col("covered"), F.lit(1e-12))
         contexts = (
-            grams.groupBy("context")
+            grams.groupBy(*keys(k - 1))
             .agg(F.sum("n").alias("sum_n"), F.sum("kept").alias("sum_kept"), F.sum("lower").alias("covered"))
-            .select("context", total.alias("total"), ((1 - F.col("sum_kept") / total) / uncovered).alias("backoff"))
+            .select(*keys(k - 1), total.alias("total"), F.log10((1 - F.col("sum_kept") / total) / uncovered).alias("backoff"))
         )
         contexts.write.parquet(f"{path}/backoffs/order={k}")
         contexts = model.table(spark, "backoffs", k)
-        contexts = F.broadcast(contexts) if k == 2 else contexts
-        estimates = grams.join(contexts, "context").select("gram", "n", (F.col("kept") / F.col("total")).alias("p"))
+        grams = join_words(grams, contexts, "w1") if k == 2 else grams.join(contexts, keys(k - 1))
+        p = F.col("kept") / F.col("total")
+        gain = F.log10(p) - F.col("backoff") - F.log10("lower")
+        estimates = grams.select(*keys(k), "n", gain.alias("gain"), *([p.alias("p")] if k < order else []))
         estimates.write.parquet(f"{path}/grams/order={k}")
+        step = F.col("gain") + F.coalesce("backoff", F.lit(0.0))
+        steps = model.table(spark, "grams", k - 1).join(contexts, keys(k - 1), "left")
+        steps.select(*keys(k - 1), "n", step.alias("step")).write.parquet(f"{path}/steps/order={k - 1}")
     return model
 
 
@@ -206,23 +248,31 @@ def score_texts(docs: DataFrame, model: KatzModel, common_share: float = 1e-6) -
     """log10 probabilities of all texts of ``docs(doc_id, text, ...)``.
 
     Returns doc_id, n_tokens, n_known (tokens that the training texts have), base_score
-    (by smoothed word counts alone) and score (by the model).  Each token's gram is looked
-    up; where it is missing, the context's backoff weight and the gram without its first
-    word take its place, down to single words.  Grams that make up ``common_share`` of the
-    training tokens, at most a million, are looked up inside the tasks, so no frequent
-    gram meets its many occurrences in one place.  A NULL text is only its end.  Rows that
+    (by smoothed word counts alone) and score (by the model).  Grams that make up
+    ``common_share`` of the training tokens, at most a million of each order, are looked up
+    inside the tasks, so no frequent gram meets its many occurrences in one place; all
+    others are joined with the model's tables.  A NULL text is only its end.  Rows that
     share a doc_id are scored together.
     """
     spark, lexicon, order = docs.sparkSession, model.lexicon, model.order
-    often = F.col("n") >= max(1, common_share * lexicon.tokens)
-    common = model.table(spark, "grams", order).where(often).orderBy("gram").toArrow()
-    common_gram, common_score = common["gram"].to_numpy(), np.log10(common["p"].to_numpy())
     scale = lexicon.tokens + 0.5 * (lexicon.distinct + 1)
     base_of = np.log10((lexicon.counts + 0.5) / scale)
-    trusted = np.array([*model.trusted_words, 1.0])
-    kept = lexicon.counts * trusted[np.minimum(lexicon.counts, TRUSTED + 1)]
-    in_class = np.log10(kept / (model.rare_tokens + 1))
-    in_class[: lexicon.vocabulary] = 0
+    singles = model.steps(spark, 1).where(F.col("w1") > START).toArrow()
+    step_of = np.zeros(len(lexicon.counts))
+    step_of[singles["w1"].to_numpy()] = singles["step"].to_numpy()
+    held = {}
+    for k in range(2, order + 1):
+        often = (F.col("n") >= common_share * lexicon.tokens) & (F.least(*keys(k)) >= START)
+        common = model.steps(spark, k).where(often).toArrow()
+        gram = packed([common[c].to_numpy() for c in keys(k)])
+        by_gram = np.argsort(gram)
+        # A last one that no gram equals, so that every search ends inside.
+        held[k] = np.append(gram[by_gram], np.iinfo(np.int64).max), np.append(common["step"].to_numpy()[by_gram], 0.0)
+    # The start of a text is a context, but no token.
+    starts = 0.0
+    for k in range(2, order + 1):
+        at_start = reduce(lambda a, b: a & b, [F.col(c) == START for c in keys(k - 1)])
+        starts += sum(r["backoff"] for r in model.table(spark, "backoffs", k).where(at_start).collect())
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,75 +280,58 @@ def score_texts(docs: DataFrame, model: KatzModel, common_share: float = 1e-6) -
         for batch in batches:
             n_tokens, n_known, base, score, words = [], [], [], [], []
             for text in batch.column("text"):
-                places, tokens = lexicon.places(text.as_py())
-                known = places[places >= 0]
-                words.append([tokens[i] for i in np.flatnonzero(places < 0)])
-                grams = lexicon.grams(places, order)
-                at = np.minimum(np.searchsorted(common_gram, grams), max(len(common_gram) - 1, 0))
-                found = common_score[at[common_gram[at] == grams]].sum() if len(common_gram) else 0.0
-                n_tokens.append(len(tokens)), n_known.append(len(known)), base.append(base_of[known].sum())
-                score.append(in_class[known].sum() + found)
+                numbers = lexicon.numbers(text.as_py())
+                known = numbers[numbers > START]
+                words.append(numbers[numbers < START])
+                total = starts + step_of[known].sum()
+                for k, (common_gram, common_step) in held.items():
+                    gram = packed(grams_of(numbers, k))
+                    at = np.searchsorted(common_gram, gram)
+                    total += common_step[at[common_gram[at] == gram]].sum()
+                n_tokens.append(len(numbers)), n_known.append(len(known)), base.append(base_of[known].sum())
+                score.append(total)
             columns = [batch.column("doc_id"), pa.array(n_tokens), pa.array(n_known), pa.array(base), pa.array(score)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(words, pa.list_(pa.binary()))], names=names)
-
-    def left_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, left = [], []
-            for i, text in enumerate(batch.column("text")):
-                grams = lexicon.grams(lexicon.places(text.as_py())[0], order)
-                if len(common_gram):
-                    at = np.minimum(np.searchsorted(common_gram, grams), len(common_gram) - 1)
-                    grams = grams[common_gram[at] != grams]
-                row.append(np.full(len(grams), i)), left.append(grams)
-            if row:
-                doc_id = batch.column("doc_id").take(pa.array(np.concatenate(row)))
-                yield pa.RecordBatch.from_arrays([doc_id, pa.array(np.concatenate(left))], names=["doc_id", "gram"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(words, pa.list_(pa.int64()))], names=names)
+
+    def left_grams(k: int) -> DataFrame:
+        """The grams of ``k`` words that aren't held in the tasks."""
+        common_gram = held[k][0]
+
+        def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                row, columns = [], []
+                for i, text in enumerate(batch.column("text")):
+                    grams = grams_of(lexicon.numbers(text.as_py()), k)
+                    gram = packed(grams)
+                    rest = common_gram[np.searchsorted(common_gram, gram)] != gram
+                    row.append(np.full(rest.sum(), i)), columns.append([c[rest] for c in grams])
+                if row:
+                    doc_id = batch.column("doc_id").take(pa.array(np.concatenate(row)))
+                    arrays = [pa.array(np.concatenate(c)) for c in zip(*columns)]
+                    yield pa.RecordBatch.from_arrays([doc_id, *arrays], names=["doc_id", *keys(k)])
+
+        return texts.mapInArrow(left, ", ".join([f"doc_id {doc_type}", *[f"{c} long" for c in keys(k)]]))
 
     names = ["doc_id", "n_tokens", "n_known", "base_score", "score", "words"]
     texts = docs.select("doc_id", "text")
-    sums_schema = "n_tokens long, n_known long, base_score double, score double, words array<binary>"
+    sums_schema = "n_tokens long, n_known long, base_score double, score double, words array<long>"
     known = texts.mapInArrow(sums, f"doc_id {doc_type}, {sums_schema}")
     path = fresh_dir(spark, "katz-sums")
     known.write.parquet(path)
     known = spark.read.schema(known.schema).parquet(path)
 
-    words = spark.read.schema("word binary, n long").parquet(f"{model.path}/words")
-    n = F.coalesce("n", F.lit(0))
-    looked_up = known.select("doc_id", F.explode("words").alias("word")).join(words, "word", "left").select(
-        "doc_id",
-        F.lit(0).cast("long").alias("n_tokens"),
-        (n > 0).cast("long").alias("n_known"),
-        F.log10((n + 0.5) / scale).alias("base_score"),
-        model.rare_word(n).alias("score"),
+    n, none = F.coalesce("n", F.lit(0)), F.lit(0).cast("long")
+    looked_up = known.select("doc_id", F.explode("words").alias("w1")).join(
+        model.steps(spark, 1).where(F.col("w1") < START), "w1", "left"
     )
-    grams = texts.mapInArrow(left_grams, f"doc_id {doc_type}, gram long").withColumn("weight", F.lit(0.0))
-    parts = [known.drop("words"), looked_up]
-    none = [F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score")]
-    for k in range(order, 1, -1):
-        estimates = model.table(spark, "grams", k).select("gram", "p")
-        backoffs = model.table(spark, "backoffs", k).select(F.col("context"), F.col("backoff"))
-        if k == 2:
-            backoffs = F.broadcast(backoffs)  # one row per frequent word at most
-        found = grams.join(estimates, "gram", "left")
-        if k > 2:  # both outcomes are used
-            found_path = fresh_dir(spark, "katz-found")
-            found.write.parquet(found_path)
-            found = spark.read.schema(found.schema).parquet(found_path)
-            parts.append(found.where("p is not null").select("doc_id", *none, (F.col("weight") + F.log10("p")).alias("score")))
-            found = found.where("p is null")
-        context = F.shiftright("gram", BITS)
-        found = found.join(backoffs, context == F.col("context"), "left")
-        backed_off = F.col("weight") + F.log10(F.coalesce("backoff", F.lit(1.0)))
-        shorter = F.col("gram").bitwiseAND((1 << BITS * (k - 1)) - 1)
-        if k > 2:
-            grams = found.select("doc_id", shorter.alias("gram"), backed_off.alias("weight"))
-            continue
-        single = F.broadcast(model.table(spark, "grams", 1).select(F.col("gram").alias("word"), F.col("p").alias("p1")))
-        score = F.when(F.col("p").isNotNull(), F.col("weight") + F.log10("p")).otherwise(backed_off + F.log10("p1"))
-        parts.append(found.join(single, shorter == F.col("word")).select("doc_id", *none, score.alias("score")))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.union(part)
+    union = known.drop("words").union(
+        looked_up.select(
+            "doc_id", none, (n > 0).cast("long"), F.log10((n + 0.5) / scale), F.coalesce("step", F.lit(model.unseen))
+        )
+    )
+    for k in range(2, order + 1):
+        found = left_grams(k).join(model.steps(spark, k), keys(k))
+        union = union.union(found.select("doc_id", none, none, F.lit(0.0), "step"))
     return union.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
 
 
