@@ -26,7 +26,7 @@ def test_measures_of_all_documents(spark, tables):
         assert not (r.base_failed and r.kept)
 
 
-def test_soft_failures_count_only_on_hosts_that_often_fail(spark):
+def test_hosts_that_often_fail_are_strict(spark):
     clean = " ".join(f"word{i}" for i in range(60))
     marked = clean + " ###" * 10
     rows = [(i, marked, None, "bad", 0, 0, "", 0, 0, 0) for i in range(40)]
@@ -37,7 +37,18 @@ def test_soft_failures_count_only_on_hosts_that_often_fail(spark):
     assert {r.host: r.strict for r in host_verdicts(docs).collect()} == {"bad": True, "good": False, "": False}
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {100, *range(200, 240), 300, 301}
+    assert {r.doc_id for r in kept.collect()} == {100, *range(200, 240), 301}
+
+
+def test_symbols_reject_except_where_they_are_usual(spark):
+    clean = " ".join(f"word{i}" for i in range(60))
+    marked, repeated = clean + " ###" * 10, "\n".join([clean, *["again and again"] * 3])
+    texts = {"even": [marked] * 3 + [repeated] + [clean] * 36, "code": [marked] * 16 + [clean] * 24}
+    hosts = [*["even"] * 5, "code"]
+    docs = [(100 * h + i, t, f"{host}{h}") for h, host in enumerate(hosts) for i, t in enumerate(texts[host])]
+    rows = [(i, t, None, host, 0, 0, "", 0, 0, 0) for i, t, host in docs]
+    kept = {r.doc_id for r in drop_low_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {i for i, t, host in docs if t != marked or host == "code5"}
 
 
 def test_small_hosts_lean_on_all_hosts(spark):

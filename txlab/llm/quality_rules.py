@@ -72,7 +72,7 @@ def rule_failures(m: Column, min_words: int = 50, max_repeat_pct: int = 50) -> d
 
 
 def _judged(docs: DataFrame) -> DataFrame:
-    """Rows as ``row`` with host, measures, and whether hard and soft rules fail."""
+    """Rows as ``row`` with host, measures, and whether hard rules, soft rules and the one on symbols fail."""
     rows = docs.select(F.struct("*").alias("row"), F.col("text"), F.coalesce("source", F.lit("")).alias("host"))
     fails = rule_failures(F.col("m"))
     return with_measures(rows).select(
@@ -81,27 +81,36 @@ def _judged(docs: DataFrame) -> DataFrame:
         "m",
         F.greatest(*[fails[r] for r in HARD_RULES]).alias("hard"),
         F.greatest(*[fails[r] for r in SOFT_RULES]).alias("soft"),
+        fails["many_symbols"].alias("symbols"),
     )
 
 
-def host_verdicts(docs: DataFrame, strict_rate: float = 0.5) -> DataFrame:
-    """Per host of ``docs(text, source)``: n_docs, n_failed, failure rate and whether it is ``strict``.
+def host_verdicts(docs: DataFrame, strict_rate: float = 0.5, usual_rate: float = 0.25) -> DataFrame:
+    """Per host of ``docs(text, source)``: how often its documents fail, and what follows from it.
 
-    The rate is the posterior mean under a beta prior fitted to all hosts by moments,
+    Returns n_docs, n_failed and n_symbols (documents that fail any rule, and the one on
+    symbols), ``rate`` and ``symbol_rate``, whether the host is ``strict``, and whether texts
+    full of symbols are ``usual`` there, beside mostly good documents.
+
+    Rates are posterior means under a beta prior fitted to all hosts by moments,
     so a host with few documents is judged mostly as hosts in general.  NULL and empty
     sources are one unknown host.  The table is written once to the session's shared
     folder, as it takes a pass over all texts.
     """
     counts = _judged(docs).groupBy("host").agg(
-        F.count("*").alias("n_docs"), F.count_if(F.col("hard") | F.col("soft")).alias("n_failed")
+        F.count("*").alias("n_docs"),
+        F.count_if(F.col("hard") | F.col("soft")).alias("n_failed"),
+        F.count_if("symbols").alias("n_symbols"),
     )
     spark = docs.sparkSession
     path = fresh_dir(spark, "hosts")
     counts.write.parquet(path)
     hosts = spark.read.schema(counts.schema).parquet(path)
-    a, b = beta_prior(hosts)
-    rate = (F.col("n_failed") + a) / (F.col("n_docs") + a + b)
-    return hosts.withColumn("rate", rate).withColumn("strict", F.col("rate") >= strict_rate)
+    for name, failed in (("rate", "n_failed"), ("symbol_rate", "n_symbols")):
+        a, b = beta_prior(hosts.select("n_docs", F.col(failed).alias("n_failed")))
+        hosts = hosts.withColumn(name, (F.col(failed) + a) / (F.col("n_docs") + a + b))
+    strict = F.col("rate") >= strict_rate
+    return hosts.withColumn("strict", strict).withColumn("usual", ~strict & (F.col("symbol_rate") >= usual_rate))
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
@@ -127,15 +136,15 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
 def quality_verdicts(docs: DataFrame, strict_rate: float = 0.5) -> DataFrame:
     """Judge every row of ``docs(text, source, ...)`` by its own failures and its host's record.
 
-    A hard failure rejects a document anywhere.  A soft failure rejects it only on a
-    strict host; a document that breaks no rule stays wherever it comes from.  Returns
+    A hard failure rejects a document anywhere, and so do many symbols, except on a host
+    where such texts are usual.  Other soft failures reject it only on a strict host; a
+    document that breaks no rule stays wherever it comes from.  Returns
     ``row`` (the whole input row), ``m`` (measures), ``hard``, ``soft``, ``host_rate``
     and ``kept``.  A NULL or empty text is too short.  Repeated rows are judged alike.
     """
-    hosts = host_verdicts(docs, strict_rate).select("host", F.col("rate").alias("host_rate"), "strict")
-    return _judged(docs).join(hosts, "host").select(
-        "row", "m", "hard", "soft", "host_rate", (~F.col("hard") & ~(F.col("soft") & F.col("strict"))).alias("kept")
-    )
+    hosts = host_verdicts(docs, strict_rate).select("host", F.col("rate").alias("host_rate"), "strict", "usual")
+    rejected = F.col("hard") | (F.col("symbols") & ~F.col("usual")) | (F.col("soft") & F.col("strict"))
+    return _judged(docs).join(hosts, "host").select("row", "m", "hard", "soft", "host_rate", (~rejected).alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame, strict_rate: float = 0.5) -> DataFrame:
