@@ -74,8 +74,9 @@ def find_spans(text: Column, kind: str) -> Column:
 def _linked(docs: DataFrame, scope: int) -> DataFrame:
     """Weak candidates whose complement lies within ``scope`` code points, per (id, digest) of a text.
 
-    Candidates are joined on the text and a grid of that width, so each meets only the
-    few that fit beside it, however many the text holds.
+    The distance is the gap between two spans, none where they overlap.  Candidates are
+    joined on the text and the cells they touch of a grid of that width, so each meets only
+    the few that fit beside it, however many the text holds.
     """
     parts = docs.select(
         "id", "digest", F.array_sort(F.concat("strong", *[find_spans(F.col("text"), k) for k in WEAK])).alias("parts")
@@ -89,20 +90,21 @@ def _linked(docs: DataFrame, scope: int) -> DataFrame:
         .select("id", "digest", "p.*")
         .distinct()
         .withColumn("role", F.element_at(F.lit([ROLES[k] for k in ORDER]), F.col("rank") + 1))
-        .withColumn("cell", F.floor(F.col("start") / scope))
     )
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
     near = rows.select(
         F.col("id").alias("near_id"),
         F.col("digest").alias("near_digest"),
-        F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("near_cell"),
+        F.explode(F.sequence(first - 1, last + 1)).alias("near_cell"),
         F.col("start").alias("near_start"),
+        F.col("end").alias("near_end"),
         F.col("role").alias("near_role"),
     )
     beside = (
         F.col("id").eqNullSafe(F.col("near_id"))
         & (F.col("digest") == F.col("near_digest"))
         & (F.col("cell") == F.col("near_cell"))
-        & (F.abs(F.col("start") - F.col("near_start")) <= scope)
+        & (F.greatest("start", "near_start") - F.least("end", "near_end") <= scope)
         & (F.col("role") != F.col("near_role"))
     )
     has = {r: F.bool_or(F.col("near_role") == r) for r in ("identifier", "secret")}
@@ -113,6 +115,7 @@ def _linked(docs: DataFrame, scope: int) -> DataFrame:
     )
     return (
         rows.where(F.col("rank") >= weak_rank)
+        .withColumn("cell", F.explode(F.sequence(first, last)))
         .join(near, beside)
         .groupBy("id", "digest", "start", "rank", "end", "role")
         .agg(*[v.alias(k) for k, v in has.items()])
