@@ -84,3 +84,12 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert score_texts(no_docs, model).count() == 0
     unknown = score_texts(odd_docs, fit_katz(no_docs, 2)).collect()  # everything is unseen
     assert all(r.n_known == 0 and math.isfinite(r.score) for r in unknown)
+
+
+def test_documents_are_scored_by_two_words_of_context(spark, scratch):
+    held = [i for i in range(200) if zlib.crc32(str(i).encode()) % 5 == 1]
+    train = [i for i in range(200) if i not in held][:100]
+    rows = [(i, ("a x b", "c x d")[k % 2]) for k, i in enumerate(train)] + [(held[0], "a x b"), (held[1], "a x d")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    score = {r.doc_id: r.score for r in document_scores(spark, scratch).collect()}
+    assert score[held[0]] > score[held[1]] + 1

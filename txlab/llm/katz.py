@@ -335,7 +335,7 @@ def score_texts(docs: DataFrame, model: KatzModel, common_share: float = 1e-6) -
     return union.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
 
 
-def document_scores(spark: SparkSession, folder: str, order: int = 2) -> DataFrame:
+def document_scores(spark: SparkSession, folder: str, order: int = 3) -> DataFrame:
     """Every document's log10 probability under a model of the documents outside the held-out fifth."""
     docs = table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 5) == 1
