@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 import pytest
 
 from functools import reduce
@@ -12,6 +13,7 @@ from functools import reduce
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
+from txlab.operators import asof
 from txlab.operators.asof import point_in_time_join
 
 
@@ -180,3 +182,28 @@ def test_a_day_is_24_hours_where_clocks_change(spark):
         assert {r["id"]: r["a"] for r in found} == {1410: 7, 1440: 7, 1441: None}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("most_rows", [1, 10, 150])
+def test_cutting_busy_buckets_does_not_change_the_answer(spark, most_rows):
+    spine, history = _random_tables(spark, 11, hot_share=0.9)
+    fast = point_in_time_join(spine, history, ["k"], ["a", "b"], most_rows=most_rows)
+    slow = brute_force_as_of(spine, history, ["k"], ["a", "b"], timedelta(hours=24))
+    assert_same_rows(fast.toPandas(), slow.toPandas())
+
+
+def test_a_key_with_a_million_rows_in_six_hours_is_spread(spark):
+    """Most rows fall into the first hour; pieces follow the rows, not the clock."""
+    second = F.when(F.col("id") % 10 == 0, F.col("id") % 21600).otherwise(F.col("id") % 3600)
+    at = F.timestamp_micros(F.lit(1_735_689_600_000_000) + second * 1_000_000 + F.col("id") % 1000).alias("event_timestamp")
+    history = spark.range(1_000_000).select(F.lit(1).alias("k"), at, F.col("id").alias("v"))
+    spine = spark.range(0, 1_000_000, 997).select(F.lit(1).alias("k"), at)
+    times = history.select("k", F.col("event_timestamp").alias(asof._T), F.lit(0).alias(asof._B))
+    width = 6 * 3_600_000_000
+    pieces = asof._cut(times, asof._cuts(times, ["k"], width, 50_000), ["k"], width).groupBy(asof._PIECE).count()
+    sizes = [r["count"] for r in pieces.collect()]
+    assert sum(sizes) == 1_000_000 and max(sizes) < 100_000
+    found = point_in_time_join(spine, history, ["k"], ["v"], created=None, most_rows=50_000).toPandas()
+    past = history.toPandas().sort_values(["event_timestamp", "v"])
+    expected = pd.merge_asof(spine.toPandas().sort_values("event_timestamp"), past.drop(columns="k"), on="event_timestamp")
+    assert_same_rows(found, expected)

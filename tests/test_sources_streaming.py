@@ -8,8 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from txlab.plans import hourly
+from txlab.plans.online_table import merge_online
 from txlab.sources.files import read_lines, read_positional_csv, stack_by_header
-from txlab.sources.versions import write_version
 from txlab.sources.versions import latest_version, read_latest, write_version
 from txlab.streaming import jobs
 from txlab.streaming.sources import field_file_stream, line_stream
@@ -79,7 +79,7 @@ def _t(day, hour=0):
 
 def test_push_online_keeps_newest_whatever_the_order(spark, scratch):
     root, land, ckpt = f"{scratch}/online", f"{scratch}/land", f"{scratch}/ckpt"
-    write_version(spark.createDataFrame([(1, _t(1), _t(1), 0.1, 0.1, 1)], PUSH), root, 1)
+    merge_online(spark.createDataFrame([(1, _t(1), _t(1), 0.1, 0.1, 1)], PUSH), root)
     batches = [
         [(1, _t(3), _t(3), 0.3, 0.3, 3)],
         [(1, _t(2), _t(4), 0.2, 0.2, 2), (2, _t(2), _t(2), 0.5, 0.5, 5)],  # late event for driver 1
@@ -89,7 +89,7 @@ def test_push_online_keeps_newest_whatever_the_order(spark, scratch):
         spark.createDataFrame(rows, PUSH).write.mode("overwrite").parquet(f"{land}/b{i}")
         stream = spark.readStream.schema(PUSH).parquet(f"{land}/*")
         jobs.push_online(stream, root, ckpt).awaitTermination()
-    got = {r["driver_id"]: r["conv_rate"] for r in read_latest(spark, root).collect()}
+    got = {r["driver_id"]: r["conv_rate"] for r in jobs.latest_online(spark, root).collect()}
     assert set(got) == {1, 2} and abs(got[1] - 0.3) < 1e-6
     assert abs(got[2] - 0.5) < 1e-6
 
@@ -108,7 +108,7 @@ def test_pushes_leave_the_existing_history_readable(spark, scratch):
     assert spark.read.parquet(hist).count() == 50  # a reader that doesn't know of pushes loses nothing
 
     # The same events to both stores; running every batch again from the start changes nothing.
-    write_version(old, online, 1)
+    merge_online(old, online)
     for checkpoint in (f"{scratch}/both", f"{scratch}/again"):
         jobs.push_to_both(events(), online, f"{scratch}/hist2", checkpoint).awaitTermination()
         assert jobs.read_history(spark, f"{scratch}/hist2").count() == 2
@@ -214,7 +214,7 @@ def test_command_line_materialize_and_features(spark, scratch, sf001):
     assert main(["materialize", "--history", history, "--online", online, "--end", "2025-02-16T00:00:00"]) == 0
     assert main(["materialize", "--history", history, "--online", online, "--end", "2025-03-03T00:00:00",
                  "--start", "2025-02-16T00:00:00"]) == 0
-    assert read_latest(spark, online).exceptAll(fq.materialize_snapshot(spark, sf001)).count() == 0
+    assert jobs.latest_online(spark, online).exceptAll(fq.materialize_snapshot(spark, sf001)).count() == 0
     out = f"{scratch}/served"
     assert main(["features", "--spine", f"{sf001}/driver_spine.parquet", "--history", history,
                  "--service", "driver_activity_v2", "--output", out]) == 0

@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--output", required=True)
     a = sub.add_parser("materialize")
     a.add_argument("--history", required=True, help="Parquet feature history")
-    a.add_argument("--online", required=True, help="root folder of the versioned online table")
+    a.add_argument("--online", required=True, help="root folder of the online table")
     a.add_argument("--end", required=True, help="ISO time, UTC unless it carries an offset")
     a.add_argument("--start", help="ISO time of the previous materialization")
     a = sub.add_parser("features")
@@ -92,16 +92,12 @@ def main(argv: list[str] | None = None) -> int:
 
         sum_job(spark, args.input, args.output)
     elif args.job == "materialize":
-        from txlab.plans.features import materialize, merge_snapshot
-        from txlab.sources.versions import read_latest, write_version
+        from txlab.plans.features import materialize
+        from txlab.plans.online_table import merge_online
 
         history = spark.read.parquet(args.history)
-        end = _instant(args.end)
-        if args.start:
-            snap = merge_snapshot(read_latest(spark, args.online), history, _instant(args.start), end)
-        else:
-            snap = materialize(history, end)
-        print("version", write_version(snap, args.online))
+        start = _instant(args.start) if args.start else None
+        merge_online(materialize(history, _instant(args.end), start), args.online)
     elif args.job == "features":
         from txlab.plans.retrieval import feature_service
 

@@ -23,8 +23,9 @@ Plan, chosen so that no key has to fit in one task:
 3. The in-bucket match wins over the carried-in one; the time-to-live is
    checked last.
 
-Any bucket width gives the same answer; it only moves work between the
-two windows.  Nothing is multiplied: no history row is copied, each is
+A bucket in which a key has very many rows is cut further, at times chosen
+from counts of its rows, so a busy moment doesn't make a large task either.
+Any cut gives the same answer; it only moves work between the two windows.  Nothing is multiplied: no history row is copied, each is
 shuffled once, and the per-bucket maxima travel as partial aggregates.
 """
 
@@ -39,7 +40,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _T, _B, _SIDE, _ROW, _IN, _CARRY = "__pit_t", "__pit_b", "__pit_side", "__pit_row", "__pit_in", "__pit_carry"
-_TS, _CREATED = "__pit_ts", "__pit_created"
+_TS, _CREATED, _PIECE, _CUTS = "__pit_ts", "__pit_created", "__pit_piece", "__pit_cuts"
+# Times at which a bucket can be cut, and how many of the busiest buckets are.
+_CELLS, _MOST_CUT = 256, 10_000
 
 
 def _all_not_null(cols: Sequence[str]) -> Column:
@@ -55,6 +58,38 @@ def default_bucket(ttl: timedelta | None) -> timedelta:
     return ttl / 4 if ttl else timedelta(days=1)
 
 
+def _cell_of(col_name: str, width_us: int) -> Column:
+    """Which of the ``_CELLS`` equal parts of its bucket a time falls into."""
+    return F.expr(f"cast(div(pmod(unix_micros(`{col_name}`), {width_us}) * {_CELLS}, {width_us}) as int)")
+
+
+def _cuts(rows: DataFrame, keys: Sequence[str], width_us: int, most_rows: int) -> DataFrame:
+    """Cells before which a busy bucket is cut, so that a piece holds about ``most_rows`` rows.
+
+    Counts come from one time in 64, picked by hash, so they are the same whenever they are
+    taken.  Only the busiest buckets are listed: any other holds less than one row in
+    ``_MOST_CUT``, and the list is small enough to broadcast whatever the input.
+    """
+    share = max(1, min(64, most_rows // 1000))
+    sample = rows.where(F.pmod(F.xxhash64(*keys, _T), F.lit(share)) == 0)
+    cells = sample.groupBy(*keys, _B, _cell_of(_T, width_us).alias("cell")).agg(F.count("*").alias("n"))
+    most = F.lit(max(1, most_rows // share)).cast("long")
+    busy = cells.groupBy(*keys, _B).agg(F.sum("n").alias("rows"), F.sort_array(F.collect_list(F.struct("cell", "n"))).alias("cells"))
+    busy = busy.where(F.col("rows") > most).orderBy(F.desc("rows"), *keys, _B).limit(_MOST_CUT)
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.array().cast("array<int>").alias("cuts"))
+    fill = lambda piece, cell: F.when(
+        (piece.n > 0) & (piece.n + cell.n > most), F.struct(cell.n.alias("n"), F.concat(piece.cuts, F.array(cell.cell)).alias("cuts"))
+    ).otherwise(F.struct((piece.n + cell.n).alias("n"), piece.cuts.alias("cuts")))
+    return busy.select(*keys, _B, F.aggregate("cells", start, fill, lambda piece: piece.cuts).alias(_CUTS))
+
+
+def _cut(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], width_us: int) -> DataFrame:
+    """Number the piece of its bucket that each row falls into; 0 in buckets that aren't cut."""
+    cell = _cell_of(_T, width_us)
+    piece = F.coalesce(F.size(F.filter(_CUTS, lambda cut: cut <= cell)), F.lit(0)).alias(_PIECE)
+    return rows.join(F.broadcast(cuts), [*keys, _B], "left").select(*rows.columns, piece)
+
+
 @dataclass(eq=False)
 class AsOfSource:
     """One history table of a multi-source as-of join.
@@ -82,6 +117,7 @@ def point_in_time_join(
     created: str | None = "created",
     bucket: timedelta | None = None,
     matched_flag: str | None = None,
+    most_rows: int = 200_000,
 ) -> DataFrame:
     """Left as-of join of ``history`` onto ``spine``.
 
@@ -92,7 +128,7 @@ def point_in_time_join(
     """
     fmap = dict(features) if isinstance(features, Mapping) else {f: f for f in features}
     source = AsOfSource(history, fmap, ttl, history_ts, created, matched_flag)
-    return point_in_time_join_many(spine, keys, [source], spine_ts, bucket)
+    return point_in_time_join_many(spine, keys, [source], spine_ts, bucket, most_rows)
 
 
 def point_in_time_join_many(
@@ -101,12 +137,15 @@ def point_in_time_join_many(
     sources: Sequence[AsOfSource],
     spine_ts: str = "event_timestamp",
     bucket: timedelta | None = None,
+    most_rows: int = 200_000,
 ) -> DataFrame:
     """As-of join of several history tables with the same keys in one pass.
 
     Every source keeps its own winning row and time-to-live; they share the
     shuffle of the spine, the bucketed window and the carry-in step.  The
-    bucket width defaults to the smallest of the sources' defaults.
+    bucket width defaults to the smallest of the sources' defaults.  A key's bucket
+    with more than ``most_rows`` rows is spread over several tasks; rows of one key and
+    instant stay together.
     """
     keys = list(keys)
     outputs = [dst for s in sources for dst in s.features.values()]
@@ -147,7 +186,10 @@ def point_in_time_join_many(
             **{row: F.lit(None).cast(t) for row, t in row_types.items()},
         }
     )
-    part = [*keys, _B]
+    times = [r.select(*keys, _T, _B) for r in (left, history)]
+    cuts = _cuts(times[0].unionByName(times[1]), keys, width_us, most_rows)
+    left, history = _cut(left, cuts, keys, width_us), _cut(history, cuts, keys, width_us)
+    part = [*keys, _B, _PIECE]
 
     # 1. Newest match of every source inside the spine row's own bucket.  A
     # source's rows sort by their own payload; other sources' rows hold NULL
@@ -167,7 +209,7 @@ def point_in_time_join_many(
     wanted = left.select(*part).distinct().withColumns(
         {_SIDE: F.lit(0), **{row: F.lit(None).cast(t) for row, t in row_types.items()}}
     )
-    before = Window.partitionBy(*keys).orderBy(_B, _SIDE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy(_B, _PIECE, _SIDE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = (
         wanted.unionByName(per_bucket)
         .withColumns({f"{_CARRY}{i}": F.last(row, ignorenulls=True).over(before) for i, row in enumerate(rows)})

@@ -1,4 +1,4 @@
-"""Feature logging: served rows are appended to a date-partitioned table."""
+"""Feature logging: served rows go to a date-partitioned table, one partition per run."""
 
 from __future__ import annotations
 
@@ -7,35 +7,23 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txlab.sources.storage import path_exists
 
 
-def log_features(served: DataFrame, service: str, path: str, served_at: datetime) -> bool:
-    """Append served rows with ``service_name``, ``served_at`` and ``log_date``.
+def log_features(served: DataFrame, service: str, path: str, served_at: datetime) -> None:
+    """Log served rows with ``service_name``, ``served_at`` and ``log_date``.
 
-    The table is partitioned by ``log_date`` (the UTC date of ``served_at``).
-    A run already logged for the same service and instant is skipped, so a
-    retried job does not log twice.  Returns whether rows were written.
+    The table is partitioned by ``log_date`` (the UTC date of ``served_at``) and ``run``,
+    the service and instant.  A run's partition is replaced as a whole, so logging again
+    after a failure leaves every row once, whatever the failed attempt had written.
     """
-    spark = served.sparkSession
     stamp = F.lit(served_at).cast("timestamp")
     day = F.lit(served_at.astimezone(timezone.utc).date() if served_at.tzinfo else served_at.date())
-    if path_exists(spark, path):
-        done = (
-            spark.read.parquet(path)
-            .where((F.col("log_date") == day) & (F.col("service_name") == service) & (F.col("served_at") == stamp))
-            .limit(1)
-            .count()
-        )
-        if done:
-            return False
-    rows = served.withColumns(
-        {"service_name": F.lit(service), "served_at": stamp, "log_date": day}
-    )
-    rows.write.mode("append").partitionBy("log_date").parquet(path)
-    return True
+    run = F.format_string("%s-%d", F.lit(service), F.unix_micros(stamp))
+    rows = served.withColumns({"service_name": F.lit(service), "served_at": stamp, "log_date": day, "run": run})
+    by_run = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_date", "run")
+    by_run.parquet(path)
 
 
 def read_log(spark, path: str) -> DataFrame:
     """The log with ``log_date`` as a DATE column."""
-    return spark.read.parquet(path).withColumn("log_date", F.col("log_date").cast("date"))
+    return spark.read.parquet(path).drop("run").withColumn("log_date", F.col("log_date").cast("date"))

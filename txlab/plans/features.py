@@ -19,6 +19,7 @@ from txlab.operators.latest import newest_per_key
 from txlab.operators.on_demand import apply_on_demand
 from txlab.plans.catalog import EXAMPLE_CATALOG, driver_hourly_stats
 from txlab.plans.feature_log import log_features, read_log
+from txlab.plans.online_table import HISTORY_COLUMNS, merge_online, read_online
 from txlab.plans.retrieval import features_as_of, historical_features, online_features, snapshot
 from txlab.sources.files import table
 from txlab.sources.storage import fresh_dir
@@ -31,12 +32,13 @@ SPAN_END = datetime(2025, 3, 3, tzinfo=UTC)
 MID_SPAN = datetime(2025, 2, 16, tzinfo=UTC)
 # Instant of the expiring online lookup.
 TTL_LOOKUP_AT = datetime(2025, 3, 2, 12, tzinfo=UTC)
+# Previous run of the materialization by arrival.
+LAST_ARRIVAL = datetime(2025, 3, 2, 12, tzinfo=UTC)
 # Days replayed by the daily materialization.
 REPLAY_FIRST_DAY, REPLAY_LAST_DAY = date(2025, 2, 1), date(2025, 3, 2)
 
 HOURLY = ["driver_hourly_stats:conv_rate", "driver_hourly_stats:acc_rate", "driver_hourly_stats:avg_daily_trips"]
 CONV_PLUS = ["transformed_conv_rate:conv_rate_plus_val1", "transformed_conv_rate:conv_rate_plus_val2"]
-HISTORY_COLUMNS = ["driver_id", "event_timestamp", "created", "conv_rate", "acc_rate", "avg_daily_trips"]
 FEATURES = ["conv_rate", "acc_rate", "avg_daily_trips"]
 
 
@@ -194,6 +196,24 @@ def materialize_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, root)
 
 
+def materialize_arrived(history: DataFrame, online: str, start: datetime | None, end: datetime) -> None:
+    """Merge the history rows written from ``start`` to ``end``, exclusive, into the online table.
+
+    Rows are chosen by when they were written, not by what time they are about, so one that
+    reports late or corrects an earlier row isn't missed.
+    """
+    arrived = F.col("created") < F.lit(end)
+    merge_online(history.where(arrived if start is None else arrived & (F.col("created") >= F.lit(start))), online)
+
+
+def materialize_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the online table from what had arrived at noon, then merge what arrived by midnight."""
+    stats, online = table(spark, folder, "driver_stats"), fresh_dir(spark, "online-table")
+    materialize_arrived(stats, online, None, LAST_ARRIVAL)
+    materialize_arrived(stats, online, LAST_ARRIVAL, SPAN_END)
+    return read_online(spark, online)
+
+
 def daily_materialize_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the online table day by day, one snapshot version per day.
 
@@ -505,3 +525,10 @@ SELECT driver_id, event_timestamp AS newest_event,
        (epoch_us(TIMESTAMPTZ '2025-03-03 00:00:00+00') - epoch_us(event_timestamp)) / 1000000 AS age_seconds,
        epoch_us(TIMESTAMPTZ '2025-03-03 00:00:00+00') - epoch_us(event_timestamp) > 86400000000 AS expired
 FROM snap"""
+
+MATERIALIZE_BY_ARRIVAL_SQL = """
+SELECT driver_id, event_timestamp, created, conv_rate, acc_rate, avg_daily_trips FROM (
+  SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY event_timestamp DESC, created DESC,
+    conv_rate DESC NULLS LAST, acc_rate DESC NULLS LAST, avg_daily_trips DESC NULLS LAST) AS newest
+  FROM driver_stats WHERE created < TIMESTAMPTZ '2025-03-03 00:00:00+00')
+WHERE newest = 1"""

@@ -13,18 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txlab.operators.latest import newest_per_key
 from txlab.operators.profile import length_between
 from txlab.plans.hourly import column_sum
+from txlab.plans.online_table import HISTORY_COLUMNS, HISTORY_SCHEMA, merge_online, read_online
 from txlab.plans.transactions import FIELDS, REASONS, parse_fields, passes_rules, row_cause, type_fields
-from txlab.sources.versions import read_latest, version_path, write_version
+from txlab.sources.versions import read_latest, write_version
 from txlab.streaming.batches import read_batches, write_batch
 
-FEATURE_HISTORY_COLUMNS = ["driver_id", "event_timestamp", "created", "conv_rate", "acc_rate", "avg_daily_trips"]
-FEATURE_HISTORY_SCHEMA = (
-    "driver_id BIGINT, event_timestamp TIMESTAMP, created TIMESTAMP, conv_rate FLOAT, acc_rate FLOAT,"
-    " avg_daily_trips BIGINT"
-)
 TYPED_SCHEMA = (
     "transaction_id BIGINT, tx_datetime TIMESTAMP, customer_id BIGINT, terminal_id BIGINT, tx_amount DOUBLE,"
     " tx_time_seconds BIGINT, tx_time_days INT, tx_fraud INT, tx_fraud_scenario INT"
@@ -76,21 +71,13 @@ def _append_pushes(batch: DataFrame, history: str, batch_id: int) -> None:
     The folder's name isn't of the ``key=value`` kind, so files that lie in ``history`` stay
     visible to any reader.
     """
-    batch.select(*FEATURE_HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{history}/pushed/batch-{batch_id:09d}")
+    batch.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{history}/pushed/batch-{batch_id:09d}")
 
 
 def read_history(spark, history: str) -> DataFrame:
     """The whole offline history: the files in ``history`` and every pushed batch."""
-    reader = spark.read.schema(FEATURE_HISTORY_SCHEMA).option("recursiveFileLookup", True)
-    return reader.parquet(history).select(*FEATURE_HISTORY_COLUMNS)
-
-
-def _merge_online(batch: DataFrame, online_root: str, batch_id: int) -> None:
-    """Batch ``b`` reads version ``b + 1`` and writes version ``b + 2``; version 1 is the starting snapshot."""
-    spark, target = batch.sparkSession, batch_id + 2
-    previous = spark.read.parquet(version_path(online_root, target - 1)).select(*FEATURE_HISTORY_COLUMNS)
-    rows = previous.unionByName(batch.select(*FEATURE_HISTORY_COLUMNS))
-    write_version(newest_per_key(rows, ["driver_id"], ["event_timestamp", "created"]), online_root, target)
+    reader = spark.read.schema(HISTORY_SCHEMA).option("recursiveFileLookup", True)
+    return reader.parquet(history).select(*HISTORY_COLUMNS)
 
 
 def push_offline(events: DataFrame, history: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -105,12 +92,16 @@ def push_offline(events: DataFrame, history: str, checkpoint: str, available_now
 def push_online(
     events: DataFrame, online_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Merge every batch of pushed events into the versioned online table.
+    """Merge every batch of pushed events into the online table, rewriting only the buckets that hold its drivers.
 
-    A replayed batch finds its version already complete and changes nothing.  The newest
-    row per driver wins whatever the arrival order.
+    The newest row per driver wins whatever the arrival order, so a replayed batch changes nothing.
     """
-    push = lambda batch, batch_id: _merge_online(batch, online_root, batch_id)
+
+    def push(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        merge_online(batch, online_root)
+        batch.unpersist()
+
     return _start(events.writeStream.foreachBatch(push), checkpoint, available_now)
 
 
@@ -126,15 +117,15 @@ def push_to_both(
     def push(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         _append_pushes(batch, history, batch_id)
-        _merge_online(batch, online_root, batch_id)
+        merge_online(batch, online_root)
         batch.unpersist()
 
     return _start(events.writeStream.foreachBatch(push), checkpoint, available_now)
 
 
 def latest_online(spark, online_root: str) -> DataFrame:
-    """The newest complete version of the online table."""
-    return read_latest(spark, online_root)
+    """The online table after the last finished merge."""
+    return read_online(spark, online_root)
 
 
 def clean_transactions_stream(
