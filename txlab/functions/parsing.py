@@ -53,9 +53,4 @@ def parse_datetime(c: Column | str) -> Column:
     impossible dates such as 30 February and bare dates give NULL.
     """
     s = _text(c)
-    pieces = F.split(s, "[- :]")
-    year, month, day, hour, minute, second = [pieces.getItem(i).try_cast("int") for i in range(6)]
-    ok = s.rlike(DATETIME) & (second < 60)
-    return F.when(
-        ok, F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"))
-    )
+    return F.when(s.rlike(DATETIME), F.concat(s, F.lit("Z")).try_cast("timestamp"))
