@@ -12,7 +12,7 @@ from txlab.plans.online_table import merge_online
 from txlab.sources.files import read_lines, read_positional_csv, stack_by_header
 from txlab.sources.versions import latest_version, read_latest, write_version
 from txlab.streaming import jobs
-from txlab.streaming.sources import field_file_stream, line_stream
+from txlab.streaming.sources import field_file_stream, file_stream, line_stream
 
 
 def _write(path, text):
@@ -165,7 +165,7 @@ def test_transaction_stream_equals_batch(spark, scratch):
     land, out, ckpt = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ckpt"
     for name, text in files.items():
         _write(f"{land}/{name}", text)
-        jobs.clean_transactions_stream(line_stream(spark, land), out, ckpt).awaitTermination()
+        jobs.clean_transactions_stream(file_stream(spark, land), out, ckpt).awaitTermination()
     counts = {r["reason"]: r["rows"] for r in jobs.defect_totals(spark, out).collect()}
     assert counts == {"duplicate": 2, "structure": 1, "rule": 1, "missing": 1}
     accepted = spark.read.parquet(f"{out}/accepted")
@@ -243,3 +243,30 @@ def test_typed_csv_skips_comments_and_nulls_bad_values(spark, scratch):
     _write(f"{scratch}/typed/a.csv", "#field,other\n1,x\n2\nabc,y\n3000000000,z\n")
     rows = [tuple(r) for r in read_typed_csv(spark, f"{scratch}/typed", "field INT, other STRING").collect()]
     assert len(rows) == 4 and set(rows) == {(1, "x"), (2, None), (None, "y"), (None, "z")}
+
+
+def test_a_landed_file_of_many_splits_is_cleaned(spark, scratch):
+    """Large files land in two batches, the second repeating rows of the first; the result is the batch job's."""
+    from txlab.plans import transactions as tx
+
+    # Made-up transaction files for the test.
+    row = lambda i, fraud="0": f"{i},2025-02-{i % 5 + 1:02d} 00:00:{i % 60:02d},{i % 7},{i % 11},{i}.5,{i},,{fraud},0"
+    header = ",".join(tx.FIELDS)
+    first = [header, *[row(i) for i in range(900)], *[row(i) for i in range(0, 900, 9)], "too,short", row(5, ""), row(6, "2")]
+    second = [header, *[row(i) for i in range(600, 1200)], row(5, ""), row(7, "2"), "x,2025-02-01 00:00:00,1,1,1,1,1,0,0"]
+    land, out = f"{scratch}/land", f"{scratch}/out"
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        for name, lines in (("a", first), ("b", second)):
+            _write(f"{land}/{name}.txt", "\n".join(lines))
+            jobs.clean_transactions_stream(file_stream(spark, land), out, f"{scratch}/ckpt").awaitTermination()
+        # Running every batch again from the start changes nothing.
+        jobs.clean_transactions_stream(file_stream(spark, land, 1), out, f"{scratch}/again").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    raw = read_lines(spark, land, line_numbers=True)
+    accepted = spark.read.schema(jobs.TYPED_SCHEMA).parquet(f"{out}/accepted/batch=*")
+    assert accepted.exceptAll(tx.clean_transactions(raw)).count() == 0 and accepted.count() == 1200
+    counts = lambda df: {r["reason"]: r["rows"] for r in df.collect()}
+    assert counts(jobs.defect_totals(spark, out)) == counts(tx.defect_counts(raw)) == {"structure": 1, "missing": 1, "duplicate": 401, "rule": 3}

@@ -2,62 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlab.plans.transactions import clean_transactions
 from txlab.sources.files import table
 
 DAY = 86_400_000_000  # microseconds
-EXACT = "decimal(38,9)"  # differences of running totals lose nothing
+#: What tells clean rows apart: rows that share an id are few, so a 64-bit hash of all columns tells those apart.
+ROW = ["transaction_id", "row_hash"]
 
 
 def history_totals(rows: DataFrame, key: str, days: list[int], values: dict[str, str]) -> DataFrame:
     """Totals over the earlier rows with the same key, for windows of some days before each row.
 
-    ``rows(id, at, ...)`` has a time in microseconds; ``values`` maps output names to
-    expressions to add up.  Returns id and, per value and window, ``<name>_<days>d``: the
+    ``rows`` has the columns ``ROW`` and a time ``at`` in microseconds; ``values`` maps output
+    names to expressions to add up.  Returns ``ROW`` and, per value and window, ``<name>_<days>d``: the
     total over rows from ``at`` less the window, inclusive, to ``at``, exclusive.
 
-    A window's total is the running total at its end less that at its start.  Running
-    totals are taken within each key and day, and a small table of whole days adds what
-    came before, so a key with very many rows is spread over as many tasks as it has days.
+    A window is the end of the day in which it starts, the whole days between and the
+    beginning of the row's own day.  The three are added and nothing is ever taken away, so
+    a total keeps its precision beside much greater amounts outside its window.  Running
+    totals are taken within each key and day, so a key with very many rows is spread over
+    as many tasks as it has days.
     """
-    events = rows.where(F.col(key).isNotNull()).select(
-        F.lit(None).cast("long").alias("id"), key, "at", F.lit(None).cast("int").alias("back"),
-        *[F.expr(e).cast(EXACT).alias(n) for n, e in values.items()],
-    )
+    present, names = rows.where(F.col(key).isNotNull()), list(values)
+    nothing = [F.lit(None).cast("long").alias("transaction_id"), F.lit(None).cast("long").alias("row_hash")]
+    events = present.select(*nothing, key, "at", F.lit(None).cast("int").alias("back"), *[F.expr(e).alias(n) for n, e in values.items()])
+    types = {f.name: f.dataType for f in events.schema.fields}
     back = F.explode(F.array(*[F.lit(d) for d in [0, *days]])).alias("back")
-    asked = rows.where(F.col(key).isNotNull()).select("id", key, "at", back).select(
-        "id", key, (F.col("at") - F.col("back") * DAY).alias("at"), "back", *[F.lit(None).cast(EXACT).alias(n) for n in values]
+    asked = present.select(*ROW, key, "at", back).select(
+        *ROW, key, (F.col("at") - F.col("back") * DAY).alias("at"), "back", *[F.lit(None).cast(types[n]).alias(n) for n in names]
     )
     both = events.union(asked).withColumn("day", F.floor(F.col("at") / DAY))
-    per_day = both.groupBy(key, "day").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in values])
-    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(key, "day", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_before") for n in values])
-    # At equal times questions stand before events, so an event never counts for its own instant.
-    running = Window.partitionBy(key, "day").orderBy("at", F.col("back").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    totals = both.select("id", key, "day", "back", *[F.coalesce(F.sum(n).over(running), F.lit(0)).alias(n) for n in values])
-    totals = totals.where("id is not null").join(offsets, [key, "day"])
-    at = {(n, d): F.sum(F.when(F.col("back") == d, F.col(n) + F.col(f"{n}_before"))) for n in values for d in [0, *days]}
-    return totals.groupBy("id").agg(*[(at[n, 0] - at[n, d]).alias(f"{n}_{d}d") for n in values for d in days])
+    # At equal times an event counts for windows that start there, not for those that end there.
+    is_event, from_first = F.col("back").isNull(), (Window.unboundedPreceding, Window.currentRow)
+    until = Window.partitionBy(key, "day").orderBy("at", is_event).rowsBetween(*from_first)
+    since = Window.partitionBy(key, "day").orderBy(F.desc("at"), F.desc(is_event)).rowsBetween(*from_first)
+    part = lambda n: F.when(F.col("back") == 0, F.sum(n).over(until)).otherwise(F.sum(n).over(since))
+    parts = both.select(*ROW, key, "day", "back", *[part(n).alias(n) for n in names]).where(~is_event)
 
+    per_day = both.groupBy(key, "day").agg(*[F.sum(n).alias(n) for n in names])
+    between = {d: Window.partitionBy(key).orderBy("day").rangeBetween(1 - d, -1) for d in days if d > 1}
+    whole = per_day.select(key, "day", *[F.sum(n).over(w).alias(f"{n}_{d}d_whole") for n in names for d, w in between.items()])
+    parts = parts.join(whole, [key, "day"])
 
-def with_history(clean: DataFrame) -> DataFrame:
-    """Clean transactions with their customer's and terminal's history over the days before.
+    def total(n: str, d: int) -> Column:
+        mine = F.when(F.col("back").isin(0, d), F.col(n))
+        days_between = F.when(F.col("back") == 0, F.col(f"{n}_{d}d_whole")) if d > 1 else F.lit(None)
+        return (F.coalesce(F.sum(mine), F.lit(0)) + F.coalesce(F.sum(days_between), F.lit(0))).alias(f"{n}_{d}d")
 
-    The rows must be distinct; each is known by a hash of all its columns.
-    """
-    rows = clean.withColumns({"id": F.xxhash64(*clean.columns), "at": F.unix_micros("tx_datetime")})
-    customer = history_totals(rows, "customer_id", [1, 7], {"customer_tx": "1", "customer_amount": "tx_amount"})
-    terminal = history_totals(rows, "terminal_id", [7], {"terminal_tx": "1", "terminal_fraud": "tx_fraud"})
+    return parts.groupBy(*ROW).agg(*[total(n, d) for n in names for d in days])
+
+
+def with_history(clean: DataFrame) -> DataFrame:
+    """Distinct clean transactions with their customer's and terminal's history over the days before."""
+    values = [part for c in clean.columns for part in (F.col(c), F.col(c).isNull())]  # a hash alone passes over NULLs
+    rows = clean.withColumns({"row_hash": F.xxhash64(*values), "at": F.unix_micros("tx_datetime")})
+    customer = history_totals(rows, "customer_id", [1, 7], {"customer_tx": "1L", "customer_amount": "tx_amount"})
+    terminal = history_totals(rows, "terminal_id", [7], {"terminal_tx": "1L", "terminal_fraud": "cast(tx_fraud as long)"})
     share = lambda total, n: F.try_divide(F.col(total).cast("double"), F.col(n).cast("double"))
-    return rows.join(customer, "id", "left").join(terminal, "id", "left").select(
+    return rows.join(customer, ROW, "left").join(terminal, ROW, "left").select(
         *clean.columns,
-        F.col("customer_tx_1d").cast("long").alias("customer_tx_1d"),
-        F.col("customer_tx_7d").cast("long").alias("customer_tx_7d"),
+        "customer_tx_1d",
+        "customer_tx_7d",
         share("customer_amount_7d", "customer_tx_7d").alias("customer_mean_amount_7d"),
-        F.col("terminal_tx_7d").cast("long").alias("terminal_tx_7d"),
+        "terminal_tx_7d",
         share("terminal_fraud_7d", "terminal_tx_7d").alias("terminal_fraud_rate_7d"),
     )
 

@@ -27,8 +27,8 @@ def _source_file() -> Column:
     return F.col("_metadata.file_path")
 
 
-def read_lines(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
-    """Read text files (a file, folder or glob) as one row per line.
+def read_lines(spark: SparkSession, path: str | list[str], line_numbers: bool = False) -> DataFrame:
+    """Read text files (files, folders or globs) as one row per line.
 
     Columns ``file`` (the file's path) and ``value`` (the line without its line break; a
     blank line is ``""``).  Sub-folders (daily folders, say) are read too, and large files

@@ -9,6 +9,8 @@ batch ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ def batch_path(table_path: str, batch_id: int) -> str:
     return f"{table_path.rstrip('/')}/batch={batch_id:09d}"
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write (or rewrite) one batch's rows."""
-    df.write.mode("overwrite").parquet(batch_path(table_path, batch_id))
+def write_batch(df: DataFrame, table_path: str, batch_id: int, by: Sequence[str] = ()) -> None:
+    """Write (or rewrite) one batch's rows, in folders by the columns ``by``."""
+    df.write.mode("overwrite").partitionBy(*by).parquet(batch_path(table_path, batch_id))
 
 
 def read_batches(spark: SparkSession, table_path: str, schema: str, before: int | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from txlab.operators.profile import length_between
 from txlab.plans.hourly import column_sum
 from txlab.plans.online_table import HISTORY_COLUMNS, HISTORY_SCHEMA, merge_online, read_online
-from txlab.plans.transactions import FIELDS, REASONS, parse_fields, passes_rules, row_cause, type_fields
+from txlab.plans.transactions import FIELDS, REASONS, classify_checked, with_checks
+from txlab.sources.files import read_lines
 from txlab.sources.versions import read_latest, write_version
 from txlab.streaming.batches import read_batches, write_batch
 
@@ -25,6 +26,7 @@ TYPED_SCHEMA = (
     " tx_time_seconds BIGINT, tx_time_days INT, tx_fraud INT, tx_fraud_scenario INT"
 )
 COUNT_SCHEMA = "reason STRING, rows BIGINT"
+SEEN_SCHEMA = "a BIGINT, b BIGINT, day DATE"
 
 
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -128,53 +130,56 @@ def latest_online(spark, online_root: str) -> DataFrame:
     return read_online(spark, online_root)
 
 
-def clean_transactions_stream(
-    lines: DataFrame, output_root: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
+def _without_seen(checked: DataFrame, seen: DataFrame) -> DataFrame:
+    """Classified rows of one batch, those of them marked as duplicates that an earlier batch brought.
+
+    Only the first of equal rows can be new, so each row of ``seen`` meets at most one.
+    Equal rows share their transaction day, so only the days of the batch are read.
+    """
+    days = [r["day"] for r in checked.select("day").distinct().collect()]
+    known = seen.where(F.col("day").isin(days)).withColumn("known", F.lit(True))
+    reason = F.when(F.col("known"), "duplicate").otherwise(F.col("reason"))
+    return checked.join(known, ["day", "a", "b"], "left").withColumn("reason", reason)
+
+
+def clean_transactions_stream(files: DataFrame, output_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Clean landing transaction files batch by batch, with global de-duplication.
 
-    The typed rows already seen live in Spark's streaming state: a
-    ``dropDuplicates`` branch over complete rows yields, per micro-batch,
-    the rows whose typed values arrive for the first time, whatever file
-    brings them.  It is unioned with the branch of all rows, so each batch
-    can tell firsts from copies with work proportional to the batch alone.
+    ``files`` is a stream of paths (:func:`txlab.streaming.sources.file_stream`).  Each
+    batch reads its files in splits, however large they are, and classifies their rows as
+    the batch job does.  Rows that came in earlier batches are known by 128 bits of hash,
+    kept under ``output_root/seen`` by transaction day.
 
     Each batch writes accepted rows, rejected rows with their cause and its
     per-cause counts under ``output_root/{accepted,quarantine,counts}/batch=<id>``,
     then the running totals as a new version of ``output_root/totals``.
     """
-    paths = {name: f"{output_root}/{name}" for name in ("accepted", "quarantine", "counts", "totals")}
-    rows = lines.where((F.col("line_no") > 1) & (F.col("value") != ""))
-    typed = type_fields(parse_fields(rows)).withColumns({"__pre": row_cause(), "__valid": passes_rules()})
-    cols = ["file", "line_no", "value", "structure_ok", *FIELDS, "__pre", "__valid"]
-    every = typed.select(*cols, F.lit(False).alias("__first"))
-    firsts = typed.where(F.col("__pre").isNull()).dropDuplicates(FIELDS).select(*cols, F.lit(True).alias("__first"))
+    paths = {name: f"{output_root}/{name}" for name in ("accepted", "quarantine", "counts", "totals", "seen")}
+    values = [part for f in FIELDS for part in (F.col(f), F.col(f).isNull())]  # a hash alone passes over NULLs
+    first = F.coalesce(F.col("reason"), F.lit("rule")) == "rule"
+    identity = {
+        "day": F.when(first, F.date_from_unix_date(F.floor(F.unix_micros("tx_datetime") / 86_400_000_000).cast("int"))),
+        "a": F.when(first, F.xxhash64(*values)),
+        "b": F.when(first, F.xxhash64(F.lit(1), *values)),
+    }
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        first = batch.where(F.col("__first")).select("file", "line_no", F.lit(True).alias("__is_first"))
-        reason = F.coalesce(
-            F.col("__pre"),
-            F.when(F.col("__is_first").isNull(), "duplicate"),
-            F.when(~F.col("__valid"), "rule"),
-        )
-        checked = (
-            batch.where(~F.col("__first"))
-            .join(first, on=["file", "line_no"], how="left")
-            .select("file", "line_no", "value", *FIELDS, reason.alias("reason"))
-            .persist()
-        )
+        landed = [r["path"] for r in batch.collect()]
+        typed = with_checks(read_lines(spark, landed, line_numbers=True)).persist()
+        seen = read_batches(spark, paths["seen"], SEEN_SCHEMA, before=batch_id)
+        checked = _without_seen(classify_checked(typed).withColumns(identity), seen).persist()
         write_batch(checked.where(F.col("reason").isNull()).select(*FIELDS), paths["accepted"], batch_id)
         rejected = checked.where(F.col("reason").isNotNull())
         write_batch(rejected.select("file", "line_no", "value", "reason"), paths["quarantine"], batch_id)
         write_batch(rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")), paths["counts"], batch_id)
+        write_batch(checked.where(first).select("a", "b", "day"), paths["seen"], batch_id, by=["day"])
         totals = read_batches(spark, paths["counts"], COUNT_SCHEMA, before=batch_id + 1)
         write_version(totals.groupBy("reason").agg(F.sum("rows").alias("rows")).coalesce(1), paths["totals"], batch_id + 1)
         checked.unpersist()
-        batch.unpersist()
+        typed.unpersist()
 
-    return _start(every.unionByName(firsts).writeStream.foreachBatch(process), checkpoint, available_now)
+    return _start(files.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def defect_totals(spark, output_root: str) -> DataFrame:

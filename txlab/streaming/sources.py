@@ -5,32 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LINE_SCHEMA = "file STRING, line_no INT, value STRING"
 
+def line_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Lines of text files landing in ``folder`` and its sub-folders as a stream of ``(file, value)``.
 
-def line_stream(
-    spark: SparkSession, folder: str, fmt: str = "text", max_files: int | None = None, line_numbers: bool = True
-) -> DataFrame:
-    """Lines of files landing in ``folder`` and its sub-folders as a stream of ``(file, line_no, value)``.
-
-    ``fmt="parquet"`` reads files that already hold line rows.  ``fmt="text"`` reads raw
-    text files; with ``line_numbers`` each file is one record split into lines, so a file
-    must fit in a task.  Without, files of any size are read in splits and ``line_no`` is NULL.
+    Large files are read in splits.
     """
     reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if fmt == "parquet":
-        return reader.schema(LINE_SCHEMA).parquet(folder)
-    file = F.col("_metadata.file_path").alias("file")
-    if not line_numbers:
-        return reader.text(folder).select(file, F.lit(None).cast("int").alias("line_no"), "value")
-    whole = reader.text(folder, wholetext=True).select(file, F.col("value").alias("text"))
-    # The line breaks that the split reader knows; the last ends a line rather than starting one.
-    body = F.regexp_replace(F.col("text"), r"(\r\n|\r|\n)\z", "")
-    return whole.select("file", F.posexplode(F.split(body, r"\r\n|\r|\n", -1)).alias("pos", "value")).select(
-        "file", (F.col("pos") + 1).cast("int").alias("line_no"), "value"
-    )
+    return reader.text(folder).select(F.col("_metadata.file_path").alias("file"), "value")
+
+
+def file_stream(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
+    """Paths of files landing in ``folder`` and its sub-folders, at most ``max_files`` in a batch.
+
+    Nothing of the files is read: a job that needs a whole batch at once, to number its
+    lines say, reads the files itself.
+    """
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True).option("maxFilesPerTrigger", max_files)
+    return reader.schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY").load(folder).select("path")
 
 
 def field_file_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
