@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import statistics
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.sql import functions as F
 
 from tests.conftest import check_against_sql
-from txlab.operators.metrics import accuracy, binned_roc_auc, evaluate, roc_auc, weighted_f1
+from txlab.operators.metrics import accuracy, binned_roc_auc, compare_auc, evaluate, roc_auc, weighted_f1, with_below
 from txlab.operators.promotion import current_aliases, promotion_history
 from txlab.plans import runs as run_jobs
 
@@ -136,3 +137,46 @@ def test_record_run_appends(spark, scratch):
 def test_run_queries_match_sql(spark, tables):
     check_against_sql(run_jobs.promotion_history(spark, tables), tables, run_jobs.PROMOTION_HISTORY_SQL)
     check_against_sql(run_jobs.current_aliases(spark, tables), tables, run_jobs.CURRENT_ALIASES_SQL)
+
+
+def _compared(rows):
+    """AUCs, gain and standard error from the definition, pair by pair; ``rows`` are (label, old, new)."""
+    places = {0: [], 1: []}
+    for label, *scores in rows:
+        share = [
+            sum(1.0 if (s > t) == bool(label) and s != t else 0.5 if s == t else 0.0 for m, *other in rows if m != label for t in [other[k]])
+            / sum(m != label for m, *_ in rows)
+            for k, s in enumerate(scores)
+        ]
+        places[label].append(share)
+    aucs = [statistics.fmean(p[k] for p in places[1]) for k in (0, 1)]
+    error = sum(statistics.variance(new - old for old, new in side) / len(side) for side in places.values()) ** 0.5
+    return aucs[0], aucs[1], aucs[1] - aucs[0], error
+
+
+def test_comparing_models_follows_the_definition(spark):
+    rnd = random.Random(8)
+    rows = [(int(rnd.random() < 0.3), round(rnd.random(), 1), round(rnd.gauss(0, 1), 1)) for _ in range(150)]
+    df = spark.createDataFrame(rows, "label INT, old DOUBLE, new DOUBLE")
+    result = tuple(compare_auc(df, "old", "new").first())
+    assert result == pytest.approx(_compared(rows), rel=1e-9)
+    back = tuple(compare_auc(df.withColumn("old", F.exp("old")), "new", "old").first())
+    assert back == pytest.approx((result[1], result[0], -result[2], result[3]), rel=1e-9)
+    assert compare_auc(df, "old", "old").first()["standard_error"] == 0
+
+
+def test_comparing_needs_two_rows_of_each_class(spark):
+    rows = [(1, 0.1, 0.2), (0, 0.3, 0.1), (0, 0.5, 0.9), (1, None, 0.5), (None, 0.5, 0.5)]
+    df = spark.createDataFrame(rows, "label INT, old DOUBLE, new DOUBLE")
+    assert tuple(compare_auc(df, "old", "new").first()) == (0.0, 0.5, 0.5, None)
+    assert tuple(compare_auc(df.where("label = 0"), "old", "new").first()) == (None,) * 4
+    assert tuple(compare_auc(df.where("false"), "old", "new").first()) == (None,) * 4
+
+
+@pytest.mark.parametrize("ranges", [None, 1, 7])
+def test_running_totals_over_ranges(spark, ranges):
+    rows = [(g, float(v), v % 5) for g in ("a", None) for v in random.Random(2).sample(range(1000), 300)] + [("a", float("nan"), 1)]
+    found = with_below(spark.createDataFrame(rows, "g STRING, v DOUBLE, n LONG"), "v", ["n"], ["g"], ranges).collect()
+    smaller = lambda v, w: v < w or (v == v and w != w)
+    assert len(found) == len(rows)
+    assert all(r["n_below"] == sum(n for g, v, n in rows if g == r["g"] and smaller(v, r["v"])) for r in found)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txlab.operators.metrics import evaluate, roc_auc, rows_below
+from txlab.operators.metrics import evaluate, roc_auc, with_below
 from txlab.operators.profile import class_balance as balance, null_profile as nulls
 from txlab.operators.sampling import fold_of, sample_exact, shuffle_with_ids, split_side
 from txlab.plans.registry import champion_path, read_registry, register_runs
@@ -446,9 +446,9 @@ def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     per_score = scored.groupBy("probability").agg(
         F.count("*").alias("n"), F.count_if(F.col(LABEL) == 1).alias("fraud")
     )
-    below = rows_below(per_score, "probability", "n")
+    below = with_below(per_score, "probability", ["n"])
     total = scored.agg(F.count("*")).first()[0]
-    decile = (1 + F.floor(10 * F.col("below") / total)).cast("int")
+    decile = (1 + F.floor(10 * F.col("n_below") / total)).cast("int")
     return below.groupBy(decile.alias("decile")).agg(
         F.sum("n").alias("rows"),
         (F.sum(F.col("probability") * F.col("n")) / F.sum("n")).alias("mean_probability"),
