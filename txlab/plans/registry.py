@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from txlab.operators.promotion import registered_runs
 from txlab.sources.files import table
 from txlab.sources.storage import fresh_dir
-from txlab.sources.versions import read_latest, write_version
+from txlab.sources.versions import read_latest, update_latest
 
 COLUMNS = ["model_name", "version", "run_id", "finished_at", "model_path", "auc", "best_num_trees", "best_max_depth"]
 SCHEMA = (
@@ -28,22 +28,25 @@ def register_runs(runs: DataFrame, registry: str) -> None:
     """Add registered runs with an AUC to the registry as their models' next versions.
 
     Within one call runs are ordered by finish time.  A version takes the
-    champion alias if it beats every earlier version, else the challenger alias.
+    champion alias if it beats every earlier version, else the challenger alias.  Several
+    jobs may register at once; each continues from what the others stored.
     """
+    def add(stored: DataFrame | None) -> DataFrame:
+        stored = spark.createDataFrame([], SCHEMA) if stored is None else stored
+        new = registered_runs(runs).join(stored.select("run_id"), "run_id", "left_anti")
+        known = stored.groupBy("model_name").agg(F.max("version").alias("last"), F.max("auc").alias("best"))
+        order = Window.partitionBy("model_name").orderBy("finished_at", "run_id")
+        earlier = F.max("auc").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        best = F.greatest("best", earlier)  # NULL only where both are
+        versions = new.join(known, "model_name", "left").select(
+            "*",
+            (F.coalesce("last", F.lit(0)) + F.row_number().over(order)).cast("int").alias("version"),
+            F.when(best.isNull() | (F.col("auc") > best), "champion").otherwise("challenger").alias("took"),
+        )
+        return stored.unionByName(versions.select(*COLUMNS, "took"))
+
     spark = runs.sparkSession
-    stored = read_latest(spark, registry)
-    stored = spark.createDataFrame([], SCHEMA) if stored is None else stored
-    new = registered_runs(runs).join(stored.select("run_id"), "run_id", "left_anti")
-    known = stored.groupBy("model_name").agg(F.max("version").alias("last"), F.max("auc").alias("best"))
-    order = Window.partitionBy("model_name").orderBy("finished_at", "run_id")
-    earlier = F.max("auc").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    best = F.greatest("best", earlier)  # NULL only where both are
-    versions = new.join(known, "model_name", "left").select(
-        "*",
-        (F.coalesce("last", F.lit(0)) + F.row_number().over(order)).cast("int").alias("version"),
-        F.when(best.isNull() | (F.col("auc") > best), "champion").otherwise("challenger").alias("took"),
-    )
-    write_version(stored.unionByName(versions.select(*COLUMNS, "took")), registry)
+    update_latest(spark, registry, add)
 
 
 def read_registry(spark: SparkSession, registry: str) -> DataFrame:

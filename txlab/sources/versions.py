@@ -3,11 +3,17 @@
 A job must not overwrite the table it is reading.  Each write goes to a new
 folder ``<root>/version=<n>``; Spark's commit protocol drops a ``_SUCCESS``
 marker only once all files are in place, and readers take the highest
-version that has one.  One writer per table is assumed.
+version that has one.  :func:`write_version` assumes one writer per table;
+:func:`update_latest` lets several take turns.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -66,3 +72,39 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
         return version
     df.write.mode("overwrite").parquet(version_path(root, version))
     return version
+
+
+def _claim(spark: SparkSession, root: str, version: int) -> bool:
+    """Take a version number by creating a file, which only one writer can."""
+    fs, claim, _ = _fs(spark, f"{root.rstrip('/')}/_claims/{version:06d}")
+    try:
+        return bool(fs.createNewFile(claim))
+    except Py4JJavaError as error:
+        if "AlreadyExists" in str(error.java_exception.getClass().getName()):
+            return False
+        raise
+
+
+def update_latest(spark: SparkSession, root: str, change: Callable[[DataFrame | None], DataFrame], patience: float = 60) -> int:
+    """Write ``change(latest version)`` as the next version and return its number, however many writers there are.
+
+    The rows are written aside first; then the writer claims the next number and renames
+    them to it.  A writer that finds the number taken starts again from what the other one
+    wrote, so no change is lost.  One that dies between claim and rename blocks the table:
+    after ``patience`` seconds the others end with an error that names the claim.
+    """
+    while True:
+        latest = latest_version(spark, root) or 0
+        aside = f"{root.rstrip('/')}/_aside-{uuid.uuid4().hex}"
+        change(read_latest(spark, root)).write.parquet(aside)
+        fs, staged, jvm = _fs(spark, aside)
+        if _claim(spark, root, latest + 1):
+            if not fs.rename(staged, jvm.org.apache.hadoop.fs.Path(version_path(root, latest + 1))):
+                raise RuntimeError(f"could not move {aside} to version {latest + 1}")
+            return latest + 1
+        fs.delete(staged, True)
+        end = time.monotonic() + patience
+        while (latest_version(spark, root) or 0) <= latest:
+            if time.monotonic() > end:
+                raise TimeoutError(f"version {latest + 1} of {root} was claimed but never written; remove its file in _claims")
+            time.sleep(0.1)
