@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlab.operators.asof import point_in_time_join
-from txlab.plans.features import driver_sources
+from txlab.operators.metrics import with_below
+from txlab.plans.features import FEATURES, MID_SPAN, driver_sources
 from txlab.sources.files import table
 
 
@@ -39,6 +42,42 @@ def served_feature_consistency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def distribution_distance(served: DataFrame, history: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
+    """Kolmogorov-Smirnov distance of served values from the history, per ``by`` and feature.
+
+    That is the greatest difference between the shares of either side's values up to any
+    point.  It is exact: between two served values only the history's share moves, so it
+    is taken at each served value and just below.  Returns ``by``, feature, served_values
+    and distance, NULL where either side has no values; NULL and NaN count as none.
+    """
+
+    def counted(df: DataFrame, ids: list[str]) -> DataFrame:
+        values = df.select(*ids, *[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in features])
+        return values.unpivot(ids, list(features), "feature", "value").where("value is not null").groupBy(*ids, "feature", "value").agg(F.count("*").alias("n"))
+
+    mine, past = counted(served, [by]), counted(history, [])
+    points = past.union(mine.select("feature", "value", F.lit(0).cast("long"))).groupBy("feature", "value").agg(F.sum("n").alias("past"))
+    met = with_below(mine, "value", ["n"], [by, "feature"]).join(with_below(points, "value", ["past"], ["feature"]), ["feature", "value"])
+    met = met.join(past.groupBy("feature").agg(F.sum("n").alias("all_past")), "feature")
+    met = met.join(mine.groupBy(by, "feature").agg(F.sum("n").alias("all")), [by, "feature"])
+    gap = lambda n, past: F.abs(n / F.col("all") - past / F.col("all_past"))
+    below = gap(F.col("n_below"), F.col("past_below"))
+    at = gap(F.col("n_below") + F.col("n"), F.col("past_below") + F.col("past"))
+    distances = met.groupBy(by, "feature").agg(F.max(F.greatest(below, at)).alias("distance"))
+    every = served.select(by).distinct().select(by, F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
+    sizes = mine.groupBy(by, "feature").agg(F.sum("n").alias("served_values"))
+    return every.join(sizes, [by, "feature"], "left").join(distances, [by, "feature"], "left").select(
+        by, "feature", F.coalesce("served_values", F.lit(0)).alias("served_values"), "distance"
+    )
+
+
+def served_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each day's served values lie from the history of the first half of the span."""
+    log = table(spark, folder, "feature_log").where(F.col("log_date") >= F.lit(MID_SPAN.date()))
+    history = table(spark, folder, "driver_stats").where(F.col("event_timestamp") < F.lit(MID_SPAN))
+    return distribution_distance(log, history, "log_date", FEATURES)
+
+
 # Expected results (DuckDB) of the jobs above.
 FEATURE_LOG_BY_DAY_SQL = """
 SELECT service_name, log_date, count(*) AS rows, count(DISTINCT driver_id) AS drivers
