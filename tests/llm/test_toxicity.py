@@ -1,6 +1,7 @@
+import math
 import random
 
-from txlab.llm.toxicity import document_toxicity, fit_sentences, labelled_bags, score_toxicity
+from txlab.llm.toxicity import SentenceModel, document_toxicity, features, fit_sentences, labelled_bags, score_toxicity
 from tests.llm.conftest import prose
 
 
@@ -45,3 +46,21 @@ def test_held_out_accuracy(spark, data_root):
     held = [r for r in document_toxicity(spark, folder).collect() if r.held_out and r.doc_id in labels]
     flagged = [labels[r.doc_id] for r in held if r.predicted]
     assert sum(flagged) >= 0.9 * len(flagged) and sum(flagged) >= 0.7 * sum(labels[r.doc_id] for r in held)
+
+
+def test_partitions_do_not_change_the_model(spark):
+    """Near copies with different labels too: each label's own copy counts."""
+    docs, labels = corpus(spark)
+    docs = docs.union(docs.selectExpr("doc_id + 1000", "text")).persist()
+    labels = labels.union(labels.selectExpr("doc_id + 1000", "if(doc_id % 7 = 0, 1 - label, label)"))
+    models = [fit_sentences(labelled_bags(docs.repartition(n), labels.repartition(n), 1000)) for n in (1, 7)]
+    assert models[0] == models[1] and models[0].weights
+
+
+def test_sentence_scores_combine_by_noisy_or(spark):
+    weights = {features(word)[0]: weight for word, weight in ((b"rude", 3.0), (b"vile", 1.0))}
+    text = "A calm start. A rude word! A rude and vile one"
+    row = score_toxicity(spark.createDataFrame([(1, text)], "doc_id long, text string"), SentenceModel(-2.0, weights)).first()
+    sentences = [1 / (1 + math.exp(-z)) for z in (-2.0, 1.0, 2.0)]
+    assert math.isclose(row.score, 1 - math.prod(1 - p for p in sentences))
+    assert [round(s.score, 9) for s in row.offending] == [round(p, 9) for p in sentences[1:]]

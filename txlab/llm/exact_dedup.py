@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlab.llm.skew import join_facts
 from txlab.llm.text import SPACE
-from txlab.sources import table
+from txlab.sources import fresh_dir, table
 
 
 def _with_content(docs: DataFrame) -> DataFrame:
@@ -42,9 +43,11 @@ def exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
     count in group_size and share one verdict.  A NULL doc_id stays only in a group
     without any other id.  An empty table gives an empty result.
     """
-    groups = duplicate_groups(docs, salts)
+    spark, groups, path = docs.sparkSession, duplicate_groups(docs, salts), fresh_dir(docs.sparkSession, "texts")
+    groups.write.parquet(path)
+    groups = spark.read.schema(groups.schema).parquet(path)
     rows = _with_content(docs).select("doc_id", "text_sha256", F.octet_length("content").alias("n_bytes"))
-    return rows.join(groups, ["text_sha256", "n_bytes"]).select(
+    return join_facts(rows, groups, ["text_sha256", "n_bytes"], "group_size").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 

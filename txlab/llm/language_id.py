@@ -35,18 +35,26 @@ class Grams:
             yield ((a << np.uint64(42)) | (b << np.uint64(21)) | c)[b > 0]
 
 
+def mask_words(languages: list[str]) -> int:
+    """How many 64-bit words have room for a bit of each language."""
+    return max(1, -(-len(languages) // 64))
+
+
 @dataclass
 class LanguageFilter:
-    """Slots holding one bit per language; a language has a gram if its bit is set in all the gram's slots."""
+    """Slots holding one bit per language; a language has a gram if its bit is set in all the gram's slots.
+
+    A slot is a row of as many 64-bit words as the languages need.
+    """
 
     languages: list[str]  # the most frequent first
     slots: np.ndarray
 
     @classmethod
     def build(cls, languages: list[str], grams: np.ndarray, masks: np.ndarray) -> LanguageFilter:
-        """Add each gram for the languages in its mask; about one slot in five or fewer gets used."""
+        """Add each gram for the languages in its row of ``masks``; about one slot in five or fewer gets used."""
         size = 1 << max(10, int(16 * max(1, len(grams))).bit_length())
-        made = cls(languages, np.zeros(size, np.uint64))
+        made = cls(languages, np.zeros((size, mask_words(languages)), np.uint64))
         for place in made.places(grams):
             np.bitwise_or.at(made.slots, place, masks)
         return made
@@ -58,14 +66,15 @@ class LanguageFilter:
 
     def languages_of(self, grams: np.ndarray) -> np.ndarray:
         """A mask per gram of all languages that (probably) have it."""
-        found = np.full(len(grams), np.iinfo(np.uint64).max, np.uint64)
+        found = np.full((len(grams), self.slots.shape[1]), np.iinfo(np.uint64).max, np.uint64)
         for place in self.places(grams):
             found &= self.slots[place]
         return found
 
     def bits(self, masks: np.ndarray) -> np.ndarray:
         """How many of the masks have each language's bit."""
-        return np.array([np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(self.languages))], float)
+        places = [(i // 64, np.uint64(1 << i % 64)) for i in range(len(self.languages))]
+        return np.array([np.count_nonzero(masks[:, word] & bit) for word, bit in places], float)
 
     def false_positives(self) -> np.ndarray:
         """The share of foreign grams that each language seems to have."""
@@ -105,31 +114,30 @@ def learn_languages(texts: DataFrame, least_share: float = 1e-4, of_top: float =
     A language has a gram that makes up at least ``least_share`` of its grams, and at
     least ``of_top`` of the largest share that any language has; so foreign passages
     don't blur it.  That is at most 1 / ``least_share`` grams per language, whatever the
-    corpus.  At most 64 languages.
+    corpus.
     """
     counts = gram_counts(texts.where("text is not null and lang is not null"))
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals, key=lambda lang: (-totals[lang], lang))
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a slot has 64 bits")
     if not languages:
-        return LanguageFilter.build([], np.empty(0, np.uint64), np.empty(0, np.uint64))
+        return LanguageFilter.build([], np.empty(0, np.uint64), np.empty((0, 1), np.uint64))
     spark = texts.sparkSession
     facts = spark.createDataFrame([(x, i, totals[x]) for i, x in enumerate(languages)], "lang string, bit int, total long")
     share = counts.join(F.broadcast(facts), "lang").withColumn("share", F.col("n") / F.col("total"))
     one = F.lit(1).cast("long")
-    mask = F.aggregate("has", F.lit(0).cast("long"), lambda m, x: m.bitwiseOR(F.call_function("shiftleft", one, x.bit)))
+    place = lambda word, x: F.when(F.floor(x.bit / 64) == word, F.call_function("shiftleft", one, x.bit % 64)).otherwise(F.lit(0).cast("long"))
+    mask = lambda word: F.aggregate("has", F.lit(0).cast("long"), lambda m, x: m.bitwiseOR(place(word, x))).alias(f"mask{word}")
+    words = range(mask_words(languages))
     typical = (
         share.where(F.col("share") >= least_share)
         .groupBy("gram")
         .agg(F.collect_list(F.struct("share", "bit")).alias("has"), F.max("share").alias("top"))
         .select("gram", F.filter("has", lambda x: x.share >= of_top * F.col("top")).alias("has"))
-        .select("gram", mask.alias("mask"))
+        .select("gram", *[mask(word) for word in words])
         .toArrow()
     )
-    return LanguageFilter.build(
-        languages, typical["gram"].to_numpy().view(np.uint64), typical["mask"].to_numpy().view(np.uint64)
-    )
+    masks = np.stack([typical[f"mask{word}"].to_numpy() for word in words], axis=1)
+    return LanguageFilter.build(languages, typical["gram"].to_numpy().view(np.uint64), masks.view(np.uint64))
 
 
 def identify_languages(docs: DataFrame, known: LanguageFilter) -> DataFrame:

@@ -44,9 +44,10 @@ def features(word: bytes) -> list[int]:
 def labelled_bags(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """Up to ``most`` labelled documents as bags of sentences.
 
-    Returns label, n_sentences, words (hashed features) and sentence (the number of the
-    sentence that each stands in).  The choice is by a hash of doc_id.  Of near copies
-    mostly one is returned, lest one label count many times.
+    Returns label, n_sentences, id (a hash of doc_id), words (hashed features) and sentence
+    (the number of the sentence that each stands in).  The choice is by id.  Of near copies
+    with the same label mostly one is returned, that of the least id, lest one label count
+    many times.
     """
     chosen = (
         labels.where("label is not null and doc_id is not null")
@@ -55,22 +56,23 @@ def labelled_bags(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         .orderBy(F.xxhash64("doc_id"))
         .limit(most)
     )
-    names = ["label", "key", "n_sentences", "words", "sentence"]
+    names = ["label", "id", "key", "n_sentences", "words", "sentence"]
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for label, text in zip(batch.column("label").to_pylist(), batch.column("text")):
+            for label, id_, text in zip(batch.column("label").to_pylist(), batch.column("id").to_pylist(), batch.column("text")):
                 shingles, digest = shingle_set(text.as_py(), hashes)
                 sentences = SENTENCE.findall(text.as_py() or "")
                 found = [(f, k) for k, s in enumerate(sentences) for w in sentence_words(s) for f in features(w)]
                 lists = [pa.array([[x[i] for x in found]], pa.list_(pa.int32())) for i in (0, 1)]
-                row = [pa.array([label], pa.int32()), pa.array([shingles[:1].tobytes() or digest], pa.binary())]
+                row = [pa.array([label], pa.int32()), pa.array([id_]), pa.array([shingles[:1].tobytes() or digest], pa.binary())]
                 yield pa.RecordBatch.from_arrays([*row, pa.array([len(sentences)], pa.int32()), *lists], names=names)
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
-    found = texts.mapInArrow(bags, "label int, key binary, n_sentences int, words array<int>, sentence array<int>")
-    return found.dropDuplicates(["key"]).drop("key")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", F.xxhash64("doc_id").alias("id"), "text")
+    found = texts.mapInArrow(bags, "label int, id long, key binary, n_sentences int, words array<int>, sentence array<int>")
+    first = F.min_by(F.struct("n_sentences", "id", "words", "sentence"), "id").alias("first")
+    return found.groupBy("key", "label").agg(first).select("label", "first.*")
 
 
 def telling_features(bags: DataFrame, least_docs: int = 10, deviations: float = 4.0) -> np.ndarray:
@@ -101,9 +103,10 @@ def fit_sentences(bags: DataFrame, steps: int = 200, l1: float = 3e-4) -> Senten
                 kept = np.isin(word.values.to_numpy(), known)
                 words.append(word.values.to_numpy()[kept]), places.append(place.values.to_numpy()[kept])
             lists = [pa.array(x, pa.list_(pa.int32())) for x in (words, places)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], names=names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *lists], names=names)
 
-    rows = bags.mapInArrow(telling, bags.schema).toArrow().combine_chunks()
+    # In the same order however the documents are partitioned, so that sums round alike.
+    rows = bags.mapInArrow(telling, bags.schema).toArrow().sort_by("id").combine_chunks()
     label = rows["label"].to_numpy()
     if not label.any() or label.all():  # nothing to tell apart
         return SentenceModel(20.0 if len(label) and label.all() else -20.0, {})
