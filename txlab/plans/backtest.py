@@ -7,11 +7,12 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlab.functions.derived import fill_missing
 from txlab.operators.metrics import evaluate
 from txlab.plans.runs import log_run, record_run
 from txlab.plans.training import DEFAULT_DEPTH, DEFAULT_TREES, LABEL, complete_rows, feature_columns, fit_classifier, load_model, save_model, score
 from txlab.plans.transaction_history import transaction_history_features
-from txlab.sources.files import table
+from txlab.sources.files import from_rows, table
 from txlab.sources.storage import fresh_dir
 
 TEST_WEEKS = [datetime(2025, 2, day, tzinfo=timezone.utc) for day in (10, 17, 24)]
@@ -45,7 +46,7 @@ def backtest(df: DataFrame, weeks: list[datetime], runs: str, timestamp: str = "
             quality = spark.createDataFrame([(n_test, None, None, None)], "rows BIGINT, auc DOUBLE, accuracy DOUBLE, f1 DOUBLE")
         run = log_run(quality, "backtest", f"{start:%Y-%m-%d}", runs, DEFAULT_TREES, DEFAULT_DEPTH).first()
         out.append((start.date(), n_train, n_test, run["auc"], run["accuracy"], run["f1"]))
-    return spark.createDataFrame(out, RESULT)
+    return from_rows(spark, out, RESULT)
 
 
 def backtest_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +61,7 @@ def score_since(rows: DataFrame, start: datetime, path: str) -> DataFrame:
     as 0.  Where all training rows share a label it is every row's probability.
     """
     transaction = [c for c in rows.columns if not c.startswith(("customer_tx", "customer_mean", "terminal_tx", "terminal_fraud"))]
-    rows = rows.fillna(0, HISTORY_FEATURES)
+    rows = rows.withColumns(fill_missing([(c, t) for c, t in rows.dtypes if c in HISTORY_FEATURES]))
     train, new = rows.where(F.col("tx_datetime") < F.lit(start)), rows.where(F.col("tx_datetime") >= F.lit(start))
     n, least, most = _labels(train, "tx_fraud")
     if n and least != most:
