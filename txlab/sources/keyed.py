@@ -1,39 +1,22 @@
 """Tables of one row per key that are brought up to date by rewriting only what changes.
 
-Rows lie in hash buckets.  A merge writes new copies of the buckets that it touches to a
-folder of its own, then a new version of a small index that names the current folder of
-each bucket.  Readers see the old table until that index is complete.  Replaced copies
-stay on disk, where running readers may still need them.
+Rows lie in hash buckets; a merge rewrites those that it touches.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlab.operators.latest import newest_per_key
-from txlab.sources.versions import read_latest, write_version
-
-INDEX = "bucket INT, folder STRING, buckets INT"
-
-
-def _index(spark: SparkSession, root: str) -> dict[int, tuple]:
-    """Folder of every bucket that has rows, and the number of buckets; one small row each."""
-    index = read_latest(spark, f"{root}/index")
-    return {r["bucket"]: (r["folder"], r["buckets"]) for r in index.collect()} if index is not None else {}
-
-
-def _read(spark: SparkSession, root: str, index: dict[int, tuple], schema) -> DataFrame:
-    paths = [f"{root}/{folder}/bucket={bucket}" for bucket, (folder, _) in index.items()]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+from txlab.sources.buckets import read_buckets, read_index, replace_buckets
 
 
 def read_keyed(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The current rows of the table at ``root``; none before the first merge."""
-    return _read(spark, root, _index(spark, root), schema)
+    return read_buckets(spark, root, schema, read_index(spark, root).folders)
 
 
 def merge_newest(rows: DataFrame, root: str, keys: Sequence[str], order: Sequence[str], buckets: int = 16) -> list[int]:
@@ -44,17 +27,14 @@ def merge_newest(rows: DataFrame, root: str, keys: Sequence[str], order: Sequenc
     are ignored.  ``buckets`` counts when the table is new; a bucket should fit in a task.
     One writer per table is assumed.
     """
-    spark, index = rows.sparkSession, _index(rows.sparkSession, root)
-    buckets = next(iter(index.values()))[1] if index else buckets
+    spark, index = rows.sparkSession, read_index(rows.sparkSession, root)
+    buckets = index.state or buckets
     rows = rows.dropna(subset=list(keys))
     home = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     touched = sorted(r["bucket"] for r in rows.select(home.alias("bucket")).distinct().collect())
     if not touched:
         return []
-    before = _read(spark, root, {b: index[b] for b in touched if b in index}, rows.schema)
-    newest = newest_per_key(rows.unionByName(before), keys, order).withColumn("bucket", home)
-    folder = f"data/{uuid.uuid4().hex}"
-    newest.repartition("bucket").write.partitionBy("bucket").parquet(f"{root}/{folder}")
-    index |= {b: (folder, buckets) for b in touched}
-    write_version(spark.createDataFrame([(b, *at) for b, at in index.items()], INDEX).coalesce(1), f"{root}/index")
+    before = read_buckets(spark, root, rows.schema, {b: index.folders[b] for b in touched if b in index.folders})
+    newest = newest_per_key(rows.unionByName(before), keys, order)
+    replace_buckets(newest, home, root, index, touched, buckets)
     return touched
