@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txlab.llm.skew import join_facts
 from txlab.sources import fresh_dir
 
 LINKS = "a binary, b binary"
@@ -105,6 +106,7 @@ def connected(links: DataFrame) -> DataFrame:
     Each pass hooks every node's larger neighbours, then its smaller ones, to the least
     node next to it, so the links shrink to stars in a number of passes that grows with
     the logarithm of the longest chain.  Each pass is written to the session's shared folder.
+    The many links of a star's centre stay spread over tasks.
     """
     spark = links.sparkSession
 
@@ -117,11 +119,13 @@ def connected(links: DataFrame) -> DataFrame:
 
     now, mark = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     while mark[0]:
-        both = now.union(now.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(low, "a").where("b != least").select("b", "least").union(low)
+        both, n = now.union(now.select("b", "a")), F.count("*").alias("n")
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), n)
+        hooked = join_facts(both, least, ["a"], "n", total=2 * mark[0]).where("b > a")
+        large = hooked.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("least"), n)
+        hooked = join_facts(large, low, ["a"], "n", total=mark[0]).where("b != least")
+        small = hooked.select("b", "least").union(low.select("a", "least"))
         last = mark
         now, mark = written(small.toDF("a", "b").distinct())
         if mark == last:

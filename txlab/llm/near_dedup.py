@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from txlab.llm.graph import connected, in_blocks, link_meetings
 from txlab.llm.shingles import MinHasher, WordHashes, shingle_set
+from txlab.llm.skew import join_facts
 from txlab.sources import fresh_dir, table
 
 #: A pair at the least similarity of 0.75 shares one of 32 bands of 4 samples but for five in a million.
@@ -94,7 +95,8 @@ def _candidate_clusters(nodes: DataFrame) -> DataFrame:
     """(node, root) of distinct texts that band keys and sketches connect."""
     entries = nodes.select("node", F.explode("bands").alias("band"))
     crowded = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = entries.join(crowded, "band").join(nodes.select("node", "sketch"), "node")
+    members = join_facts(entries, crowded, ["band"], "n", total=BANDS * nodes.count())
+    members = members.join(nodes.select("node", "sketch"), "node")
     return connected(link_meetings(in_blocks(members, "band", "n", 1024), _alike))
 
 
@@ -138,18 +140,26 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     nodes = features.where("n_shingles > 0").dropDuplicates(["node"])
     clusters = _candidate_clusters(nodes)
     sizes = clusters.groupBy("root").agg(F.count("*").alias("n"))
+    sized = join_facts(clusters, sizes, ["root"], "n")
     # One row stands for each node; its text is found again by document.
-    chosen = features.groupBy("node").agg(F.min("doc_id").alias("id")).join(clusters.join(sizes, "root"), "node")
+    chosen = features.groupBy("node").agg(F.min("doc_id").alias("id")).join(sized, "node")
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(chosen, "id")
     meetings = in_blocks(_with_shingles(texts), "root", "n", 256)
     links = link_meetings(meetings, lambda meeting: _overlapping(meeting, percent))
     groups = connected(links)
 
-    rows = features.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-    rows = rows.withColumn("group", F.coalesce("root", "node"))
-    least = rows.groupBy("group").agg(F.min("doc_id").alias("least"))
+    # What all copies of a text share is worked out once for the text.
+    copies = features.groupBy("node").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    copies = copies.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    least = copies.groupBy("group").agg(F.min("id").alias("least"), F.count("*").alias("texts"))
+    members = join_facts(copies, least, ["group"], "texts").select("node", "copies", "least")
+    members_path = fresh_dir(spark, "near-groups")
+    members.write.parquet(members_path)
+    members = spark.read.schema(members.schema).parquet(members_path)
+
+    rows = join_facts(features.select("doc_id", "n_shingles", "node"), members, ["node"], "copies")
     component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return rows.join(least, "group").select(
+    return rows.select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),

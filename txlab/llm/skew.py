@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_facts(rows: DataFrame, facts: DataFrame, key: list[str], count: str, share: float = 1e-4) -> DataFrame:
+def join_facts(
+    rows: DataFrame, facts: DataFrame, key: list[str], count: str, share: float = 1e-4, total: int | None = None
+) -> DataFrame:
     """Inner join of ``rows`` with ``facts``, which holds one row per key and in ``count`` how many rows have it.
 
     Keys with more than ``share`` of all rows, fewer than ``1 / share`` keys whatever the
     input, are broadcast, and their rows stay spread.  The other rows meet their fact by a
-    shuffle.  ``facts`` is read three times, so it should be a written table.
+    shuffle.  ``total`` is the number of all rows, added up from ``facts`` if not given.
+    ``facts`` is read up to three times, so it should be cheap to compute again.
     """
-    total = facts.agg(F.sum(count)).first()[0] or 0
+    if total is None:
+        total = facts.agg(F.sum(count)).first()[0] or 0
     frequent, names = F.col(count) > total * share, [c for c in facts.columns if c not in key]
     hot = facts.where(frequent).select(*key, F.struct(*names).alias("_hot"))
     cold = facts.where(~frequent).select(*key, F.lit(0).alias("_spread"), F.struct(*names).alias("_cold"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlab.llm.skew import join_facts
 from txlab.sources import fresh_dir, table
 
 #: Host, slash, start of the path.  A rule also covers subdomains; the longest that fits wins.
@@ -124,12 +125,15 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], order: int = 4) -> DataFr
     )
     grams = distinct.select("key", "label", "held", F.explode(_grams(F.col("url"), order)).alias("gram"))
     counted = grams.groupBy("gram").agg(
-        *[F.count_if((F.col("label") == s) & ~F.col("held")).alias(s) for s in ("allow", "block")]
+        *[F.count_if((F.col("label") == s) & ~F.col("held")).alias(s) for s in ("allow", "block")], F.count("*").alias("n")
     )
-    counts_path, scores_path = fresh_dir(spark, "url-grams"), fresh_dir(spark, "url-scores")
+    counts_path, ratios_path, scores_path = [fresh_dir(spark, f"url-{name}") for name in ("grams", "ratios", "scores")]
     counted.write.parquet(counts_path)
-    ratios = markov_ratios(spark.read.schema(counted.schema).parquet(counts_path), order)
-    scored = grams.join(ratios, "gram").groupBy("key").agg(
+    counts = spark.read.schema(counted.schema).parquet(counts_path)
+    ratios = markov_ratios(counts, order).join(counts.select("gram", "n"), "gram")
+    ratios.write.parquet(ratios_path)
+    ratios = spark.read.schema(ratios.schema).parquet(ratios_path)
+    scored = join_facts(grams, ratios, ["gram"], "n").groupBy("key").agg(
         F.avg("ratio").alias("score"), F.first("label").alias("label"), F.first("held").alias("held")
     )
     scored.write.parquet(scores_path)
