@@ -20,7 +20,9 @@ def join_facts(
         total = facts.agg(F.sum(count)).first()[0] or 0
     frequent, names = F.col(count) > total * share, [c for c in facts.columns if c not in key]
     hot = facts.where(frequent).select(*key, F.struct(*names).alias("_hot"))
-    cold = facts.where(~frequent).select(*key, F.lit(0).alias("_spread"), F.struct(*names).alias("_cold"))
+    # Frequent keys have a number here that none of their rows gets.  A plain 0 for the others would be
+    # moved out of the join's keys, and all rows of a frequent key would go to one task again.
+    cold = facts.select(*key, F.when(frequent, -1).otherwise(0).alias("_spread"), F.struct(*names).alias("_cold"))
     spread = F.when(F.col("_hot").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(*rows.columns), F.lit(4096)).cast("int"))
     met = rows.join(F.broadcast(hot), key, "left").withColumn("_spread", spread).join(cold, [*key, "_spread"], "left")
     fact = met.withColumn("_fact", F.coalesce("_hot", "_cold")).where("_fact is not null")
