@@ -27,6 +27,7 @@ TYPED_SCHEMA = (
 )
 COUNT_SCHEMA = "reason STRING, rows BIGINT"
 SEEN_SCHEMA = "a BIGINT, b BIGINT, day DATE"
+SEEN_FILES = 4  # that a batch adds for each transaction day
 
 
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -173,7 +174,9 @@ def clean_transactions_stream(files: DataFrame, output_root: str, checkpoint: st
         rejected = checked.where(F.col("reason").isNotNull())
         write_batch(rejected.select("file", "line_no", "value", "reason"), paths["quarantine"], batch_id)
         write_batch(rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")), paths["counts"], batch_id)
-        write_batch(checked.where(first).select("a", "b", "day"), paths["seen"], batch_id, by=["day"])
+        # A few files for each day, not one from every task.
+        new = checked.where(first).select("a", "b", "day").repartition("day", F.pmod("a", F.lit(SEEN_FILES)))
+        write_batch(new, paths["seen"], batch_id, by=["day"])
         totals = read_batches(spark, paths["counts"], COUNT_SCHEMA, before=batch_id + 1)
         write_version(totals.groupBy("reason").agg(F.sum("rows").alias("rows")).coalesce(1), paths["totals"], batch_id + 1)
         checked.unpersist()
