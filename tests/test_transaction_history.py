@@ -34,3 +34,12 @@ def test_amounts_of_any_size_keep_their_means(spark):
     small = th.with_history(clean.where("transaction_id in (1, 2, 3, 4, 5)"))
     means = {r["transaction_id"]: r["customer_mean_amount_7d"] for r in small.collect()}
     assert means[4] == 4e-10 and abs(means[5] - 3e-10) < 1e-22
+
+
+def test_raw_lines_are_cleaned_once(spark, scratch):
+    """The features read stored clean rows, not the raw lines again for each history."""
+    lines = [("raw/a.txt", 1, "header"), ("raw/a.txt", 2, "5,2025-02-01 10:00:00,1,2,3.5,36000,0,0,0")]
+    spark.createDataFrame(lines, "file STRING, line_no INT, value STRING").write.parquet(f"{scratch}/tx_lines.parquet")
+    found = th.transaction_history_features(spark, scratch)
+    assert found.count() == 1
+    assert not [f for f in found.inputFiles() if "tx_lines" in f]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txlab.plans.transactions import clean_transactions
 from txlab.sources.files import table
+from txlab.sources.storage import fresh_dir
 
 DAY = 86_400_000_000  # microseconds
 #: What tells clean rows apart: rows that share an id are few, so a 64-bit hash of all columns tells those apart.
@@ -73,8 +74,14 @@ def with_history(clean: DataFrame) -> DataFrame:
 
 
 def transaction_history_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the raw transactions and add what was known just before each."""
-    return with_history(clean_transactions(table(spark, folder, "tx_lines")))
+    """Clean the raw transactions and add what was known just before each.
+
+    The clean rows are written first: each history reads them several times, and parsing
+    the lines costs more than all else.
+    """
+    clean, path = clean_transactions(table(spark, folder, "tx_lines")), fresh_dir(spark, "clean-transactions")
+    clean.write.parquet(path)
+    return with_history(spark.read.schema(clean.schema).parquet(path))
 
 
 # Expected result (DuckDB) over the clean transactions as a table ``clean``.
