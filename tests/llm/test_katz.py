@@ -1,13 +1,16 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txlab.llm.corpus_scores import score_corpus
+from txlab.llm.corpus_scores import CorpusModel, score_corpus
 from txlab.llm.katz import document_scores, fit_katz, grams_of, hashed, keys, score_texts
+from txlab.llm.lexicon import END, Lexicon
 
 WORDS = [f"w{i}" for i in range(12)]
 
@@ -64,6 +67,19 @@ def test_corpus_scores_equal_those_of_a_stored_model(spark, corpus):
         assert (found[i].base_score, found[i].score) == pytest.approx((r.base_score, r.score))
 
 
+def test_dealing_texts_takes_bounded_memory():
+    """However many texts a task gets, it holds few of their words and grams at once."""
+    model = CorpusModel(Lexicon({END: 1, b"common": 2}, np.array([0, 10, 1000]), 2, 1010, 2), {}, 4)
+    texts = ((i, i, True, "common " * 500 + f"scarce{i} " * 500) for i in range(1200))
+    tracemalloc.start()
+    try:
+        dealt = sum(len(data) > 0 for _, (_, data) in model.deal_texts(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert dealt > 16 and peak < 80 * (1 << 20)
+
+
 def test_grams_of_infrequent_words_are_kept(spark):
     """In a large corpus too, words below any share of it have grams of their own."""
     texts = ["common " * 60_000] * 10 + ["scarce pair"] * 5 + ["single find"]

@@ -31,7 +31,9 @@ from txlab.llm.text import lower_words
 from txlab.sources import fresh_dir
 
 LOW = (1 << 32) - 1
-HELD = 1 << 20  # tokens of texts that a task deals out at once
+HELD = 1 << 19  # tokens of texts that a task deals out at once
+WORDS = 1 << 16  # tokens that a task holds as words, unless they are of one text
+SHARE = 1 << 21  # learnt tokens for each task that grams are dealt to
 PIECE = 1 << 18  # tokens whose grams a task counts at once, unless they surround one word
 SUMS = ["n_tokens", "n_known", "base_score", "score"]
 
@@ -162,21 +164,27 @@ class CorpusModel:
         """Estimates of common words alone, 0 for others."""
         return np.where(word > START, self.p[np.maximum(word, START)], 0.0)
 
-    def deal_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of ``(row, doc_id, learn, text)``: texts with their sums so far, and their grams."""
-        held, words, sizes = [], [], []
-        for batch in (texts.slice(at, 256) for texts in batches for at in range(0, len(texts), 256)):
-            for text in batch.column("text"):
-                before = len(words)
-                words += lower_words(text.as_py())
-                words.append(END)
-                sizes.append(len(words) - before)
-            held.append(batch.select(["row", "doc_id", "learn"]))
-            if len(words) > HELD:
-                yield from self.dealt(pa.Table.from_batches(held), self.numbers(words), np.array(sizes))
-                held, words, sizes = [], [], []
-        if words:
-            yield from self.dealt(pa.Table.from_batches(held), self.numbers(words), np.array(sizes))
+    def deal_texts(self, texts: Iterator[tuple]) -> Iterator[Block]:
+        """Blocks of ``(row, doc_id, learn, text)``: texts with their sums so far, and their grams.
+
+        Words become numbers every few texts, which take a fraction of their memory.
+        """
+        held, numbers, words, sizes, size = [], [], [], [], 0
+        for *about, text in texts:
+            before = len(words)
+            words += lower_words(text)
+            words.append(END)
+            held.append(about)
+            sizes.append(len(words) - before)
+            if len(words) > WORDS:
+                numbers.append(self.numbers(words))
+                size += len(words)
+                words = []
+            if size > HELD:
+                yield from self.dealt(held, np.concatenate(numbers), np.array(sizes))
+                held, numbers, sizes, size = [], [], [], 0
+        if held:
+            yield from self.dealt(held, np.concatenate([*numbers, self.numbers(words)]), np.array(sizes))
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Common words by rank and all others by a hash, below 0."""
@@ -186,26 +194,25 @@ class CorpusModel:
         out[scarce] = -1 - (hashes >> np.uint64(1)).astype(np.int64)
         return out
 
-    def dealt(self, texts: pa.Table, w: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def dealt(self, texts: list[list], w: np.ndarray, sizes: np.ndarray) -> Iterator[Block]:
+        rows, doc_ids, learn = zip(*texts)
+        rows = np.array(rows)
         starts = np.cumsum(sizes) - sizes
+        common = w > START
+        base = np.where(common, np.log10((self.lexicon.counts[np.maximum(w, START)] + 0.5) / self.scale), 0.0)
+        n_known, base = np.add.reduceat(common.astype(np.int64), starts), np.add.reduceat(base, starts)
+        text = {"row": rows, "doc_id": pa.array(doc_ids), "n_tokens": sizes, "n_known": n_known, "base_score": base}
+        yield from deal("text", task_of(self.parts, rows), **text)
+
         v = np.roll(w, 1)
         v[starts] = START
         u = np.roll(v, 1)
         u[starts] = START
-        row, learn = (np.repeat(x, sizes) for x in arrays(texts, "row", "learn"))
-        common = w > START
-        base = np.where(common, np.log10((self.lexicon.counts[np.maximum(w, START)] + 0.5) / self.scale), 0.0)
-        n_known, base = np.add.reduceat(common.astype(np.int64), starts), np.add.reduceat(base, starts)
-        text = {"row": texts["row"], "doc_id": texts["doc_id"], "n_tokens": sizes, "n_known": n_known, "base_score": base}
-        blocks = [deal("text", task_of(self.parts, texts["row"].to_numpy()), **text)]
         often = self.frequent_at(v) >= 0
-        for kind, rows, by in (("around", ~often, (v,)), ("frequent", often, (v, w)), ("scarce", ~common, (w,))):
-            columns = {"row": row, "v": v, "w": w, "learn": learn} | ({} if kind == "scarce" else {"u": u})
-            to = task_of(self.parts, *[word[rows] for word in by])
-            blocks.append(deal(kind, to, **{c: x[rows] for c, x in columns.items()}))
-        for part in blocks:
-            for to, (kind, data) in part:
-                yield pa.RecordBatch.from_pylist([{"to": to, "kind": kind, "data": data}])
+        columns = {"row": np.repeat(rows, sizes), "v": v, "w": w, "learn": np.repeat(np.array(learn), sizes), "u": u}
+        for kind, chosen, by in (("around", ~often, "v"), ("frequent", often, "vw"), ("scarce", ~common, "w")):
+            to = task_of(self.parts, *[columns[word][chosen] for word in by])
+            yield from deal(kind, to, **{c: x[chosen] for c, x in columns.items() if (kind, c) != ("scarce", "u")})
 
     def pieces(self, found: dict[str, pa.Table], **kinds: list[str]) -> Iterator[Grams]:
         for kind, by in kinds.items():
@@ -300,7 +307,7 @@ def text_sums(blocks: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
             if kind == "text":
                 texts.append(rows.select(["row", "doc_id"]))
     if texts:
-        text = pa.concat_tables(texts)
+        text = pa.concat_tables(texts, promote_options="default")  # some may have no doc_id but NULL
         row, *columns = map(np.concatenate, zip(*sums))
         total = by_row(row, **dict(zip(SUMS, columns)))
         at = pd.Index(total["row"]).get_indexer(text["row"].to_numpy())
@@ -320,13 +327,12 @@ def score_corpus(docs: DataFrame) -> tuple[DataFrame, Lexicon]:
     count_words(docs.where("learn")).write.parquet(path)
     words = spark.read.schema("word binary, n long").parquet(path)
     by_count = words.where(F.col("n") <= TRUSTED + 1).groupBy("n").count().collect()
-    parts = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 15)  # words take more memory than most rows
     lexicon = Lexicon.of(words, 2e-7)
+    parts = min(max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), lexicon.tokens // SHARE), 1 << 15)
     model = CorpusModel(lexicon, {r["n"]: r["count"] for r in by_count}, parts)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "learn", "text")
-    blocks = rows.mapInArrow(model.deal_texts, "to long, kind string, data binary").rdd
-    dealt = blocks.map(lambda r: (r["to"], (r["kind"], bytes(r["data"])))).partitionBy(parts, int)
+    dealt = rows.rdd.mapPartitions(model.deal_texts).partitionBy(parts, int)
     model.lexicon = replace(lexicon, words={})  # all words are numbers from here on
 
     counted = dealt.values().mapPartitions(model.counted).partitionBy(parts, int)
