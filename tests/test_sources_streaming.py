@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -172,6 +172,19 @@ def test_transaction_stream_equals_batch(spark, scratch):
     assert accepted.count() == 1
 
 
+def test_known_rows_are_marked_without_a_job_of_their_own(spark):
+    """Classified rows are costly, so a batch takes them once, to write them."""
+    checked = spark.range(3).selectExpr("id AS a", "id AS b", "date'2025-02-01' AS day", "CAST(NULL AS STRING) AS reason")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "known-rows")
+    try:
+        marked = jobs._without_seen(checked, checked.where("a = 1").drop("reason"), [date(2025, 2, 1)])
+        assert not context.statusTracker().getJobIdsForGroup("known-rows")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {r["a"]: r["reason"] for r in marked.collect()} == {0: None, 1: "duplicate", 2: None}
+
+
 def test_delimited_files_with_different_headers_stack_by_name(spark, scratch):
     _write(f"{scratch}/d/a.txt", "id\tamount\n1\t2.5\n")
     _write(f"{scratch}/d/b.txt", "amount\tid\tnote\n7\t2\tx\n")

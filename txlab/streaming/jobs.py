@@ -131,13 +131,12 @@ def latest_online(spark, online_root: str) -> DataFrame:
     return read_online(spark, online_root)
 
 
-def _without_seen(checked: DataFrame, seen: DataFrame) -> DataFrame:
+def _without_seen(checked: DataFrame, seen: DataFrame, days: list) -> DataFrame:
     """Classified rows of one batch, those of them marked as duplicates that an earlier batch brought.
 
     Only the first of equal rows can be new, so each row of ``seen`` meets at most one.
-    Equal rows share their transaction day, so only the days of the batch are read.
+    Equal rows share their transaction day, so only ``days``, those of the batch, are read.
     """
-    days = [r["day"] for r in checked.select("day").distinct().collect()]
     known = seen.where(F.col("day").isin(days)).withColumn("known", F.lit(True))
     reason = F.when(F.col("known"), "duplicate").otherwise(F.col("reason"))
     return checked.join(known, ["day", "a", "b"], "left").withColumn("reason", reason)
@@ -158,8 +157,9 @@ def clean_transactions_stream(files: DataFrame, output_root: str, checkpoint: st
     paths = {name: f"{output_root}/{name}" for name in ("accepted", "quarantine", "counts", "totals", "seen")}
     values = [part for f in FIELDS for part in (F.col(f), F.col(f).isNull())]  # a hash alone passes over NULLs
     first = F.coalesce(F.col("reason"), F.lit("rule")) == "rule"
+    day = F.date_from_unix_date(F.floor(F.unix_micros("tx_datetime") / 86_400_000_000).cast("int"))
     identity = {
-        "day": F.when(first, F.date_from_unix_date(F.floor(F.unix_micros("tx_datetime") / 86_400_000_000).cast("int"))),
+        "day": F.when(first, day),
         "a": F.when(first, F.xxhash64(*values)),
         "b": F.when(first, F.xxhash64(F.lit(1), *values)),
     }
@@ -167,9 +167,11 @@ def clean_transactions_stream(files: DataFrame, output_root: str, checkpoint: st
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landed = [r["path"] for r in batch.collect()]
-        typed = with_checks(read_lines(spark, landed, line_numbers=True)).persist()
+        typed = with_checks(read_lines(spark, landed, line_numbers=True)).drop("__key").persist()
         seen = read_batches(spark, paths["seen"], SEEN_SCHEMA, before=batch_id)
-        checked = _without_seen(classify_checked(typed).withColumns(identity), seen).persist()
+        days = [r["day"] for r in typed.select(day.alias("day")).distinct().collect()]  # before the costly classification
+        keyed = typed.withColumn("__key", F.struct(*FIELDS))
+        checked = _without_seen(classify_checked(keyed).withColumns(identity), seen, days).persist()
         write_batch(checked.where(F.col("reason").isNull()).select(*FIELDS), paths["accepted"], batch_id)
         rejected = checked.where(F.col("reason").isNotNull())
         write_batch(rejected.select("file", "line_no", "value", "reason"), paths["quarantine"], batch_id)
