@@ -43,3 +43,11 @@ def test_raw_lines_are_cleaned_once(spark, scratch):
     found = th.transaction_history_features(spark, scratch)
     assert found.count() == 1
     assert not [f for f in found.inputFiles() if "tx_lines" in f]
+
+
+def test_each_window_copies_a_row_only_once(spark, capsys):
+    """The part of a window in the row's own day comes from the row itself, not from another copy."""
+    rows = spark.createDataFrame([(1, 2, 3, 4)], "transaction_id LONG, row_hash LONG, customer_id LONG, at LONG")
+    th.history_totals(rows, "customer_id", [1, 7], {"customer_tx": "1L"}).explain()
+    plan = capsys.readouterr().out
+    assert "explode([1,7])" in plan and "explode([0" not in plan

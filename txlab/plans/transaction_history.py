@@ -27,32 +27,32 @@ def history_totals(rows: DataFrame, key: str, days: list[int], values: dict[str,
     totals are taken within each key and day, so a key with very many rows is spread over
     as many tasks as it has days.
     """
-    present, names = rows.where(F.col(key).isNotNull()), list(values)
-    nothing = [F.lit(None).cast("long").alias("transaction_id"), F.lit(None).cast("long").alias("row_hash")]
-    events = present.select(*nothing, key, "at", F.lit(None).cast("int").alias("back"), *[F.expr(e).alias(n) for n, e in values.items()])
-    types = {f.name: f.dataType for f in events.schema.fields}
-    back = F.explode(F.array(*[F.lit(d) for d in [0, *days]])).alias("back")
-    asked = present.select(*ROW, key, "at", back).select(
-        *ROW, key, (F.col("at") - F.col("back") * DAY).alias("at"), "back", *[F.lit(None).cast(types[n]).alias(n) for n in names]
-    )
-    both = events.union(asked).withColumn("day", F.floor(F.col("at") / DAY))
-    # At equal times an event counts for windows that start there, not for those that end there.
-    is_event, from_first = F.col("back").isNull(), (Window.unboundedPreceding, Window.currentRow)
-    until = Window.partitionBy(key, "day").orderBy("at", is_event).rowsBetween(*from_first)
-    since = Window.partitionBy(key, "day").orderBy(F.desc("at"), F.desc(is_event)).rowsBetween(*from_first)
-    part = lambda n: F.when(F.col("back") == 0, F.sum(n).over(until)).otherwise(F.sum(n).over(since))
-    parts = both.select(*ROW, key, "day", "back", *[part(n).alias(n) for n in names]).where(~is_event)
-
-    per_day = both.groupBy(key, "day").agg(*[F.sum(n).alias(n) for n in names])
+    names, day = list(values), F.floor(F.col("at") / DAY).alias("day")
+    present = rows.where(F.col(key).isNotNull()).select(*ROW, key, "at", *[F.expr(e).alias(n) for n, e in values.items()])
+    earlier = Window.partitionBy(key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    own_day = present.select("*", day).select(*ROW, key, "day", *[F.sum(n).over(earlier).alias(n) for n in names])
+
+    per_day = present.groupBy(key, day).agg(*[F.sum(n).alias(n) for n in names])
     between = {d: Window.partitionBy(key).orderBy("day").rangeBetween(1 - d, -1) for d in days if d > 1}
     whole = per_day.select(key, "day", *[F.sum(n).over(w).alias(f"{n}_{d}d_whole") for n in names for d, w in between.items()])
-    parts = parts.join(whole, [key, "day"])
+    own_day = own_day.join(whole, [key, "day"]).drop(key, "day")
+
+    types = dict(present.dtypes)
+    back = F.explode(F.array(*[F.lit(d) for d in days])).alias("back")
+    starts = present.select(*ROW, key, "at", back).withColumn("at", F.col("at") - F.col("back") * DAY)
+    starts = starts.withColumns({n: F.lit(None).cast(types[n]) for n in names})
+    both = starts.unionByName(present.drop(*ROW), allowMissingColumns=True).select("*", day)
+    # At equal times an event counts for the windows that start there.
+    is_event = F.col("back").isNull()
+    since = Window.partitionBy(key, "day").orderBy(F.desc("at"), F.desc(is_event)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_day = both.select(*ROW, "back", *[F.sum(n).over(since).alias(n) for n in names]).where(~is_event)
 
     def total(n: str, d: int) -> Column:
-        mine = F.when(F.col("back").isin(0, d), F.col(n))
-        days_between = F.when(F.col("back") == 0, F.col(f"{n}_{d}d_whole")) if d > 1 else F.lit(None)
-        return (F.coalesce(F.sum(mine), F.lit(0)) + F.coalesce(F.sum(days_between), F.lit(0))).alias(f"{n}_{d}d")
+        mine = F.when(F.coalesce("back", F.lit(d)) == d, F.col(n))
+        days_between = F.sum(f"{n}_{d}d_whole") if d > 1 else F.lit(None)
+        return (F.coalesce(F.sum(mine), F.lit(0)) + F.coalesce(days_between, F.lit(0))).alias(f"{n}_{d}d")
 
+    parts = own_day.unionByName(first_day, allowMissingColumns=True)
     return parts.groupBy(*ROW).agg(*[total(n, d) for n in names for d in days])
 
 
